@@ -1,0 +1,32 @@
+"""Joins against small derived tables.
+
+Several operators compute a small table from the data (per-department cut
+values, per-partition offsets) and join it back to the rows.  Broadcasting
+such a table avoids shuffling the large side, but only when its size is
+known to be small.  ``join_small`` materialises the small side once with a
+reliable checkpoint (it survives executor loss and cuts its lineage),
+counts it, and broadcasts it only below a row limit; above the limit it
+falls back to an ordinary shuffle join.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Largest derived table that is broadcast to every executor.
+DEFAULT_BROADCAST_ROWS = 1_000_000
+
+
+def join_small(
+    big: DataFrame,
+    small: DataFrame,
+    on: str | list[str] | Column,
+    how: str = "inner",
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """Join ``big`` to a derived ``small`` table, broadcasting it when it is proven small."""
+    small = small.checkpoint(eager=True)
+    if small.count() <= max_broadcast_rows:
+        small = F.broadcast(small)
+    return big.join(small, on, how)
