@@ -36,13 +36,15 @@ SALES_ORDER = ("extracted_at", "source_file", "sales_amount", "name", "address")
 SALES_SNAPSHOT_COLUMNS = ("id", "name", "address", "sales_amount", "extracted_at")
 
 
-def latest_rows(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+def latest_rows(df: DataFrame, key: str | Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per ``key``: the row that is greatest by ``order`` (compared left to right).
 
-    Strings compare by code point.  Columns not in ``order`` are not kept.
+    Strings compare by code point.  Columns not in ``key`` or ``order`` are
+    not kept.  Null keys form a group of their own.
     """
+    keys = [key] if isinstance(key, str) else list(key)
     best = F.max(F.struct(*[F.col(c) for c in order])).alias("_best")
-    return df.groupBy(key).agg(best).select(key, *[F.col(f"_best.{c}").alias(c) for c in order])
+    return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in order])
 
 
 class SnapshotTable:

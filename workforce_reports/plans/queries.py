@@ -27,7 +27,15 @@ from workforce_reports.operators.validation import validate
 from workforce_reports.plans import jobs
 from workforce_reports.plans.workspace import run_dir
 from workforce_reports.sources import delivered_csv as dcsv
-from workforce_reports.sources.extracts import CALLS_TABLE, SALES_TABLE, read_calls, read_csv_lines, read_sales
+from workforce_reports import streaming
+from workforce_reports.sources.extracts import (
+    CALLS_TABLE,
+    SALES_TABLE,
+    read_calls,
+    read_csv_lines,
+    read_sales,
+    table_glob,
+)
 from workforce_reports.sources.report_csv import read_report_csv, write_report_csv
 
 # Validation -----------------------------------------------------------------
@@ -388,3 +396,43 @@ def department_breakdown_latest(spark: SparkSession, tables_dir: str) -> DataFra
     calls = _calls_snapshot(spark, tables_dir)
     sales = _sales_snapshot(spark, tables_dir)
     return reports.department_breakdown(reports.employee_view(calls, sales))
+
+
+# Streams ------------------------------------------------------------------------------------------
+
+
+def _streams(spark: SparkSession, tables_dir: str):
+    calls = streaming.read_extract_stream(spark, table_glob(tables_dir, CALLS_TABLE), streaming.CALLS_SCHEMA)
+    sales = streaming.read_extract_stream(spark, table_glob(tables_dir, SALES_TABLE), streaming.SALES_SCHEMA)
+    return calls, sales
+
+
+def stream_validation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running validation counts per extract, read from two streams to the end."""
+    root = run_dir(spark, "stream_validation_summary")
+    calls, sales = _streams(spark, tables_dir)
+    return streaming.run_validation_summary(calls, sales, f"{root}/summary", f"{root}/checkpoint")
+
+
+def stream_rejected_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected rows quarantined as they arrive on two streams."""
+    root = run_dir(spark, "stream_rejected_rows")
+    calls, sales = _streams(spark, tables_dir)
+    return streaming.run_rejected_rows(calls, sales, f"{root}/quarantine", f"{root}/checkpoint").select(
+        "dataset", "source_file", "id", "errors"
+    )
+
+
+def stream_latest_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each employee's newest valid calls row, upserted as rows arrive."""
+    root = run_dir(spark, "stream_latest_calls")
+    calls, _ = _streams(spark, tables_dir)
+    current = streaming.run_latest_calls(calls, f"{root}/current", f"{root}/quarantine", f"{root}/checkpoint")
+    return current.select(*CALLS_SNAPSHOT_COLUMNS)
+
+
+def stream_department_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The department breakdown kept up to date from two streams."""
+    root = run_dir(spark, "stream_department_breakdown")
+    calls, sales = _streams(spark, tables_dir)
+    return streaming.run_department_breakdown(calls, sales, f"{root}/state", f"{root}/checkpoint")

@@ -293,3 +293,9 @@ latest_view AS (
 )
 {_BREAKDOWN.format(source="latest_view")}
 """
+
+# The streaming queries end with the same tables as their batch counterparts.
+STREAM_VALIDATION_SUMMARY_SQL = VALIDATION_SUMMARY_SQL
+STREAM_REJECTED_ROWS_SQL = REJECTED_ROWS_SQL
+STREAM_LATEST_CALLS_SQL = LATEST_CALLS_SNAPSHOT_SQL
+STREAM_DEPARTMENT_BREAKDOWN_SQL = DEPARTMENT_BREAKDOWN_SQL

@@ -23,6 +23,16 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def table_glob(tables_dir: str, name: str) -> str:
+    """A path pattern matching the table whether it is one file or a folder of files.
+
+    Streaming file sources need a folder or a pattern; a pattern on the last
+    character matches the single file as well.
+    """
+    path = table_path(tables_dir, name)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one Parquet table from a folder of tables."""
     return spark.read.parquet(table_path(tables_dir, name))
