@@ -130,10 +130,17 @@ class Contract:
 
 @dataclass(frozen=True)
 class Rule:
-    """A named violation predicate over the raw input row; never null."""
+    """A named rule over the raw input row.
+
+    ``violated`` is never null and names the rule in a rejected row's errors.
+    ``holds`` is the same rule as a plain predicate for filtering valid rows:
+    it may be null only when an earlier rule of the conjunction already
+    fails, and it keeps simple comparisons visible to the Parquet scan.
+    """
 
     name: str
     violated: Column
+    holds: Column
 
 
 def _typed_value(df: DataFrame, f: Field) -> tuple[Column, Column | None]:
@@ -186,22 +193,27 @@ def _range_violation(value: Column, f: Field) -> Column | None:
 
 
 def contract_rules(df: DataFrame, contract: Contract) -> list[Rule]:
-    """The rules of ``contract`` as violation predicates over ``df``'s raw columns."""
+    """The rules of ``contract`` over ``df``'s raw columns."""
     rules: list[Rule] = []
     for f in contract.fields:
         if f.name not in df.columns:
-            rules.append(Rule(f"{f.name}_missing", F.lit(f.required)))
+            rules.append(Rule(f"{f.name}_missing", F.lit(f.required), F.lit(not f.required)))
             continue
         value, wrong_type = _typed_value(df, f)
         if f.required:
-            rules.append(Rule(f"{f.name}_missing", F.col(f.name).isNull()))
+            rules.append(Rule(f"{f.name}_missing", F.col(f.name).isNull(), F.col(f.name).isNotNull()))
         if wrong_type is not None:
-            rules.append(Rule(f"{f.name}_wrong_type", F.coalesce(wrong_type, F.lit(False))))
+            wrong = F.coalesce(wrong_type, F.lit(False))
+            rules.append(Rule(f"{f.name}_wrong_type", wrong, ~wrong))
         rng = _range_violation(value, f)
         if rng is not None:
-            rules.append(Rule(f"{f.name}_out_of_range", value.isNotNull() & F.coalesce(rng, F.lit(False))))
+            in_range = ~rng if f.required else (value.isNull() | ~rng)
+            rules.append(
+                Rule(f"{f.name}_out_of_range", value.isNotNull() & F.coalesce(rng, F.lit(False)), in_range)
+            )
     for chk in contract.checks:
-        rules.append(Rule(chk.name, ~F.coalesce(chk.holds(), F.lit(False))))
+        ok = F.coalesce(chk.holds(), F.lit(False))
+        rules.append(Rule(chk.name, ~ok, ok))
     return rules
 
 

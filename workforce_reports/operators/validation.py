@@ -33,6 +33,7 @@ def error_array(rules: list[Rule]) -> Column:
 
 
 def any_violation(rules: list[Rule]) -> Column:
+    """True when the row breaks at least one rule; never null."""
     if not rules:
         return F.lit(False)
     out = rules[0].violated
@@ -41,6 +42,16 @@ def any_violation(rules: list[Rule]) -> Column:
     return out
 
 
+def all_hold(rules: list[Rule]) -> Column:
+    """The plain conjunction of the rules, used to filter valid rows."""
+    if not rules:
+        return F.lit(True)
+    out = rules[0].holds
+    for r in rules[1:]:
+        out = out & r.holds
+    return out
+
+
 @dataclass(frozen=True)
 class Validation:
     """The outcome of validating one input frame.
@@ -56,13 +67,13 @@ class Validation:
 
     @property
     def valid(self) -> DataFrame:
-        return self.source.where(~any_violation(list(self.rules))).select(
+        return self.source.where(all_hold(list(self.rules))).select(
             *conformed_columns(self.source, self.contract)
         )
 
     def valid_with(self, *keep: str) -> DataFrame:
         """Valid rows with extra input columns (such as provenance) kept after the contract's."""
-        return self.source.where(~any_violation(list(self.rules))).select(
+        return self.source.where(all_hold(list(self.rules))).select(
             *conformed_columns(self.source, self.contract), *[F.col(c) for c in keep]
         )
 
