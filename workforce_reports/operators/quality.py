@@ -7,9 +7,11 @@ of the reports because the other extract has no valid row for them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from workforce_reports.operators.joins import join_small
+
 
 def calls_over_made(calls_valid: DataFrame) -> DataFrame:
     """Valid calls rows with more successful calls than calls made."""
@@ -72,3 +74,46 @@ def join_coverage(
             )
         )
     )
+
+
+def rule_counts(rejected: DataFrame) -> DataFrame:
+    """Rejected rows per ``dataset`` and broken rule: ``dataset``, ``rule``, ``rows``.
+
+    A row breaking two rules counts under both.
+    """
+    return (
+        rejected.select("dataset", F.explode("errors").alias("rule"))
+        .groupBy("dataset", "rule")
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+
+
+def late_rows(raw: DataFrame, dataset: str, file_column: str = "source_file", time_column: str = "extracted_at") -> DataFrame:
+    """Rows exported before the newest row of an earlier delivered file.
+
+    Files are ordered by name.  Such rows arrive late: a snapshot must not let
+    them replace newer rows.  Per-file maxima form a table with one row per
+    file, which is joined back to the rows.
+    """
+    per_file = raw.groupBy(file_column).agg(F.max(time_column).alias("_file_newest"))
+    earlier = Window.orderBy(file_column).rowsBetween(Window.unboundedPreceding, -1)
+    newest_before = per_file.select(
+        F.col(file_column).alias("_file"), F.max("_file_newest").over(earlier).alias("newest_earlier")
+    ).where(F.col("newest_earlier").isNotNull())
+    joined = join_small(raw, newest_before, F.col(file_column) == F.col("_file"))
+    return joined.where(F.col(time_column) < F.col("newest_earlier")).select(
+        F.lit(dataset).alias("dataset"), F.col(file_column), "id", F.col(time_column), "newest_earlier"
+    )
+
+
+def department_name_variants(calls_valid: DataFrame) -> DataFrame:
+    """Departments that normalisation still splits: spellings differing only in case or outer spaces.
+
+    One row per normalised ``area`` whose key ``lower(trim(area))`` has two or
+    more normalised spellings: ``department_key``, ``area``, ``rows``.
+    """
+    per_area = calls_valid.groupBy(F.lower(F.trim("area")).alias("department_key"), "area").agg(
+        F.count(F.lit(1)).alias("rows")
+    )
+    spellings = F.count(F.lit(1)).over(Window.partitionBy("department_key"))
+    return per_area.withColumn("_spellings", spellings).where(F.col("_spellings") >= 2).drop("_spellings")

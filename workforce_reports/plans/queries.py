@@ -245,6 +245,31 @@ def join_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.join_coverage(valid_calls(spark, tables_dir), valid_sales(spark, tables_dir))
 
 
+def rejected_rule_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected rows per extract and broken rule, for triage of the quarantine."""
+    return quality.rule_counts(rejected_rows(spark, tables_dir))
+
+
+def extract_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, valid and rejected counts per extract and delivered file."""
+    cols = ["dataset", "source_file", "rows", "valid", "rejected"]
+    calls = calls_validation(spark, tables_dir).summary_by("source_file").withColumn("dataset", F.lit(CALLS_TABLE))
+    sales = sales_validation(spark, tables_dir).summary_by("source_file").withColumn("dataset", F.lit(SALES_TABLE))
+    return calls.select(*cols).unionByName(sales.select(*cols))
+
+
+def late_extract_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows exported before the newest row of an earlier file, per extract."""
+    return quality.late_rows(read_calls(spark, tables_dir), CALLS_TABLE).unionByName(
+        quality.late_rows(read_sales(spark, tables_dir), SALES_TABLE)
+    )
+
+
+def department_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Normalised departments still split by case or outer spaces."""
+    return quality.department_name_variants(valid_calls(spark, tables_dir))
+
+
 # Gates -------------------------------------------------------------------------------
 
 

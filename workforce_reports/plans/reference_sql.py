@@ -299,3 +299,39 @@ STREAM_VALIDATION_SUMMARY_SQL = VALIDATION_SUMMARY_SQL
 STREAM_REJECTED_ROWS_SQL = REJECTED_ROWS_SQL
 STREAM_LATEST_CALLS_SQL = LATEST_CALLS_SNAPSHOT_SQL
 STREAM_DEPARTMENT_BREAKDOWN_SQL = DEPARTMENT_BREAKDOWN_SQL
+
+REJECTED_RULE_COUNTS_SQL = f"""
+SELECT dataset, rule, count(*) AS rows
+FROM (SELECT dataset, unnest(errors) AS rule FROM ({REJECTED_ROWS_SQL}))
+GROUP BY dataset, rule
+"""
+
+EXTRACT_FILE_SUMMARY_SQL = f"""
+SELECT 'staff_calls' AS dataset, source_file, count(*) AS rows,
+       count(*) FILTER (WHERE {_CALLS_VALID_PREDICATE}) AS valid,
+       count(*) - count(*) FILTER (WHERE {_CALLS_VALID_PREDICATE}) AS rejected
+FROM staff_calls GROUP BY source_file
+UNION ALL
+SELECT 'staff_sales', source_file, count(*), count(*) FILTER (WHERE {_SALES_VALID_PREDICATE}),
+       count(*) - count(*) FILTER (WHERE {_SALES_VALID_PREDICATE})
+FROM staff_sales GROUP BY source_file
+"""
+
+_LATE = """
+SELECT '{name}' AS dataset, t.source_file, t.id, t.extracted_at, f.newest_earlier
+FROM {name} t JOIN (
+  SELECT source_file, max(newest) OVER (ORDER BY source_file ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+         AS newest_earlier
+  FROM (SELECT source_file, max(extracted_at) AS newest FROM {name} GROUP BY source_file)
+) f ON t.source_file = f.source_file
+WHERE t.extracted_at < f.newest_earlier
+"""
+
+LATE_EXTRACT_ROWS_SQL = _LATE.format(name="staff_calls") + " UNION ALL " + _LATE.format(name="staff_sales")
+
+DEPARTMENT_NAME_VARIANTS_SQL = f"""
+WITH vc AS ({_VALID_CALLS}),
+per_area AS (SELECT lower(trim(area)) AS department_key, area, count(*) AS rows FROM vc GROUP BY 1, 2)
+SELECT department_key, area, rows FROM per_area
+WHERE department_key IN (SELECT department_key FROM per_area GROUP BY 1 HAVING count(*) >= 2)
+"""
