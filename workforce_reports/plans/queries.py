@@ -22,6 +22,7 @@ from workforce_reports.operators.snapshots import (
     SALES_ORDER,
     SALES_SNAPSHOT_COLUMNS,
     SnapshotTable,
+    latest_rows,
 )
 from workforce_reports.operators.validation import validate
 from workforce_reports.plans import jobs
@@ -335,14 +336,17 @@ def csv_validation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Jobs that write ------------------------------------------------------------------------
 
 
-def report_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the address report over an older folder and read it back."""
-    path = f"{run_dir(spark, 'report_csv_roundtrip')}/{jobs.ADDRESS_FOLDER}"
+def report_csv_roundtrip(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Write the address report as one CSV file and read it back.
+
+    ``path`` defaults to a fresh folder; a folder that already exists there is
+    replaced.  The read-back rows show what downstream readers get: trimmed
+    addresses and null for an empty postcode.
+    """
+    target = path or f"{run_dir(spark, 'report_csv_roundtrip')}/{jobs.ADDRESS_FOLDER}"
     report = reports.address_postcodes(view(spark, tables_dir))
-    # An older run's output in the same folder, which the write must replace.
-    spark.createDataFrame([("stale address", "0000 XX")], "address string, zip_code string").write.csv(path)
-    write_report_csv(report, path, single_file=True)
-    return read_report_csv(spark, path, "address string, zip_code string")
+    write_report_csv(report, target, single_file=True)
+    return read_report_csv(spark, target, "address string, zip_code string")
 
 
 def reports_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -417,9 +421,14 @@ def latest_sales_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def department_breakdown_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The department breakdown over the latest row per employee on each side."""
-    calls = _calls_snapshot(spark, tables_dir)
-    sales = _sales_snapshot(spark, tables_dir)
+    """The department breakdown over the latest row per employee on each side.
+
+    The latest rows are computed in the same plan (the grouped maximum the
+    snapshot tables keep), so repeated extracts of an employee count once
+    without writing the snapshots first.
+    """
+    calls = latest_rows(calls_validation(spark, tables_dir).valid_with("source_file", "extracted_at"), "id", CALLS_ORDER)
+    sales = latest_rows(sales_validation(spark, tables_dir).valid_with("source_file", "extracted_at"), "id", SALES_ORDER)
     return reports.department_breakdown(reports.employee_view(calls, sales))
 
 
