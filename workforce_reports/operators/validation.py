@@ -14,7 +14,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from workforce_reports.operators.contracts import Contract, Rule, conformed_columns, contract_rules
@@ -87,6 +87,20 @@ class Validation:
             ERRORS, error_array(list(self.rules))
         )
 
+    def counted_rejected(self, name: str) -> tuple[DataFrame, Observation]:
+        """The rejected frame, counting every input row and every valid row on the way.
+
+        The counts come with the action that consumes the frame (such as the
+        quarantine write), so no separate pass over the input is needed:
+        ``observation.get`` gives ``{"rows": ..., "valid": ...}`` afterwards.
+        """
+        rules = list(self.rules)
+        observation = Observation(name)
+        observed = self.source.observe(
+            observation, F.count(F.lit(1)).alias("rows"), F.count_if(~any_violation(rules)).alias("valid")
+        )
+        return observed.where(any_violation(rules)).withColumn(ERRORS, error_array(rules)), observation
+
     def summary(self, dataset: str | Column) -> DataFrame:
         """One row: ``dataset``, ``rows``, ``valid``, ``rejected``."""
         label = F.lit(dataset) if isinstance(dataset, str) else dataset
