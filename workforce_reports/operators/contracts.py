@@ -143,9 +143,14 @@ class Rule:
     holds: Column
 
 
-def _typed_value(df: DataFrame, f: Field) -> tuple[Column, Column | None]:
+def source_types(df: DataFrame) -> dict[str, T.DataType]:
+    """Column types of ``df``, fetched once (each schema lookup analyses the plan)."""
+    return {field.name: field.dataType for field in df.schema.fields}
+
+
+def _typed_value(types: dict[str, T.DataType], f: Field) -> tuple[Column, Column | None]:
     """The field's value in its contract type, and a wrong-type predicate if conversion is needed."""
-    source_type = df.schema[f.name].dataType
+    source_type = types[f.name]
     target = f.spark_type
     raw = F.col(f.name)
     if source_type == target:
@@ -192,14 +197,15 @@ def _range_violation(value: Column, f: Field) -> Column | None:
     return out
 
 
-def contract_rules(df: DataFrame, contract: Contract) -> list[Rule]:
+def contract_rules(df: DataFrame, contract: Contract, types: dict[str, T.DataType] | None = None) -> list[Rule]:
     """The rules of ``contract`` over ``df``'s raw columns."""
+    types = types if types is not None else source_types(df)
     rules: list[Rule] = []
     for f in contract.fields:
-        if f.name not in df.columns:
+        if f.name not in types:
             rules.append(Rule(f"{f.name}_missing", F.lit(f.required), F.lit(not f.required)))
             continue
-        value, wrong_type = _typed_value(df, f)
+        value, wrong_type = _typed_value(types, f)
         if f.required:
             rules.append(Rule(f"{f.name}_missing", F.col(f.name).isNull(), F.col(f.name).isNotNull()))
         if wrong_type is not None:
@@ -217,11 +223,17 @@ def contract_rules(df: DataFrame, contract: Contract) -> list[Rule]:
     return rules
 
 
-def conformed_columns(df: DataFrame, contract: Contract) -> list[Column]:
+def conformed_columns(
+    df: DataFrame, contract: Contract, types: dict[str, T.DataType] | None = None
+) -> list[Column]:
     """Output columns of a valid row: typed, normalised, in contract order."""
+    types = types if types is not None else source_types(df)
     cols = []
     for f in contract.fields:
-        value, _ = _typed_value(df, f)
+        if f.name not in types:
+            cols.append(F.lit(None).cast(f.spark_type).alias(f.name))
+            continue
+        value, _ = _typed_value(types, f)
         if f.normalize is not None:
             value = f.normalize(value)
         cols.append(value.cast(f.spark_type).alias(f.name))

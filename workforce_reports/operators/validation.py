@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from workforce_reports.operators.contracts import Contract, Rule, conformed_columns, contract_rules
+from workforce_reports.operators.contracts import Contract, Rule, conformed_columns, contract_rules, source_types
 
 log = logging.getLogger(__name__)
 
@@ -64,18 +64,15 @@ class Validation:
     contract: Contract
     source: DataFrame
     rules: tuple[Rule, ...]
+    conformed: tuple[Column, ...]
 
     @property
     def valid(self) -> DataFrame:
-        return self.source.where(all_hold(list(self.rules))).select(
-            *conformed_columns(self.source, self.contract)
-        )
+        return self.source.where(all_hold(list(self.rules))).select(*self.conformed)
 
     def valid_with(self, *keep: str) -> DataFrame:
         """Valid rows with extra input columns (such as provenance) kept after the contract's."""
-        return self.source.where(all_hold(list(self.rules))).select(
-            *conformed_columns(self.source, self.contract), *[F.col(c) for c in keep]
-        )
+        return self.source.where(all_hold(list(self.rules))).select(*self.conformed, *[F.col(c) for c in keep])
 
     @property
     def checked(self) -> DataFrame:
@@ -145,7 +142,10 @@ class Validation:
 
 def validate(df: DataFrame, contract: Contract) -> Validation:
     """Validate ``df`` against ``contract`` (lazily)."""
-    return Validation(contract, df, tuple(contract_rules(df, contract)))
+    types = source_types(df)
+    return Validation(
+        contract, df, tuple(contract_rules(df, contract, types)), tuple(conformed_columns(df, contract, types))
+    )
 
 
 def warn_if_rejected(dataset: str, rejected: int, rows: int) -> None:
