@@ -138,3 +138,23 @@ def test_report_csv_roundtrip_trims_and_nulls(spark, scratch):
 def test_label_uses_base_name(spark):
     df = spark.createDataFrame([("/a/b/calls.csv",), ("C:\\x\\sales.csv",)], "p string")
     assert [r[0] for r in df.select(dcsv.dataset_label(df["p"])).collect()] == ["calls", "sales"]
+
+
+def test_csv_summary_counts_every_file(spark, scratch):
+    from workforce_reports.plans import queries as Q
+
+    lines = [
+        ("calls_raw_1.csv", 1, "id,area,calls_made,calls_successful"),
+        ("calls_raw_1.csv", 2, "1,IT,3,1"),
+        ("calls_raw_1.csv", 3, "2,IT,x,1"),
+        ("calls_raw_1.csv", 4, ""),
+        ("calls_raw_2.csv", 1, "id,area,calls_made,calls_successful"),
+        ("sales_raw_1.csv", 1, "id,name,address,sales_amount"),
+        ("sales_raw_1.csv", 2, '1,A,"1234 AB, Town",5.00'),
+    ]
+    tables = f"{scratch}/tables"
+    spark.createDataFrame(lines, "file_name string, line_no bigint, line string").write.parquet(f"{tables}/csv_lines.parquet")
+    got = sorted(tuple(r) for r in Q.csv_validation_summary(spark, tables).collect())
+    assert got == [("calls_raw_1", 2, 1, 1), ("calls_raw_2", 0, 0, 0), ("sales_raw_1", 1, 1, 0)]
+    rejected = [(r["dataset"], r["line_no"], r["line"], list(r["errors"])) for r in Q.csv_rejected_rows(spark, tables).collect()]
+    assert rejected == [("calls_raw_1", 3, "2,IT,x,1", ["calls_made_missing"])]

@@ -328,9 +328,28 @@ def csv_rejected_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def csv_validation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    calls, sales = _csv_validations(spark, tables_dir)
-    cols = ["dataset", "rows", "valid", "rejected"]
-    return calls.summary_by("dataset").select(*cols).unionByName(sales.summary_by("dataset").select(*cols))
+    """Data lines, valid rows and rejected rows per delivered file.
+
+    Data lines are counted over every delivered file, so a file holding only
+    its header still appears with zero rows; valid rows come from the calls or
+    sales contract matching the file's name.
+    """
+    lines = read_csv_lines(spark, tables_dir)
+    calls = validate(dcsv.parse_csv_lines(lines, dcsv.CALLS_LAYOUT), CALLS_CONTRACT)
+    sales = validate(dcsv.parse_csv_lines(lines, dcsv.SALES_LAYOUT), SALES_CONTRACT)
+    per_file = dcsv.data_line_counts(lines)
+    valid = (
+        calls.valid_with("dataset").select("dataset")
+        .unionByName(sales.valid_with("dataset").select("dataset"))
+        .groupBy("dataset")
+        .agg(F.count(F.lit(1)).alias("valid"))
+    )
+    return per_file.join(valid, "dataset", "left").select(
+        "dataset",
+        "rows",
+        F.coalesce("valid", F.lit(0)).cast("bigint").alias("valid"),
+        (F.col("rows") - F.coalesce("valid", F.lit(0))).cast("bigint").alias("rejected"),
+    )
 
 
 # Jobs that write ------------------------------------------------------------------------

@@ -106,11 +106,9 @@ def parse_csv_lines(lines: DataFrame, layout: Layout) -> DataFrame:
 
 
 def data_line_counts(lines: DataFrame) -> DataFrame:
-    """Data lines per delivered file: ``dataset``, ``rows``."""
-    return (
-        lines.where(is_data_line(F.col("line_no"), F.col("line")))
-        .groupBy(dataset_label(F.col("file_name")).alias("dataset"))
-        .agg(F.count(F.lit(1)).alias("rows"))
+    """Data lines per delivered file, ``dataset`` and ``rows``; a header-only file has 0."""
+    return lines.groupBy(dataset_label(F.col("file_name")).alias("dataset")).agg(
+        F.count_if(is_data_line(F.col("line_no"), F.col("line"))).alias("rows")
     )
 
 
