@@ -2,11 +2,11 @@
 
 ``validate`` is lazy: it returns frames, not results.  The valid frame is a
 plain filter on the conjunction of the rules followed by the conformed
-projection, so Catalyst prunes the error array away and can push simple
-predicates (``id > 0``, ``id IS NOT NULL``) into the Parquet scan.  The
-rejected frame keeps the row as delivered, with every broken rule listed
-once in ascending order.  Each rule is never null, so every input row is in
-exactly one of the two frames.
+projection, so simple predicates (``id > 0``, ``id IS NOT NULL``) reach the
+Parquet scan as pushed filters.  The rejected frame keeps the row as
+delivered, with every broken rule listed once in ascending order.  The
+violation form of each rule is never null, so every input row is in exactly
+one of the two frames.
 """
 
 from __future__ import annotations

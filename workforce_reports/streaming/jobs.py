@@ -158,13 +158,17 @@ def run_latest_calls(
     table = SnapshotTable(spark, snapshot_path, "id", CALLS_ORDER)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        v = validate(batch, CALLS_CONTRACT)
-        rejected = v.rejected.select(
-            F.lit(calls_label).alias("dataset"), "source_file", "id", "errors", "area", "calls_made",
-            "calls_successful", "extracted_at",
-        )
-        rejected.write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
-        table.merge(v.valid_with("source_file", "extracted_at"))
+        batch.persist()
+        try:
+            v = validate(batch, CALLS_CONTRACT)
+            rejected = v.rejected.select(
+                F.lit(calls_label).alias("dataset"), "source_file", "id", "errors", "area", "calls_made",
+                "calls_successful", "extracted_at",
+            )
+            rejected.write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
+            table.merge(v.valid_with("source_file", "extracted_at"))
+        finally:
+            batch.unpersist()
 
     writer = calls.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
     _start(writer, trigger)
