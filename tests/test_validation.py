@@ -165,3 +165,22 @@ def test_nan_is_not_out_of_range_for_unbounded_double(spark):
     contract = Contract("any", (Field("x", "double"),))
     df = spark.createDataFrame([(math.nan,), (1.0,)], "x double")
     assert validate(df, contract).valid.count() == 2
+
+
+def test_custom_contract_query_counts_add_up(spark, tables_root):
+    from workforce_reports.plans import queries as Q
+
+    tables_dir = f"{tables_root}/odd"
+    out = {r["dataset"]: r for r in Q.validate_with_custom_contract(spark, tables_dir).collect()}
+    assert set(out) == {"staff_calls", "staff_sales", "csv_lines"}
+    for name, row in out.items():
+        assert row["rows"] == spark.read.parquet(f"{tables_dir}/{name}.parquet").count()
+        assert row["valid"] + row["rejected"] == row["rows"]
+        assert row["rejected"] <= sum(row["errors"].values())
+    calls = spark.read.parquet(f"{tables_dir}/staff_calls.parquet")
+    over = calls.where("calls_successful > calls_made").count()
+    assert out["staff_calls"]["errors"]["calls_successful_above_made"] == over + calls.where(
+        "calls_successful is null or calls_made is null"
+    ).count()
+    blank = calls.where("area is not null and trim(area) = ''").count()
+    assert out["staff_calls"]["errors"]["area_blank"] == blank + calls.where("area is null").count()
