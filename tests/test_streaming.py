@@ -56,7 +56,9 @@ def test_streams_survive_a_restart(spark, tables_root, scratch):
         calls, sales = _streams(spark, scratch)
         latest = streaming.run_latest_calls(calls, f"{scratch}/latest", f"{scratch}/latest_q", f"{scratch}/ck/latest")
         calls, sales = _streams(spark, scratch)
-        breakdown = streaming.run_department_breakdown(calls, sales, f"{scratch}/state", f"{scratch}/ck/breakdown")
+        breakdown = streaming.run_department_breakdown(
+            calls, sales, f"{scratch}/state", f"{scratch}/ck/breakdown", report_path=f"{scratch}/report"
+        )
         return summary, rejected, latest, breakdown
 
     # First delivery: the first calls file and the last sales file, so some employees

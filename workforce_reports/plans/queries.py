@@ -488,4 +488,6 @@ def stream_department_breakdown(spark: SparkSession, tables_dir: str) -> DataFra
     """The department breakdown kept up to date from two streams."""
     root = run_dir(spark, "stream_department_breakdown")
     calls, sales = _streams(spark, tables_dir)
-    return streaming.run_department_breakdown(calls, sales, f"{root}/state", f"{root}/checkpoint")
+    return streaming.run_department_breakdown(
+        calls, sales, f"{root}/state", f"{root}/checkpoint", report_path=f"{root}/report"
+    )

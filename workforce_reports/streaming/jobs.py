@@ -229,6 +229,7 @@ def run_department_breakdown(
     sales: DataFrame,
     state_path: str,
     checkpoint: str,
+    report_path: str | None = None,
     trigger: dict | None = None,
 ) -> DataFrame:
     """Keep per-employee sums up to date and return the department breakdown.
@@ -236,16 +237,26 @@ def run_department_breakdown(
     The streaming aggregation emits the keys each micro-batch changed; they
     are written to ``batch_id=<n>`` folders with overwrite, so a replayed
     micro-batch rewrites the same files.  The current value of a key is the
-    one from its latest micro-batch.
+    one from its latest micro-batch.  With ``report_path``, every micro-batch
+    also rewrites the department report there, so readers always see the
+    report as of the last completed micro-batch.
     """
     sums = _contributions(calls, sales).groupBy("id", "area").agg(*[F.sum(c).alias(c) for c in STATE_COLUMNS])
+    spark = calls.sparkSession
 
     def record(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{state_path}/batch_id={batch_id}")
+        if report_path is not None:
+            report = breakdown_from_employee_state(current_employee_state(spark, state_path))
+            report.coalesce(1).write.mode("overwrite").parquet(report_path)
 
     writer = sums.writeStream.outputMode("update").foreachBatch(record).option("checkpointLocation", checkpoint)
     _start(writer, trigger)
-    return breakdown_from_employee_state(current_employee_state(calls.sparkSession, state_path))
+    if report_path is not None:
+        return spark.read.parquet(report_path).orderBy(
+            F.col("sales_amount").desc(), F.col("success_rate_pct").desc(), F.col("area").asc()
+        )
+    return breakdown_from_employee_state(current_employee_state(spark, state_path))
 
 
 def current_employee_state(spark: SparkSession, state_path: str) -> DataFrame:
