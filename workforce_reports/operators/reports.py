@@ -48,13 +48,19 @@ def employee_view(calls_valid: DataFrame, sales_valid: DataFrame) -> DataFrame:
 def top_sellers(view: DataFrame, area: str = "IT", n: int = 100) -> DataFrame:
     """The ``n`` employees of ``area`` with the highest sales, ties broken by lower id.
 
-    The area match is exact and case-sensitive.  Sort plus limit plans as
-    ``TakeOrderedAndProject``: every task keeps its own top ``n`` and only
-    those rows reach the final merge.
+    The area match is exact and case-sensitive.  Rows of one id that tie on
+    sales (an employee on several calls rows) are further ordered by their
+    remaining columns, so the report is the same on every run.  Sort plus
+    limit plans as ``TakeOrderedAndProject``: every task keeps its own top
+    ``n`` and only those rows reach the final merge.
     """
     return (
         view.where(F.col("area") == area)
-        .orderBy(F.col("sales_amount").desc(), F.col("id").asc())
+        .orderBy(
+            F.col("sales_amount").desc(),
+            F.col("id").asc(),
+            *[F.col(c).asc() for c in ("calls_made", "calls_successful", "name", "address")],
+        )
         .limit(n)
         .select(*TOP_SELLERS_COLUMNS)
     )
@@ -125,13 +131,13 @@ def top_performers(view: DataFrame, k: int = 3) -> DataFrame:
 
 
 def top_sellers_per_department(view: DataFrame, n: int = 100) -> DataFrame:
-    """Each department's ``n`` best-selling rows, numbered by sales then id.
+    """Each department's ``n`` best-selling rows, numbered by sales, then id, then name.
 
     ``row_number`` with a filter directly on it plans as a window group
     limit: each task keeps at most ``n`` rows per department before the
     shuffle, so a large department does not move whole.
     """
-    w = Window.partitionBy("area").orderBy(F.col("sales_amount").desc(), F.col("id").asc())
+    w = Window.partitionBy("area").orderBy(F.col("sales_amount").desc(), F.col("id").asc(), F.col("name").asc())
     return (
         view.select("area", "id", "name", "sales_amount")
         .withColumn("position", F.row_number().over(w))

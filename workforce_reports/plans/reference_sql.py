@@ -102,7 +102,7 @@ EMPLOYEE_VIEW_SQL = f"{_VIEW} SELECT * FROM view"
 
 TOP_SELLERS_SQL = f"""{_VIEW}
 SELECT area, calls_made, calls_successful, id, address, name, sales_amount
-FROM view WHERE area = 'IT' ORDER BY sales_amount DESC, id ASC LIMIT 100
+FROM view WHERE area = 'IT' ORDER BY sales_amount DESC, id ASC, calls_made, calls_successful, name, address LIMIT 100
 """
 
 MARKETING_POSTCODES_SQL = f"{_VIEW} SELECT address, {_POSTCODE} AS zip_code FROM view WHERE area = 'Marketing'"
@@ -134,7 +134,7 @@ SELECT id, area, success_rate_pct, sales_amount, rank FROM (
 TOP_SELLERS_PER_DEPARTMENT_SQL = f"""{_VIEW}
 SELECT area, position, id, name, sales_amount FROM (
   SELECT area, id, name, sales_amount,
-         CAST(row_number() OVER (PARTITION BY area ORDER BY sales_amount DESC, id ASC) AS INTEGER) AS position
+         CAST(row_number() OVER (PARTITION BY area ORDER BY sales_amount DESC, id ASC, name ASC) AS INTEGER) AS position
   FROM view
 ) WHERE position <= 100
 """
@@ -197,7 +197,7 @@ SELECT 'staff_sales',
 FROM vs
 """
 
-_TOP_SELLERS_ROWS = "SELECT * FROM view WHERE area = 'IT' ORDER BY sales_amount DESC, id ASC LIMIT 100"
+_TOP_SELLERS_ROWS = "SELECT * FROM view WHERE area = 'IT' ORDER BY sales_amount DESC, id ASC, calls_made, calls_successful, name, address LIMIT 100"
 
 GATE_POSITIVE_SALES_SQL = f"""{_VIEW}
 SELECT min(sales_amount) AS min_sales, count(*) FILTER (WHERE sales_amount <= 0) AS violations,
@@ -335,3 +335,101 @@ per_area AS (SELECT lower(trim(area)) AS department_key, area, count(*) AS rows
 SELECT department_key, area, rows FROM per_area
 WHERE department_key IN (SELECT department_key FROM per_area GROUP BY 1 HAVING count(*) >= 2)
 """
+
+# Delivered CSV lines parsed in SQL: with a comma put in front of the line, every field is a
+# comma followed by a double-quoted run without quotes or by a run without commas; quotes are
+# removed and an empty field is null.  Fields bind by position; header (line 1) and empty lines
+# carry no row.
+_CSV_FIELDS = r"""regexp_extract_all(',' || line, ',("[^"]*"|[^,]*)', 1)"""
+_UNQUOTE = (
+    "NULLIF(CASE WHEN {f} LIKE '\"%\"' AND length({f}) >= 2 THEN substring({f}, 2, length({f}) - 2) "
+    "ELSE {f} END, '')"
+)
+_INT_TEXT = "CASE WHEN regexp_full_match({f}, '-?[0-9]+') THEN TRY_CAST({f} AS {t}) END"
+_DOUBLE_TEXT = (
+    "CASE WHEN regexp_full_match({f}, '-?[0-9]+(\\.[0-9]+)?') THEN CAST({f} AS DOUBLE) "
+    "WHEN {f} = 'NaN' THEN CAST('NaN' AS DOUBLE) WHEN {f} = 'Infinity' THEN CAST('Infinity' AS DOUBLE) END"
+)
+_DATASET = r"regexp_replace(regexp_extract(file_name, '([^/\\]*)$', 1), '\.csv$', '')"
+
+
+def _csv_text(prefix: str) -> str:
+    fields = ", ".join(f"{_UNQUOTE.format(f=f'fields[{i}]')} AS f{i}" for i in range(1, 5))
+    return f"""
+SELECT {_DATASET} AS dataset, line_no, line, {fields}
+FROM (SELECT file_name, line_no, line, {_CSV_FIELDS} AS fields FROM csv_lines
+      WHERE starts_with(file_name, '{prefix}') AND line_no > 1 AND line <> '')
+"""
+
+
+_CSV_CALLS = f"""
+SELECT dataset, line_no, line,
+       {_INT_TEXT.format(f='f1', t='BIGINT')} AS id, f2 AS area,
+       {_INT_TEXT.format(f='f3', t='INTEGER')} AS calls_made,
+       {_INT_TEXT.format(f='f4', t='INTEGER')} AS calls_successful
+FROM ({_csv_text('calls_raw_')})
+"""
+
+_CSV_SALES = f"""
+SELECT dataset, line_no, line,
+       {_INT_TEXT.format(f='f1', t='BIGINT')} AS id, f2 AS name, f3 AS address,
+       {_DOUBLE_TEXT.format(f='f4')} AS sales_amount
+FROM ({_csv_text('sales_raw_')})
+"""
+
+CSV_SCAN_CALLS_SQL = f"SELECT dataset, line_no, id, area, calls_made, calls_successful FROM ({_CSV_CALLS})"
+CSV_SCAN_SALES_SQL = f"SELECT dataset, line_no, id, name, address, sales_amount FROM ({_CSV_SALES})"
+
+VALIDATE_CSV_CALLS_SQL = f"""
+SELECT dataset, line_no, CAST(id AS BIGINT) AS id, {_NORMALIZED_AREA} AS area,
+       CAST(calls_made AS BIGINT) AS calls_made, CAST(calls_successful AS BIGINT) AS calls_successful
+FROM ({_CSV_CALLS}) WHERE {_CALLS_VALID_PREDICATE}
+"""
+
+VALIDATE_CSV_SALES_SQL = f"""
+SELECT dataset, line_no, id, name, address, sales_amount FROM ({_CSV_SALES}) WHERE {_SALES_VALID_PREDICATE}
+"""
+
+CSV_REJECTED_ROWS_SQL = f"""
+SELECT dataset, line_no, line, {_CALLS_ERRORS} AS errors FROM ({_CSV_CALLS}) WHERE NOT ({_CALLS_VALID_PREDICATE})
+UNION ALL
+SELECT dataset, line_no, line, {_SALES_ERRORS} AS errors FROM ({_CSV_SALES}) WHERE NOT ({_SALES_VALID_PREDICATE})
+"""
+
+CSV_VALIDATION_SUMMARY_SQL = f"""
+WITH files AS (
+  SELECT {_DATASET} AS dataset, count(*) FILTER (WHERE line_no > 1 AND line <> '') AS rows
+  FROM csv_lines GROUP BY 1
+),
+valid AS (
+  SELECT dataset, count(*) AS valid FROM (
+    SELECT dataset FROM ({_CSV_CALLS}) WHERE {_CALLS_VALID_PREDICATE}
+    UNION ALL
+    SELECT dataset FROM ({_CSV_SALES}) WHERE {_SALES_VALID_PREDICATE}
+  ) GROUP BY dataset
+)
+SELECT files.dataset, files.rows, coalesce(valid.valid, 0) AS valid, files.rows - coalesce(valid.valid, 0) AS rejected
+FROM files LEFT JOIN valid ON files.dataset = valid.dataset
+"""
+
+_CSV_VIEW = f"""
+WITH vc AS (
+  SELECT CAST(id AS BIGINT) AS id, {_NORMALIZED_AREA} AS area, CAST(calls_made AS BIGINT) AS calls_made,
+         CAST(calls_successful AS BIGINT) AS calls_successful
+  FROM ({_CSV_CALLS}) WHERE {_CALLS_VALID_PREDICATE}
+),
+vs AS (SELECT id, name, address, sales_amount FROM ({_CSV_SALES}) WHERE {_SALES_VALID_PREDICATE}),
+view AS (
+  SELECT vc.id, vc.area, vc.calls_made, vc.calls_successful, vs.name, vs.address, vs.sales_amount
+  FROM vc JOIN vs ON vc.id = vs.id
+)
+"""
+
+REPORTS_FROM_CSV_FILES_SQL = f"""{_CSV_VIEW}
+SELECT 'it_data' AS report, count(*) AS row_count FROM ({_TOP_SELLERS_ROWS})
+UNION ALL SELECT 'marketing_address_info', count(*) FROM ({_ADDRESS_ROWS})
+UNION ALL SELECT 'department_breakdown', count(*) FROM ({_BREAKDOWN_ROWS})
+UNION ALL SELECT 'top_3', count(*) FROM (
+  SELECT rank() OVER (PARTITION BY area ORDER BY success_rate_pct DESC NULLS LAST) AS rank FROM ({_RATED})
+) WHERE rank <= 3
+"""
