@@ -165,3 +165,24 @@ def test_top_sellers_per_department_numbers_rows(spark):
         rows.sort()
         assert [p for p, _, _ in rows] == list(range(1, len(rows) + 1))
         assert [(s, i) for _, s, i in rows] == sorted((s, i) for _, s, i in rows)
+
+
+def test_pair_free_aggregates_equal_the_view_aggregates_with_a_hot_id(spark):
+    from workforce_reports.operators import employee_sums
+
+    rnd = random.Random(5)
+    calls_rows, sales_rows = [], []
+    for i in range(400):
+        # Id 7 stands for an employee on a large share of both extracts.
+        emp = 7 if i % 3 == 0 else rnd.randint(1, 60)
+        calls_rows.append((emp, rnd.choice(["IT", "HR", "Games"]), rnd.randint(0, 50), rnd.randint(0, 40)))
+        sales_rows.append((emp, "n", rnd.choice(["1234 AB, T", "T", "99999 ZZZ"]), round(rnd.uniform(0, 1000), 2)))
+    calls = spark.createDataFrame(calls_rows, CALLS)
+    sales = spark.createDataFrame(sales_rows, SALES)
+    view = reports.employee_view(calls, sales)
+    assert [tuple(r) for r in employee_sums.department_breakdown(calls, sales).collect()] == [
+        tuple(r) for r in reports.department_breakdown(view).collect()
+    ]
+    assert sorted(tuple(r) for r in employee_sums.postcode_counts_by_department(calls, sales).collect()) == sorted(
+        tuple(r) for r in reports.postcode_counts_by_department(view).collect()
+    )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workforce_reports.functions.expressions import normalize_label
-from workforce_reports.operators import approximate, quality, reports
+from workforce_reports.operators import approximate, employee_sums, quality, reports
 from workforce_reports.operators import gates as G
 from workforce_reports.operators.contracts import CALLS_CONTRACT, SALES_CONTRACT, Check, Contract, Field
 from workforce_reports.operators.snapshots import (
@@ -170,8 +170,12 @@ def marketing_postcodes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def department_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Total sales and call success rate per department."""
-    return reports.department_breakdown(view(spark, tables_dir))
+    """Total sales and call success rate per department.
+
+    Computed from per-employee sums joined on id, which gives the rows of the
+    breakdown over the employee view without forming its row pairs.
+    """
+    return employee_sums.department_breakdown(valid_calls(spark, tables_dir), valid_sales(spark, tables_dir))
 
 
 def top_performers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -185,8 +189,8 @@ def top_sellers_per_department(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def postcode_counts_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Joined rows per department and postcode."""
-    return reports.postcode_counts_by_department(view(spark, tables_dir))
+    """Joined rows per department and postcode, from per-employee counts."""
+    return employee_sums.postcode_counts_by_department(valid_calls(spark, tables_dir), valid_sales(spark, tables_dir))
 
 
 def employee_success_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -283,7 +287,7 @@ def gate_postcode_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def gate_rate_ceiling(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return G.violations_summary(G.rate_ceiling_gate(reports.department_breakdown(view(spark, tables_dir))))
+    return G.violations_summary(G.rate_ceiling_gate(department_breakdown(spark, tables_dir)))
 
 
 def report_gates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -32,7 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from workforce_reports.functions.expressions import MONEY_SUM_TYPE
 from workforce_reports.operators.contracts import CALLS_CONTRACT, SALES_CONTRACT
-from workforce_reports.operators.reports import breakdown_from_totals
+from workforce_reports.operators.employee_sums import breakdown_from_sums
 from workforce_reports.operators.snapshots import CALLS_ORDER, SnapshotTable, latest_rows
 from workforce_reports.operators.validation import any_violation, error_array, validate
 
@@ -207,21 +207,14 @@ STATE_COLUMNS = ("calls_rows", "calls_made", "calls_successful", "sales_rows", "
 
 
 def breakdown_from_employee_state(state: DataFrame) -> DataFrame:
-    """The department breakdown from per-employee partial sums.
+    """The department breakdown from the per-employee state.
 
-    For one employee with ``c`` calls rows in a department and ``s`` sales
-    rows, the join gives ``c * s`` rows: the department receives ``c`` times
-    the employee's sales total and ``s`` times their call sums.
+    Rows with a department hold calls sums per ``(id, area)``; rows without
+    one hold the sales sums per ``id`` (see ``operators.employee_sums``).
     """
     calls = state.where(F.col("area").isNotNull()).select("id", "area", "calls_rows", "calls_made", "calls_successful")
     sales = state.where(F.col("area").isNull()).select("id", "sales_rows", "sales_total")
-    joined = calls.join(sales, "id").where((F.col("calls_rows") > 0) & (F.col("sales_rows") > 0))
-    totals = joined.groupBy("area").agg(
-        F.sum(F.col("sales_total") * F.col("calls_rows")).alias("sales_total"),
-        F.sum(F.col("calls_successful") * F.col("sales_rows")).alias("successful"),
-        F.sum(F.col("calls_made") * F.col("sales_rows")).alias("made"),
-    )
-    return breakdown_from_totals(totals)
+    return breakdown_from_sums(calls, sales)
 
 
 def run_department_breakdown(
