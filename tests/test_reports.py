@@ -186,3 +186,23 @@ def test_pair_free_aggregates_equal_the_view_aggregates_with_a_hot_id(spark):
     assert sorted(tuple(r) for r in employee_sums.postcode_counts_by_department(calls, sales).collect()) == sorted(
         tuple(r) for r in reports.postcode_counts_by_department(view).collect()
     )
+
+
+def test_pair_free_top_sellers_equal_the_view_reports_with_a_hot_id(spark):
+    from workforce_reports.operators import employee_sums
+
+    rnd = random.Random(9)
+    calls_rows = [(7 if i % 2 else rnd.randint(1, 40), rnd.choice(["IT", "HR"]), rnd.randint(0, 5), rnd.randint(0, 5))
+                  for i in range(300)]
+    sales_rows = [(7 if i % 2 else rnd.randint(1, 40), rnd.choice(["Ann", "Bo"]), rnd.choice(["A", "B"]),
+                   float(rnd.randint(0, 30))) for i in range(300)]
+    calls = spark.createDataFrame(calls_rows, CALLS)
+    sales = spark.createDataFrame(sales_rows, SALES)
+    view = reports.employee_view(calls, sales)
+    for n in (1, 5, 100):
+        assert [tuple(r) for r in employee_sums.top_sellers(calls, sales, n=n).collect()] == [
+            tuple(r) for r in reports.top_sellers(view, n=n).collect()
+        ]
+        assert sorted(tuple(r) for r in employee_sums.top_sellers_per_department(calls, sales, n=n).collect()) == sorted(
+            tuple(r) for r in reports.top_sellers_per_department(view, n=n).collect()
+        )

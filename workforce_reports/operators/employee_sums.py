@@ -1,4 +1,4 @@
-"""Department aggregates over the employee join without forming its row pairs.
+"""Department aggregates and top-n reports over the employee join without forming all its row pairs.
 
 The employee view pairs every valid calls row of an id with every valid
 sales row of that id, so an id on ``c`` calls rows and ``s`` sales rows
@@ -14,10 +14,11 @@ The streaming department report keeps the same sums as streaming state.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from workforce_reports.functions.expressions import POSTCODE_PATTERN, exact_sum, extract_postcode
+from workforce_reports.operators import reports
 from workforce_reports.operators.reports import breakdown_from_totals
 
 
@@ -70,3 +71,38 @@ def postcode_counts_by_department(
         .groupBy("area", "zip_code")
         .agg(F.sum(F.col("calls_rows") * F.col("sales_rows")).alias("employees"))
     )
+
+
+def _first_rows(df: DataFrame, keys: list[str], order: list, n: int) -> DataFrame:
+    """At most ``n`` rows per key, the first by ``order`` (trimmed per task before the shuffle)."""
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return df.withColumn("_nth", F.row_number().over(w)).where(F.col("_nth") <= n).drop("_nth")
+
+
+def top_sellers(calls_valid: DataFrame, sales_valid: DataFrame, area: str = "IT", n: int = 100) -> DataFrame:
+    """The same rows as ``reports.top_sellers`` over the employee view.
+
+    A pair of rows of one id can only be among the first ``n`` when its sales
+    row is among the id's first ``n`` sales rows (by amount, name, address)
+    and its calls row among the id's first ``n`` calls rows (by calls made,
+    then successes), so each side is cut to ``n`` rows per id before the join.
+    An id on many rows then adds at most ``n * n`` pairs.
+    """
+    calls = _first_rows(
+        calls_valid.where(F.col("area") == area), ["id"], [F.col("calls_made"), F.col("calls_successful")], n
+    )
+    sales = _first_rows(sales_valid, ["id"], [F.col("sales_amount").desc(), F.col("name"), F.col("address")], n)
+    return reports.top_sellers(reports.employee_view(calls, sales), area, n)
+
+
+def top_sellers_per_department(calls_valid: DataFrame, sales_valid: DataFrame, n: int = 100) -> DataFrame:
+    """The same rows as ``reports.top_sellers_per_department`` over the employee view.
+
+    Calls rows of one id and department give identical report rows, and only
+    an id's first ``n`` sales rows (by amount, then name) can be numbered up to
+    ``n``, so both sides are cut to ``n`` rows per key before the join.
+    """
+    calls = _first_rows(calls_valid.select("id", "area"), ["id", "area"], [F.col("area")], n)
+    sales = _first_rows(sales_valid, ["id"], [F.col("sales_amount").desc(), F.col("name")], n)
+    view = calls.join(sales.select("id", "name", "address", "sales_amount"), "id")
+    return reports.top_sellers_per_department(view, n)

@@ -161,7 +161,7 @@ def employee_view(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_sellers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 100 IT employees with the highest sales."""
-    return reports.top_sellers(view(spark, tables_dir))
+    return employee_sums.top_sellers(valid_calls(spark, tables_dir), valid_sales(spark, tables_dir))
 
 
 def marketing_postcodes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -185,7 +185,7 @@ def top_performers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_sellers_per_department(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each department's 100 best-selling employees."""
-    return reports.top_sellers_per_department(view(spark, tables_dir))
+    return employee_sums.top_sellers_per_department(valid_calls(spark, tables_dir), valid_sales(spark, tables_dir))
 
 
 def postcode_counts_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -279,11 +279,11 @@ def department_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def gate_positive_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return G.positive_sales_summary(reports.top_sellers(view(spark, tables_dir)))
+    return G.positive_sales_summary(top_sellers(spark, tables_dir))
 
 
 def gate_postcode_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return G.violations_summary(G.postcode_shape_gate(reports.address_postcodes(view(spark, tables_dir))))
+    return G.violations_summary(G.postcode_shape_gate_from_counts(postcode_counts_by_department(spark, tables_dir)))
 
 
 def gate_rate_ceiling(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -291,9 +291,13 @@ def gate_rate_ceiling(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def report_gates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    v = view(spark, tables_dir)
+    """The three report gates; the postcode and rate gates read per-employee sums."""
     return G.evaluate(
-        G.report_gates(reports.top_sellers(v), reports.address_postcodes(v), reports.department_breakdown(v))
+        [
+            G.positive_sales_gate(top_sellers(spark, tables_dir)),
+            G.postcode_shape_gate_from_counts(postcode_counts_by_department(spark, tables_dir)),
+            G.rate_ceiling_gate(department_breakdown(spark, tables_dir)),
+        ]
     )
 
 
