@@ -48,12 +48,12 @@ def latest_rows(df: DataFrame, key: str | Sequence[str], order: Sequence[str]) -
 
 
 class SnapshotTable:
-    """A current table keyed by ``key`` that keeps the greatest row by ``order``."""
+    """A current table keyed by ``key`` (one or more columns) that keeps the greatest row by ``order``."""
 
-    def __init__(self, spark: SparkSession, path: str, key: str, order: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, key: str | Sequence[str], order: Sequence[str]):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.key = key
+        self.keys = [key] if isinstance(key, str) else list(key)
         self.order = tuple(order)
 
     @property
@@ -79,12 +79,12 @@ class SnapshotTable:
 
     def merge(self, incoming: DataFrame) -> int:
         """Merge rows into the snapshot and return the new version number."""
-        columns = [self.key, *self.order]
+        columns = [*self.keys, *self.order]
         rows = incoming.select(*columns)
         version = self.current_version()
         if version is not None:
             rows = self.spark.read.parquet(self._version_path(version)).select(*columns).unionByName(rows)
-        merged = latest_rows(rows, self.key, self.order)
+        merged = latest_rows(rows, self.keys, self.order)
         new_version = 0 if version is None else version + 1
         merged.write.mode("overwrite").parquet(self._version_path(new_version))
         self.spark.createDataFrame([(new_version,)], "version int").write.mode("append").parquet(self._log_path)

@@ -13,10 +13,10 @@ where it left off and every row counts once.
   latest-row snapshot and quarantines the invalid ones.  Both writes are
   idempotent, so a micro-batch replayed after a failure changes nothing.
 - ``run_department_breakdown``: keeps per-employee partial sums as
-  streaming state and derives the department report from them.  Calls and
-  sales rows of one employee may arrive in any order and any time apart;
-  the state is keyed by employee, so it grows with headcount, not with the
-  number of rows.
+  streaming state (and in a current table) and derives the department
+  report from them.  Calls and sales rows of one employee may arrive in any
+  order and any time apart; the state is keyed by employee, so it grows with
+  headcount, not with the number of rows.
 
 Each ``run_*`` function starts the query with ``trigger``, waits for it
 when the trigger is ``availableNow`` (the default), and returns the result
@@ -33,7 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 from workforce_reports.functions.expressions import MONEY_SUM_TYPE
 from workforce_reports.operators.contracts import CALLS_CONTRACT, SALES_CONTRACT
 from workforce_reports.operators.employee_sums import breakdown_from_sums
-from workforce_reports.operators.snapshots import CALLS_ORDER, SnapshotTable, latest_rows
+from workforce_reports.operators.snapshots import CALLS_ORDER, SnapshotTable
 from workforce_reports.operators.validation import any_violation, error_array, validate
 
 CALLS_SCHEMA = T.StructType(
@@ -227,18 +227,20 @@ def run_department_breakdown(
 ) -> DataFrame:
     """Keep per-employee sums up to date and return the department breakdown.
 
-    The streaming aggregation emits the keys each micro-batch changed; they
-    are written to ``batch_id=<n>`` folders with overwrite, so a replayed
-    micro-batch rewrites the same files.  The current value of a key is the
-    one from its latest micro-batch.  With ``report_path``, every micro-batch
-    also rewrites the department report there, so readers always see the
-    report as of the last completed micro-batch.
+    The streaming aggregation emits, for the keys each micro-batch changed,
+    their new sums.  They are merged into a current state table keyed by
+    ``(id, area)`` in which the row of the latest micro-batch wins, so a
+    replayed micro-batch leaves the table as it was and the table stays one
+    row per key however long the stream runs.  With ``report_path``, every
+    micro-batch also rewrites the department report there, so readers always
+    see the report as of the last completed micro-batch.
     """
     sums = _contributions(calls, sales).groupBy("id", "area").agg(*[F.sum(c).alias(c) for c in STATE_COLUMNS])
     spark = calls.sparkSession
+    table = employee_state_table(spark, state_path)
 
     def record(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{state_path}/batch_id={batch_id}")
+        table.merge(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
         if report_path is not None:
             report = breakdown_from_employee_state(current_employee_state(spark, state_path))
             report.coalesce(1).write.mode("overwrite").parquet(report_path)
@@ -252,8 +254,16 @@ def run_department_breakdown(
     return breakdown_from_employee_state(current_employee_state(spark, state_path))
 
 
+def employee_state_table(spark: SparkSession, state_path: str) -> SnapshotTable:
+    """The per-employee state of ``run_department_breakdown``: the latest micro-batch's sums per key."""
+    return SnapshotTable(spark, state_path, ["id", "area"], ("batch_id", *STATE_COLUMNS))
+
+
 def current_employee_state(spark: SparkSession, state_path: str) -> DataFrame:
-    """The latest value of every ``(id, area)`` key written by ``run_department_breakdown``."""
-    updates = spark.read.parquet(state_path)
-    ordered = ("batch_id", *STATE_COLUMNS)
-    return latest_rows(updates, ["id", "area"], ordered).drop("batch_id")
+    """The current per-employee sums written by ``run_department_breakdown``."""
+    current = employee_state_table(spark, state_path).current()
+    if current is None:
+        schema = "id bigint, area string, calls_rows bigint, calls_made bigint, calls_successful bigint, " \
+            f"sales_rows bigint, sales_total {MONEY_SUM_TYPE}"
+        return spark.createDataFrame([], schema)
+    return current.drop("batch_id")
