@@ -10,6 +10,8 @@ import math
 import re
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from workforce_reports.sources import delivered_csv as dcsv
 from workforce_reports.sources.report_csv import read_report_csv, write_report_csv
@@ -158,3 +160,26 @@ def test_csv_summary_counts_every_file(spark, scratch):
     assert got == [("calls_raw_1", 2, 1, 1), ("calls_raw_2", 0, 0, 0), ("sales_raw_1", 1, 1, 0)]
     rejected = [(r["dataset"], r["line_no"], r["line"], list(r["errors"])) for r in Q.csv_rejected_rows(spark, tables).collect()]
     assert rejected == [("calls_raw_1", 3, "2,IT,x,1", ["calls_made_missing"])]
+
+
+FIELD_TEXT = "abc XYZ0123456789-.,é€ "
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    st.lists(
+        st.lists(st.tuples(st.text(alphabet=FIELD_TEXT, max_size=8), st.booleans()), min_size=0, max_size=6),
+        min_size=1,
+        max_size=25,
+    )
+)
+def test_random_lines_parse_like_python_csv(spark, rows):
+    # Fields are quoted when they hold a comma, and otherwise at random; none holds a quote.
+    lines = [("calls_raw_9.csv", 1, "id,area,calls_made,calls_successful")]
+    for i, fields in enumerate(rows):
+        text = ",".join(f'"{f}"' if ("," in f or quoted) else f for f, quoted in fields)
+        lines.append(("calls_raw_9.csv", i + 2, text))
+    df = spark.createDataFrame(lines, "file_name string, line_no bigint, line string")
+    got = sorted(_norm(tuple(r)) for r in dcsv.parse_csv_lines(df, dcsv.CALLS_LAYOUT).drop("line").collect())
+    want = sorted(_norm(r) for r in _expected(lines, dcsv.CALLS_LAYOUT))
+    assert got == want
