@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from workforce_reports import streaming
 from workforce_reports.functions.expressions import normalize_label
 from workforce_reports.operators import approximate, employee_sums, quality, reports
 from workforce_reports.operators import gates as G
@@ -24,11 +25,10 @@ from workforce_reports.operators.snapshots import (
     SnapshotTable,
     latest_rows,
 )
-from workforce_reports.operators.validation import validate
+from workforce_reports.operators.validation import Validation, validate
 from workforce_reports.plans import jobs
 from workforce_reports.plans.workspace import run_dir
 from workforce_reports.sources import delivered_csv as dcsv
-from workforce_reports import streaming
 from workforce_reports.sources.extracts import (
     CALLS_TABLE,
     SALES_TABLE,
@@ -42,11 +42,11 @@ from workforce_reports.sources.report_csv import read_report_csv, write_report_c
 # Validation -----------------------------------------------------------------
 
 
-def calls_validation(spark: SparkSession, tables_dir: str):
+def calls_validation(spark: SparkSession, tables_dir: str) -> Validation:
     return validate(read_calls(spark, tables_dir), CALLS_CONTRACT)
 
 
-def sales_validation(spark: SparkSession, tables_dir: str):
+def sales_validation(spark: SparkSession, tables_dir: str) -> Validation:
     return validate(read_sales(spark, tables_dir), SALES_CONTRACT)
 
 
@@ -312,7 +312,7 @@ def csv_scan_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dcsv.parse_csv_lines(read_csv_lines(spark, tables_dir), dcsv.SALES_LAYOUT).drop("line")
 
 
-def _csv_validations(spark: SparkSession, tables_dir: str):
+def _csv_validations(spark: SparkSession, tables_dir: str) -> tuple[Validation, Validation]:
     lines = read_csv_lines(spark, tables_dir)
     calls = validate(dcsv.parse_csv_lines(lines, dcsv.CALLS_LAYOUT), CALLS_CONTRACT)
     sales = validate(dcsv.parse_csv_lines(lines, dcsv.SALES_LAYOUT), SALES_CONTRACT)
