@@ -7,6 +7,8 @@ from __future__ import annotations
 
 import math
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from workforce_reports.functions.expressions import normalize_label
@@ -184,3 +186,28 @@ def test_custom_contract_query_counts_add_up(spark, tables_root):
     ).count()
     blank = calls.where("area is not null and trim(area) = ''").count()
     assert out["staff_calls"]["errors"]["area_blank"] == blank + calls.where("area is null").count()
+
+
+def test_contract_from_plain_data(spark):
+    from workforce_reports.operators.contracts import contract_from_spec
+
+    spec = {
+        "name": "calls_from_config",
+        "fields": [
+            {"name": "id", "type": "bigint", "minimum": 0, "exclusive_minimum": True},
+            {"name": "area", "type": "string", "normalize": "department"},
+            {"name": "calls_made", "type": "bigint", "minimum": 0},
+            {"name": "calls_successful", "type": "bigint", "minimum": 0, "required": False},
+        ],
+        "checks": [{"name": "successes_within_calls", "sql": "calls_successful <= calls_made"}],
+    }
+    contract = contract_from_spec(spec)
+    df = spark.createDataFrame([(1, "iT", 3, 1), (2, "hr", 3, 9), (3, "x", 3, None)], CALLS_SCHEMA)
+    v = validate(df, contract)
+    assert [tuple(r) for r in v.valid.collect()] == [(1, "IT", 3, 1)]
+    assert {r["id"]: list(r["errors"]) for r in v.rejected.collect()} == {
+        2: ["successes_within_calls"],
+        3: ["successes_within_calls"],
+    }
+    with pytest.raises(ValueError):
+        contract_from_spec({"name": "x", "fields": [{"name": "a", "type": "string", "normalize": "nope"}]})

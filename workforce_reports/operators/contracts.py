@@ -128,6 +128,46 @@ class Contract:
         )
 
 
+# Normalisers a contract written as data can name.
+NORMALIZERS: dict[str, Callable[[Column], Column]] = {
+    "department": normalize_label,
+    "trim": F.trim,
+    "lower": F.lower,
+    "upper": F.upper,
+}
+
+
+def contract_from_spec(spec: dict) -> Contract:
+    """Build a contract from plain data, for contracts kept in configuration.
+
+    ``spec`` has ``name``, ``fields`` (each with ``name`` and ``type`` and
+    optionally ``required``, ``minimum``, ``exclusive_minimum``, ``maximum``,
+    ``exclusive_maximum``, ``finite`` and ``normalize``, one of
+    ``NORMALIZERS``) and optional ``checks``: ``{"name": ..., "sql": ...}``
+    where ``sql`` is a Spark SQL predicate that holds for a good row.
+    """
+    fields = []
+    for f in spec["fields"]:
+        normalize = f.get("normalize")
+        if normalize is not None and normalize not in NORMALIZERS:
+            raise ValueError(f"unknown normaliser {normalize!r} for field {f['name']!r}")
+        fields.append(
+            Field(
+                f["name"],
+                f["type"],
+                required=f.get("required", True),
+                minimum=f.get("minimum"),
+                exclusive_minimum=f.get("exclusive_minimum", False),
+                maximum=f.get("maximum"),
+                exclusive_maximum=f.get("exclusive_maximum", False),
+                finite=f.get("finite", False),
+                normalize=NORMALIZERS[normalize] if normalize else None,
+            )
+        )
+    checks = tuple(Check(c["name"], (lambda sql=c["sql"]: F.expr(sql))) for c in spec.get("checks", ()))
+    return Contract(spec["name"], tuple(fields), checks)
+
+
 @dataclass(frozen=True)
 class Rule:
     """A named rule over the raw input row.
