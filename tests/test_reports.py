@@ -206,3 +206,22 @@ def test_pair_free_top_sellers_equal_the_view_reports_with_a_hot_id(spark):
         assert sorted(tuple(r) for r in employee_sums.top_sellers_per_department(calls, sales, n=n).collect()) == sorted(
             tuple(r) for r in reports.top_sellers_per_department(view, n=n).collect()
         )
+
+
+def test_pair_free_rankings_equal_the_view_rankings_with_a_hot_id(spark):
+    from workforce_reports.operators import employee_sums
+
+    rnd = random.Random(13)
+    calls_rows = [(7 if i % 3 == 0 else rnd.randint(1, 50), rnd.choice(["IT", "HR"]), rnd.randint(0, 4), rnd.randint(0, 4))
+                  for i in range(240)]
+    sales_rows = [(7 if i % 3 == 0 else rnd.randint(1, 50), "n", "a", float(rnd.randint(0, 9))) for i in range(240)]
+    calls = spark.createDataFrame(calls_rows, CALLS)
+    sales = spark.createDataFrame(sales_rows, SALES)
+    view = reports.employee_view(calls, sales)
+    for k in (1, 3):
+        assert sorted(tuple(r) for r in employee_sums.top_performers(calls, sales, k).collect()) == sorted(
+            tuple(r) for r in reports.top_performers(view, k).collect()
+        )
+    assert sorted(tuple(r) for r in employee_sums.sales_rank_per_department(calls, sales).collect()) == sorted(
+        tuple(r) for r in reports.sales_rank_per_department(view).collect()
+    )

@@ -17,8 +17,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from workforce_reports.functions.expressions import POSTCODE_PATTERN, exact_sum, extract_postcode
+from workforce_reports.functions.expressions import POSTCODE_PATTERN, exact_sum, extract_postcode, percent
 from workforce_reports.operators import reports
+from workforce_reports.operators.joins import join_small
+from workforce_reports.operators.ranking import ROWS_WITH_VALUE, join_cut, join_ranks, rank_cut, value_ranks
 from workforce_reports.operators.reports import breakdown_from_totals
 
 
@@ -106,3 +108,48 @@ def top_sellers_per_department(calls_valid: DataFrame, sales_valid: DataFrame, n
     sales = _first_rows(sales_valid, ["id"], [F.col("sales_amount").desc(), F.col("name")], n)
     view = calls.join(sales.select("id", "name", "address", "sales_amount"), "id")
     return reports.top_sellers_per_department(view, n)
+
+
+def _pair_counts(calls_keyed: DataFrame, sales_keyed: DataFrame, keys: list[str]) -> DataFrame:
+    """Joined-row counts per ``keys`` from calls counts per ``(id, ...)`` and sales counts per ``(id, ...)``."""
+    return (
+        calls_keyed.join(sales_keyed, "id")
+        .groupBy(*keys)
+        .agg(F.sum(F.col("_c") * F.col("_s")).alias(ROWS_WITH_VALUE))
+    )
+
+
+def top_performers(calls_valid: DataFrame, sales_valid: DataFrame, k: int = 3) -> DataFrame:
+    """The same rows as ``reports.top_performers`` over the employee view.
+
+    A joined row's rate comes from its calls row, and each calls row of an id
+    appears once per sales row of that id.  The per-department rate counts
+    are therefore built from calls counts per ``(id, area, rate)`` times sales
+    rows per id, the cut is applied to the calls rows, and only the calls rows
+    that make the cut are paired with their sales rows.
+    """
+    rated = calls_valid.select(
+        "id", "area", percent("calls_successful", "calls_made").alias("success_rate_pct")
+    )
+    calls_keyed = rated.groupBy("id", "area", "success_rate_pct").agg(F.count(F.lit(1)).alias("_c"))
+    sales_keyed = sales_valid.groupBy("id").agg(F.count(F.lit(1)).alias("_s"))
+    counts = _pair_counts(calls_keyed, sales_keyed, ["area", "success_rate_pct"])
+    winners = join_cut(rated, rank_cut(counts, "area", "success_rate_pct", k), "area", "success_rate_pct")
+    sales = sales_valid.select(F.col("id").alias("_sales_id"), "sales_amount")
+    paired = join_small(sales, winners, F.col("_sales_id") == F.col("id"))
+    return paired.select("id", "area", "success_rate_pct", "sales_amount", "rank")
+
+
+def sales_rank_per_department(calls_valid: DataFrame, sales_valid: DataFrame) -> DataFrame:
+    """The same rows as ``reports.sales_rank_per_department`` over the employee view.
+
+    The rows per ``(area, sales_amount)`` come from calls rows per
+    ``(id, area)`` times sales rows per ``(id, sales_amount)``; the joined
+    rows are formed once, for the output.
+    """
+    calls_keyed = calls_valid.groupBy("id", "area").agg(F.count(F.lit(1)).alias("_c"))
+    sales_keyed = sales_valid.groupBy("id", "sales_amount").agg(F.count(F.lit(1)).alias("_s"))
+    counts = _pair_counts(calls_keyed, sales_keyed, ["area", "sales_amount"])
+    ranks = value_ranks(counts, "area", "sales_amount")
+    pairs = reports.employee_view(calls_valid, sales_valid).select("id", "area", "sales_amount")
+    return join_ranks(pairs, ranks, "area", "sales_amount").select("id", "area", "sales_amount", "rank")

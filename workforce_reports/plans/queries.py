@@ -180,7 +180,7 @@ def department_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_performers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top three employees per department by success rate, ties kept."""
-    return reports.top_performers(view(spark, tables_dir))
+    return employee_sums.top_performers(valid_calls(spark, tables_dir), valid_sales(spark, tables_dir))
 
 
 def top_sellers_per_department(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -205,7 +205,7 @@ def department_call_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sales_rank_per_department(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every joined row ranked by sales within its department."""
-    return reports.sales_rank_per_department(view(spark, tables_dir))
+    return employee_sums.sales_rank_per_department(valid_calls(spark, tables_dir), valid_sales(spark, tables_dir))
 
 
 def missing_postcode_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
