@@ -225,3 +225,16 @@ def test_pair_free_rankings_equal_the_view_rankings_with_a_hot_id(spark):
     assert sorted(tuple(r) for r in employee_sums.sales_rank_per_department(calls, sales).collect()) == sorted(
         tuple(r) for r in reports.sales_rank_per_department(view).collect()
     )
+
+
+def test_join_small_broadcasts_only_below_its_bound(spark):
+    from workforce_reports.operators.joins import join_small
+
+    big = spark.range(0, 1000).withColumnRenamed("id", "k")
+    small = spark.range(0, 50).selectExpr("id as k2", "id * 2 as v")
+    cond = big["k"] == small["k2"]
+    broadcast = join_small(big, small, cond)
+    shuffled = join_small(big, small, cond, max_rows=10)
+    assert "BroadcastHashJoin" in broadcast._jdf.queryExecution().executedPlan().toString()
+    assert sorted(tuple(r) for r in broadcast.collect()) == sorted(tuple(r) for r in shuffled.collect())
+    assert broadcast.count() == 50

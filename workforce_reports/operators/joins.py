@@ -1,12 +1,13 @@
 """Joins against small derived tables.
 
 Several operators compute a small table from the data (per-department cut
-values, per-partition offsets) and join it back to the rows.  Broadcasting
-such a table avoids shuffling the large side, but only when its size is
-known to be small.  ``join_small`` materialises the small side once with a
-reliable checkpoint (it survives executor loss and cuts its lineage),
-counts it, and broadcasts it only below a row limit; above the limit it
-falls back to an ordinary shuffle join.
+values, per-partition offsets, per-file maxima) and join it back to the
+rows.  Broadcasting such a table avoids shuffling the large side, but only
+when its size is known to be small.  ``join_small`` computes the small side
+once, fetching at most ``max_rows + 1`` rows: when it has at most
+``max_rows`` rows they are broadcast from local data (no lineage left to
+recompute if an executor is lost); otherwise the join falls back to an
+ordinary shuffle join and nothing beyond the bound reaches the driver.
 """
 
 from __future__ import annotations
@@ -14,8 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest derived table that is broadcast to every executor.
-DEFAULT_BROADCAST_ROWS = 1_000_000
+# Largest derived table that is fetched and broadcast to every executor.
+DEFAULT_BROADCAST_ROWS = 100_000
 
 
 def join_small(
@@ -23,10 +24,11 @@ def join_small(
     small: DataFrame,
     on: str | list[str] | Column,
     how: str = "inner",
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Join ``big`` to a derived ``small`` table, broadcasting it when it is proven small."""
-    small = small.checkpoint(eager=True)
-    if small.count() <= max_broadcast_rows:
-        small = F.broadcast(small)
+    rows = small.limit(max_rows + 1).collect()
+    if len(rows) <= max_rows:
+        local = big.sparkSession.createDataFrame(rows, small.schema)
+        return big.join(F.broadcast(local), on, how)
     return big.join(small, on, how)
