@@ -232,7 +232,9 @@ def test_join_small_broadcasts_only_below_its_bound(spark):
 
     big = spark.range(0, 1000).withColumnRenamed("id", "k")
     small = spark.range(0, 50).selectExpr("id as k2", "id * 2 as v")
-    cond = big["k"] == small["k2"]
+    from pyspark.sql import functions as F
+
+    cond = F.col("k") == F.col("k2")
     broadcast = join_small(big, small, cond)
     shuffled = join_small(big, small, cond, max_rows=10)
     assert "BroadcastHashJoin" in broadcast._jdf.queryExecution().executedPlan().toString()
