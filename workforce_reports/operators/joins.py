@@ -26,7 +26,11 @@ def join_small(
     how: str = "inner",
     max_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
-    """Join ``big`` to a derived ``small`` table, broadcasting it when it is proven small."""
+    """Join ``big`` to a derived ``small`` table, broadcasting it when it is proven small.
+
+    ``on`` must name columns (``F.col("x")`` or column names), since the small
+    side may be replaced by a local copy of its rows.
+    """
     rows = small.limit(max_rows + 1).collect()
     if len(rows) <= max_rows:
         local = big.sparkSession.createDataFrame(rows, small.schema)
