@@ -52,8 +52,21 @@ def breakdown_from_sums(calls: DataFrame, sales: DataFrame) -> DataFrame:
 
 
 def department_breakdown(calls_valid: DataFrame, sales_valid: DataFrame) -> DataFrame:
-    """The same rows as ``reports.department_breakdown`` over the employee view."""
-    return breakdown_from_sums(calls_sums(calls_valid), sales_sums(sales_valid))
+    """The same rows as ``reports.department_breakdown`` over the employee view.
+
+    Each calls row meets the one row of sales sums of its id, so the join
+    moves the calls rows once (as the employee join would) and never forms
+    the pairs; an id on many calls rows is split across tasks by adaptive
+    skew handling, since its sales side is a single row.
+    """
+    calls = calls_valid.select("id", "area", "calls_made", "calls_successful")
+    joined = calls.join(sales_sums(sales_valid), "id")
+    totals = joined.groupBy("area").agg(
+        F.sum("sales_total").alias("sales_total"),
+        F.sum(F.col("calls_successful") * F.col("sales_rows")).alias("successful"),
+        F.sum(F.col("calls_made") * F.col("sales_rows")).alias("made"),
+    )
+    return breakdown_from_totals(totals)
 
 
 def postcode_counts_by_department(
