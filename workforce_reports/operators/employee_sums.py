@@ -137,16 +137,20 @@ def top_performers(calls_valid: DataFrame, sales_valid: DataFrame, k: int = 3) -
 
     A joined row's rate comes from its calls row, and each calls row of an id
     appears once per sales row of that id.  The per-department rate counts
-    are therefore built from calls counts per ``(id, area, rate)`` times sales
-    rows per id, the cut is applied to the calls rows, and only the calls rows
-    that make the cut are paired with their sales rows.
+    are therefore built by giving each calls row the number of sales rows of
+    its id, the cut is applied to the calls rows, and only the calls rows that
+    make the cut are paired with their sales rows.
     """
     rated = calls_valid.select(
         "id", "area", percent("calls_successful", "calls_made").alias("success_rate_pct")
     )
-    calls_keyed = rated.groupBy("id", "area", "success_rate_pct").agg(F.count(F.lit(1)).alias("_c"))
     sales_keyed = sales_valid.groupBy("id").agg(F.count(F.lit(1)).alias("_s"))
-    counts = _pair_counts(calls_keyed, sales_keyed, ["area", "success_rate_pct"])
+    # Each calls row meets the single sales count of its id: one row per calls row, no pairs.
+    counts = (
+        rated.join(sales_keyed, "id")
+        .groupBy("area", "success_rate_pct")
+        .agg(F.sum("_s").alias(ROWS_WITH_VALUE))
+    )
     winners = join_cut(rated, rank_cut(counts, "area", "success_rate_pct", k), "area", "success_rate_pct")
     sales = sales_valid.select(F.col("id").alias("_sales_id"), "sales_amount")
     paired = join_small(sales, winners, F.col("_sales_id") == F.col("id"))
