@@ -76,6 +76,27 @@ def join_coverage(
     )
 
 
+def unmatched_ids(
+    calls_valid: DataFrame,
+    sales_valid: DataFrame,
+    calls_label: str = "staff_calls",
+    sales_label: str = "staff_sales",
+) -> DataFrame:
+    """Ids with valid rows on one side only: ``dataset``, ``id``, ``rows``.
+
+    These employees leave every report; the list is what ``join_coverage``
+    counts as unmatched, one row per id with its number of valid rows.
+    """
+    calls = calls_valid.groupBy("id").agg(F.count(F.lit(1)).alias("_calls"))
+    sales = sales_valid.groupBy("id").agg(F.count(F.lit(1)).alias("_sales"))
+    both = calls.join(sales, "id", "full_outer").where(F.col("_calls").isNull() | F.col("_sales").isNull())
+    return both.select(
+        F.when(F.col("_sales").isNull(), F.lit(calls_label)).otherwise(F.lit(sales_label)).alias("dataset"),
+        "id",
+        F.coalesce("_calls", "_sales").alias("rows"),
+    )
+
+
 def rule_counts(rejected: DataFrame) -> DataFrame:
     """Rejected rows per ``dataset`` and broken rule: ``dataset``, ``rule``, ``rows``.
 

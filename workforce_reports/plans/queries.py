@@ -250,6 +250,11 @@ def join_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.join_coverage(valid_calls(spark, tables_dir), valid_sales(spark, tables_dir))
 
 
+def unmatched_employees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employees with valid rows in one extract only, who therefore leave every report."""
+    return quality.unmatched_ids(valid_calls(spark, tables_dir), valid_sales(spark, tables_dir))
+
+
 def rejected_rule_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected rows per extract and broken rule, for triage of the quarantine."""
     return quality.rule_counts(rejected_rows(spark, tables_dir))

@@ -433,3 +433,10 @@ UNION ALL SELECT 'top_3', count(*) FROM (
   SELECT rank() OVER (PARTITION BY area ORDER BY success_rate_pct DESC NULLS LAST) AS rank FROM ({_RATED})
 ) WHERE rank <= 3
 """
+
+UNMATCHED_EMPLOYEES_SQL = f"""
+WITH vc AS ({_VALID_CALLS}), vs AS ({_VALID_SALES})
+SELECT 'staff_calls' AS dataset, id, count(*) AS rows FROM vc WHERE id NOT IN (SELECT id FROM vs) GROUP BY id
+UNION ALL
+SELECT 'staff_sales', id, count(*) FROM vs WHERE id NOT IN (SELECT id FROM vc) GROUP BY id
+"""
