@@ -27,6 +27,17 @@ from workforce_reports.plans import jobs
 from workforce_reports.sources.extracts import CALLS_TABLE, SALES_TABLE, read_calls, read_sales
 
 
+def _report_options(p: argparse.ArgumentParser) -> None:
+    p.add_argument("--top-area", default="IT", help="department of the top-sellers report")
+    p.add_argument("--top-n", type=int, default=100, help="rows in the top-sellers report")
+    p.add_argument("--address-area", default="Marketing", help="department of the address list")
+    p.add_argument("--top-k", type=int, default=3, help="ranks kept in the top-performers report")
+
+
+def _options(args: argparse.Namespace) -> dict:
+    return {"top_area": args.top_area, "top_n": args.top_n, "address_area": args.address_area, "top_k": args.top_k}
+
+
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="workforce_reports")
     sub = p.add_subparsers(dest="command", required=True)
@@ -34,10 +45,12 @@ def _parser() -> argparse.ArgumentParser:
     r.add_argument("--tables", required=True)
     r.add_argument("--output", required=True)
     r.add_argument("--parallel-address-list", action="store_true")
+    _report_options(r)
     c = sub.add_parser("reports-from-csv", help="the report job from delivered CSV files")
     c.add_argument("--calls", required=True, nargs="+")
     c.add_argument("--sales", required=True, nargs="+")
     c.add_argument("--output", required=True)
+    _report_options(c)
     v = sub.add_parser("validate", help="split both extracts into clean and quarantine tables")
     v.add_argument("--tables", required=True)
     v.add_argument("--output", required=True)
@@ -57,9 +70,10 @@ def main(argv: list[str] | None = None) -> int:
             out = jobs.run_reports(
                 spark, read_calls(spark, args.tables), read_sales(spark, args.tables), args.output,
                 single_file=not args.parallel_address_list, calls_label=CALLS_TABLE, sales_label=SALES_TABLE,
+                **_options(args),
             )
         elif args.command == "reports-from-csv":
-            out = jobs.run_reports_from_csv(spark, args.calls, args.sales, args.output)
+            out = jobs.run_reports_from_csv(spark, args.calls, args.sales, args.output, **_options(args))
         elif args.command == "validate":
             root = args.output.rstrip("/")
             out = jobs.validate_job(
