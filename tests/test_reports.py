@@ -219,9 +219,12 @@ def test_pair_free_rankings_equal_the_view_rankings_with_a_hot_id(spark):
     sales = spark.createDataFrame(sales_rows, SALES)
     view = reports.employee_view(calls, sales)
     for k in (1, 3):
-        assert sorted(tuple(r) for r in employee_sums.top_performers(calls, sales, k).collect()) == sorted(
-            tuple(r) for r in reports.top_performers(view, k).collect()
-        )
+        want = sorted(tuple(r) for r in reports.top_performers(view, k).collect())
+        assert sorted(tuple(r) for r in employee_sums.top_performers(calls, sales, k).collect()) == want
+        # Bounds too small for any broadcast take the shuffle joins instead.
+        for bound in (1, 3):
+            got = employee_sums.top_performers(calls, sales, k, max_broadcast_rows=bound).collect()
+            assert sorted(tuple(r) for r in got) == want
     assert sorted(tuple(r) for r in employee_sums.sales_rank_per_department(calls, sales).collect()) == sorted(
         tuple(r) for r in reports.sales_rank_per_department(view).collect()
     )

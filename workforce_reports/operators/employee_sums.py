@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from workforce_reports.functions.expressions import POSTCODE_PATTERN, exact_sum, extract_postcode, percent
 from workforce_reports.operators import reports
-from workforce_reports.operators.joins import join_small
-from workforce_reports.operators.ranking import ROWS_WITH_VALUE, join_cut, join_ranks, rank_cut, value_ranks
+from workforce_reports.operators.joins import DEFAULT_BROADCAST_ROWS, fetch_small
+from workforce_reports.operators.ranking import ROWS_WITH_VALUE, join_ranks, rank_cut, value_ranks
 from workforce_reports.operators.reports import breakdown_from_totals
 
 
@@ -132,7 +132,9 @@ def _pair_counts(calls_keyed: DataFrame, sales_keyed: DataFrame, keys: list[str]
     )
 
 
-def top_performers(calls_valid: DataFrame, sales_valid: DataFrame, k: int = 3) -> DataFrame:
+def top_performers(
+    calls_valid: DataFrame, sales_valid: DataFrame, k: int = 3, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+) -> DataFrame:
     """The same rows as ``reports.top_performers`` over the employee view.
 
     A joined row's rate comes from its calls row, and each calls row of an id
@@ -149,12 +151,26 @@ def top_performers(calls_valid: DataFrame, sales_valid: DataFrame, k: int = 3) -
     counts = (
         rated.join(sales_keyed, "id")
         .groupBy("area", "success_rate_pct")
-        .agg(F.sum("_s").alias(ROWS_WITH_VALUE))
+        .agg(F.sum("_s").alias(ROWS_WITH_VALUE), F.count(F.lit(1)).alias("_calls_rows"))
     )
-    winners = join_cut(rated, rank_cut(counts, "area", "success_rate_pct", k), "area", "success_rate_pct")
+    cut = rank_cut(counts, "area", "success_rate_pct", k, carry=("_calls_rows",))
     sales = sales_valid.select(F.col("id").alias("_sales_id"), "sales_amount")
-    paired = join_small(sales, winners, F.col("_sales_id") == F.col("id"))
-    return paired.select("id", "area", "success_rate_pct", "sales_amount", "rank")
+    on_id = F.col("_sales_id") == F.col("id")
+    cut_rows = fetch_small(cut, max_broadcast_rows)
+    if cut_rows is None:
+        cond = F.col("area").eqNullSafe(F.col("_cut_group")) & F.col("success_rate_pct").eqNullSafe(
+            F.col("_cut_value")
+        )
+        winners = rated.join(cut.drop("_calls_rows"), cond).drop("_cut_group", "_cut_value")
+        return sales.join(winners, on_id).select("id", "area", "success_rate_pct", "sales_amount", "rank")
+    local_cut = calls_valid.sparkSession.createDataFrame(cut_rows, cut.schema).drop("_calls_rows")
+    cond = F.col("area").eqNullSafe(F.col("_cut_group")) & F.col("success_rate_pct").eqNullSafe(F.col("_cut_value"))
+    winners = rated.join(F.broadcast(local_cut), cond).drop("_cut_group", "_cut_value")
+    # The cut says how many calls rows win, so the winners are broadcast only when that
+    # number is proven small; no separate pass is needed to find out.
+    winner_rows = sum(int(r["_calls_rows"] or 0) for r in cut_rows)
+    small_side = F.broadcast(winners) if winner_rows <= max_broadcast_rows else winners
+    return sales.join(small_side, on_id).select("id", "area", "success_rate_pct", "sales_amount", "rank")
 
 
 def sales_rank_per_department(calls_valid: DataFrame, sales_valid: DataFrame) -> DataFrame:

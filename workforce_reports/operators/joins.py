@@ -12,13 +12,22 @@ ordinary shuffle join and nothing beyond the bound reaches the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 # Largest derived table that is fetched and broadcast to every executor.
 DEFAULT_BROADCAST_ROWS = 100_000
 
 
+def fetch_small(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> list[Row] | None:
+    """The rows of ``small`` when it has at most ``max_rows`` of them, else ``None``.
+
+    At most ``max_rows + 1`` rows reach the driver either way.
+    """
+    rows = small.limit(max_rows + 1).collect()
+    return rows if len(rows) <= max_rows else None
+
+
 def join_small(
     big: DataFrame,
     small: DataFrame,
@@ -31,8 +40,8 @@ def join_small(
     ``on`` must name columns (``F.col("x")`` or column names), since the small
     side may be replaced by a local copy of its rows.
     """
-    rows = small.limit(max_rows + 1).collect()
-    if len(rows) <= max_rows:
+    rows = fetch_small(small, max_rows)
+    if rows is not None:
         local = big.sparkSession.createDataFrame(rows, small.schema)
         return big.join(F.broadcast(local), on, how)
     return big.join(small, on, how)
