@@ -41,3 +41,24 @@ def test_breakdown_does_not_depend_on_partitioning(spark, tables_root):
     one = _breakdown(spark, tables_dir, 1)
     many = _breakdown(spark, tables_dir, 13)
     assert one == many
+
+
+values = st.one_of(st.none(), st.integers(min_value=-3, max_value=5))
+amounts = st.one_of(st.none(), st.sampled_from([0.0, -0.01, 1.5, float("nan"), float("inf"), 250000.0]))
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    st.lists(st.tuples(values, st.one_of(st.none(), st.sampled_from(["it", " HR", "x"])), values, values), max_size=30),
+    st.lists(st.tuples(values, st.one_of(st.none(), st.just("n")), st.one_of(st.none(), st.just("a")), amounts), max_size=30),
+)
+def test_every_row_is_valid_or_rejected_once(spark, calls_rows, sales_rows):
+    calls = spark.createDataFrame(calls_rows, "id bigint, area string, calls_made int, calls_successful int")
+    sales = spark.createDataFrame(sales_rows, "id bigint, name string, address string, sales_amount double")
+    for df, contract, rows in ((calls, CALLS_CONTRACT, calls_rows), (sales, SALES_CONTRACT, sales_rows)):
+        v = validate(df, contract)
+        valid, rejected = v.valid.count(), v.rejected.collect()
+        assert valid + len(rejected) == len(rows)
+        assert all(len(r["errors"]) > 0 and list(r["errors"]) == sorted(set(r["errors"])) for r in rejected)
+        summary = v.summary("x").collect()[0]
+        assert (summary["rows"], summary["valid"], summary["rejected"]) == (len(rows), valid, len(rejected))
