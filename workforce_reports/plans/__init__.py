@@ -1,0 +1 @@
+"""End-to-end jobs, the named queries, their reference SQL and the command line."""
