@@ -43,18 +43,22 @@ from workforce_reports.sources.report_csv import read_report_csv, write_report_c
 
 
 def calls_validation(spark: SparkSession, tables_dir: str) -> Validation:
+    """The calls extract checked against the calls contract."""
     return validate(read_calls(spark, tables_dir), CALLS_CONTRACT)
 
 
 def sales_validation(spark: SparkSession, tables_dir: str) -> Validation:
+    """The sales extract checked against the sales contract."""
     return validate(read_sales(spark, tables_dir), SALES_CONTRACT)
 
 
 def valid_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid calls rows: normalised department, 64-bit counts."""
     return calls_validation(spark, tables_dir).valid
 
 
 def valid_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid sales rows, values unchanged."""
     return sales_validation(spark, tables_dir).valid
 
 
@@ -151,6 +155,7 @@ def validate_with_custom_contract(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The employee view over the extract tables."""
     return reports.employee_view(valid_calls(spark, tables_dir), valid_sales(spark, tables_dir))
 
 
@@ -222,14 +227,17 @@ def extract_postcodes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_sales_quantiles_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact row counts and approximate 50th, 90th and 99th percentile sales per department."""
     return approximate.sales_quantiles(view(spark, tables_dir))
 
 
 def approx_employees_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate number of distinct employees per department in the calls extract."""
     return approximate.distinct_employees(valid_calls(spark, tables_dir))
 
 
 def approx_success_rate_median(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median employee success rate per department, next to the call-weighted rate."""
     return approximate.success_rate_median(view(spark, tables_dir))
 
 
@@ -237,16 +245,19 @@ def approx_success_rate_median(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def duplicate_employee_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids on two or more rows of an extract, with how many of those rows differ."""
     return quality.duplicate_ids(read_calls(spark, tables_dir), CALLS_TABLE).unionByName(
         quality.duplicate_ids(read_sales(spark, tables_dir), SALES_TABLE)
     )
 
 
 def calls_over_made(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid calls rows reporting more successes than calls, which the contract allows."""
     return quality.calls_over_made(valid_calls(spark, tables_dir))
 
 
 def join_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid rows per extract that do or do not find a partner in the employee join."""
     return quality.join_coverage(valid_calls(spark, tables_dir), valid_sales(spark, tables_dir))
 
 
@@ -284,14 +295,17 @@ def department_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def gate_positive_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The positive-sales gate: smallest sale in the IT top 100 and sales at or below zero."""
     return G.positive_sales_summary(top_sellers(spark, tables_dir))
 
 
 def gate_postcode_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The postcode-shape gate: Marketing rows whose postcode is not seven characters."""
     return G.violations_summary(G.postcode_shape_gate_from_counts(postcode_counts_by_department(spark, tables_dir)))
 
 
 def gate_rate_ceiling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rate-ceiling gate: departments whose rounded success rate exceeds 100."""
     return G.violations_summary(G.rate_ceiling_gate(department_breakdown(spark, tables_dir)))
 
 
@@ -310,14 +324,17 @@ def report_gates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def csv_scan_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Call lines of the delivered CSV files, parsed by position with strict number parsing."""
     return dcsv.parse_csv_lines(read_csv_lines(spark, tables_dir), dcsv.CALLS_LAYOUT).drop("line")
 
 
 def csv_scan_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales lines of the delivered CSV files, parsed by position with strict number parsing."""
     return dcsv.parse_csv_lines(read_csv_lines(spark, tables_dir), dcsv.SALES_LAYOUT).drop("line")
 
 
 def _csv_validations(spark: SparkSession, tables_dir: str) -> tuple[Validation, Validation]:
+    """Calls and sales lines of the delivered files, parsed and checked against the contracts."""
     lines = read_csv_lines(spark, tables_dir)
     calls = validate(dcsv.parse_csv_lines(lines, dcsv.CALLS_LAYOUT), CALLS_CONTRACT)
     sales = validate(dcsv.parse_csv_lines(lines, dcsv.SALES_LAYOUT), SALES_CONTRACT)
@@ -325,16 +342,19 @@ def _csv_validations(spark: SparkSession, tables_dir: str) -> tuple[Validation,
 
 
 def validate_csv_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid call lines of the delivered files, normalised and widened."""
     calls, _ = _csv_validations(spark, tables_dir)
     return calls.valid_with("dataset", "line_no").select("dataset", "line_no", *CALLS_CONTRACT.columns)
 
 
 def validate_csv_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid sales lines of the delivered files."""
     _, sales = _csv_validations(spark, tables_dir)
     return sales.valid_with("dataset", "line_no").select("dataset", "line_no", *SALES_CONTRACT.columns)
 
 
 def csv_rejected_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected lines of the delivered files with their raw text and broken rules."""
     calls, sales = _csv_validations(spark, tables_dir)
     cols = ["dataset", "line_no", "line", "errors"]
     return calls.rejected.select(*cols).unionByName(sales.rejected.select(*cols))
@@ -407,6 +427,7 @@ def reports_from_csv_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_calls_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Split the calls extract into clean and quarantine tables and return the counts."""
     root = run_dir(spark, "validate_calls_job")
     return jobs.validate_job(
         spark, read_calls(spark, tables_dir), CALLS_CONTRACT, f"{root}/clean", f"{root}/quarantine", CALLS_TABLE
@@ -414,6 +435,7 @@ def validate_calls_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_sales_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Split the sales extract into clean and quarantine tables and return the counts."""
     root = run_dir(spark, "validate_sales_job")
     return jobs.validate_job(
         spark, read_sales(spark, tables_dir), SALES_CONTRACT, f"{root}/clean", f"{root}/quarantine", SALES_TABLE
@@ -431,12 +453,14 @@ def incremental_calls_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _calls_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the valid calls rows into a fresh latest-row snapshot table."""
     table = SnapshotTable(spark, run_dir(spark, "latest_calls_snapshot"), "id", CALLS_ORDER)
     table.merge(calls_validation(spark, tables_dir).valid_with("source_file", "extracted_at"))
     return table.current()
 
 
 def _sales_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the valid sales rows into a fresh latest-row snapshot table."""
     table = SnapshotTable(spark, run_dir(spark, "latest_sales_snapshot"), "id", SALES_ORDER)
     table.merge(sales_validation(spark, tables_dir).valid_with("source_file", "extracted_at"))
     return table.current()
@@ -468,6 +492,7 @@ def department_breakdown_latest(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def _streams(spark: SparkSession, tables_dir: str):
+    """The two extracts read as streams of rows."""
     calls = streaming.read_extract_stream(spark, table_glob(tables_dir, CALLS_TABLE), streaming.CALLS_SCHEMA)
     sales = streaming.read_extract_stream(spark, table_glob(tables_dir, SALES_TABLE), streaming.SALES_SCHEMA)
     return calls, sales
