@@ -38,6 +38,7 @@ def test_merging_files_in_any_order_or_twice_gives_the_same_table(spark, tables_
 
 
 def test_late_row_does_not_replace_newer(spark, scratch):
+    # Two rows of one employee made up for the test: the later file carries the older export.
     schema = "id bigint, area string, calls_made bigint, calls_successful bigint, source_file string, extracted_at timestamp"
     newer = spark.createDataFrame([(1, "IT", 9, 5, "f1.csv", dt.datetime(2025, 6, 1))], schema)
     late = spark.createDataFrame([(1, "HR", 20, 10, "f2.csv", dt.datetime(2025, 3, 1))], schema)
