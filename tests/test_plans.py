@@ -48,3 +48,25 @@ def test_department_totals_aggregate_partially(spark, tables_dir):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert plan.count("HashAggregate") >= 2 and "partial_sum" in plan
+
+
+def test_top_performers_cut_limits_before_the_shuffle(spark, tables_dir):
+    from pyspark.sql import functions as F
+
+    from workforce_reports.functions.expressions import percent
+    from workforce_reports.operators.ranking import ROWS_WITH_VALUE, rank_cut
+
+    rated = Q.valid_calls(spark, tables_dir).select("area", percent("calls_successful", "calls_made").alias("rate"))
+    counts = rated.groupBy("area", "rate").agg(F.count(F.lit(1)).alias(ROWS_WITH_VALUE))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(rank_cut(counts, "area", "rate", 3))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_top_performers_never_shuffle_the_sales_rows(spark, tables_dir):
+    plan = _plan(Q.top_performers(spark, tables_dir))
+    assert "BroadcastHashJoin" in plan
+    assert "SortMergeJoin" not in plan
