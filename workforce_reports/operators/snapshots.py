@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from workforce_reports.sources.storage import path_exists
+
 # Tie-break order for the calls snapshot: newest export first, then the later
 # file, larger counts and the greater department name.
 CALLS_ORDER = ("extracted_at", "source_file", "calls_made", "calls_successful", "area")
@@ -64,6 +66,8 @@ class SnapshotTable:
         return f"{self.path}/data/version={version:010d}"
 
     def current_version(self) -> int | None:
+        if path_exists(self.spark, self._log_path) is False:
+            return None
         try:
             row = self.spark.read.parquet(self._log_path).agg(F.max("version")).collect()[0]
         except AnalysisException:

@@ -30,3 +30,4 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of the job ``name`` under the shared folder."""
     return f"{shared_dir(spark)}/workforce_reports/{name}-{uuid.uuid4().hex}"
+
