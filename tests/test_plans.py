@@ -70,3 +70,14 @@ def test_top_performers_never_shuffle_the_sales_rows(spark, tables_dir):
     plan = _plan(Q.top_performers(spark, tables_dir))
     assert "BroadcastHashJoin" in plan
     assert "SortMergeJoin" not in plan
+
+
+def test_sales_bounds_reach_the_scan(spark, tables_dir):
+    before = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    try:
+        plan = _plan(Q.validate_sales(spark, tables_dir))
+    finally:
+        spark.conf.set("spark.sql.maxMetadataStringLength", before)
+    assert "GreaterThan(id,0)" in plan and "GreaterThanOrEqual(sales_amount,0.0)" in plan
+    assert "ReadSchema: struct<id:bigint,name:string,address:string,sales_amount:double>" in plan
