@@ -60,10 +60,14 @@ def find_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     open_groups, ended = None, []
     for digit in digits:
         rows = table.select("id", F.col(f"digit_{digit.number}").alias("digit")).where("id is not null and digit is not null")
-        rows = rows.withColumn("was", F.lit(0).cast("long")) if open_groups is None else rows.join(open_groups, "id")
+        # Open texts and groups grow with the corpus, so these joins shuffle at any size instead of changing their plan at one.
+        if open_groups is None:
+            rows = rows.withColumn("was", F.lit(0).cast("long"))
+        else:
+            rows = scratch.save(rows.join(open_groups.hint("merge"), "id"), f"open-{digit.number}")
         groups = rows.groupBy("was", "digit").agg(F.min("id").alias("together"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
         groups = scratch.save(groups, f"groups-{digit.number}")
-        split = rows.join(groups, ["was", "digit"]).select("id", F.col("together").alias("was"), (F.octet_length("digit") < digit.width).alias("ended"))
+        split = rows.join(groups.hint("merge"), ["was", "digit"]).select("id", F.col("together").alias("was"), (F.octet_length("digit") < digit.width).alias("ended"))
         split = scratch.save(split.distinct(), f"split-{digit.number}")
         ended.append(split.where("ended").select("id", "was"))
         open_groups = split.where("not ended").select("id", "was")
