@@ -28,7 +28,7 @@ from workforce_reports.llm.tables import Scratch
 
 CELLS = 3
 STRETCH = 1 << 20
-BLOCK_SETS, BLOCK_SHINGLES, COLUMNS = 500, 500_000, 4096
+BLOCK_SETS, BLOCK_SHINGLES, COLUMNS = 1000, 1_000_000, 4096
 WHITE_SPACE = re.compile(rb"[\x20\x09-\x0D]")
 IS_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 FOLDED = np.arange(256, dtype="uint64") + np.where((np.arange(256) >= 65) & (np.arange(256) <= 90), 32, 0).astype("uint64") + np.uint64(1)
@@ -104,7 +104,7 @@ class Bands:
             differences = self.differences(band)
             if not differences:
                 continue  # linked sets are equal here
-            spare = 2 + differences // 32
+            spare = differences // 16
             parts = differences // 2 + 1 + spare
             cell = (mixed(hashes, 1000 + band) % np.uint64(parts * CELLS)).astype("int64")
             content = mixed(hashes, 11)
@@ -231,7 +231,8 @@ def link_similar_texts(docs: DataFrame, percent: int = 80, words: int = 5, key:
     crowds = members.groupBy("component").agg(F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK_SETS), F.ceil(F.sum("size") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
     members = scratch.save(members.join(crowds, "component").select(F.col("first").alias("id"), "component", "blocks"), "members")
 
-    listed = rows.join(members, "id").select("id", "component", "blocks", "text").dropDuplicates(["id"])
+    # The members grow with the corpus, so the join shuffles at any size instead of changing its plan at one.
+    listed = rows.join(members.hint("merge"), "id").select("id", "component", "blocks", "text").dropDuplicates(["id"])
     listed = scratch.save(listed.mapInArrow(list_shingles(words), "id long, component long, blocks int, shingles binary"), "listed")
     placed = listed.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
     meeting = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
