@@ -66,10 +66,9 @@ def test_top_performers_cut_limits_before_the_shuffle(spark, tables_dir):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
-def test_top_performers_never_shuffle_the_sales_rows(spark, tables_dir):
-    plan = _plan(Q.top_performers(spark, tables_dir))
-    assert "BroadcastHashJoin" in plan
-    assert "SortMergeJoin" not in plan
+def test_department_breakdown_reduces_both_sides_before_they_meet(spark, tables_dir):
+    plan = _plan(Q.department_breakdown(spark, tables_dir))
+    assert plan.count("partial_sum") >= 3
 
 
 def test_sales_bounds_reach_the_scan(spark, tables_dir):

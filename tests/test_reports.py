@@ -1,7 +1,4 @@
-"""The employee view and the reports on small hand-made tables.
-
-All names and addresses below are made up for the tests.
-"""
+"""The employee view and the reports on small tables written for these tests."""
 
 from __future__ import annotations
 
@@ -15,54 +12,44 @@ from workforce_reports.operators.ranking import rank_all, top_ranked
 CALLS = "id bigint, area string, calls_made bigint, calls_successful bigint"
 SALES = "id bigint, name string, address string, sales_amount double"
 
-# Twelve employees in six departments, matching one-to-one on id.
-FIXTURE_CALLS = [
-    (1, "IT", 50, 30), (2, "IT", 40, 20), (3, "Marketing", 60, 40), (4, "Marketing", 100, 35),
-    (5, "Sales", 20, 10), (6, "Finance", 40, 15), (7, "Games", 60, 30), (8, "Games", 70, 30),
-    (9, "Games", 100, 60), (10, "HR", 85, 30), (11, "HR", 75, 40), (12, "Finance", 40, 15),
+# Invented employees of four departments: a tie for the best rate, one without calls, five in one department.
+STAFF_CALLS = [
+    (21, "IT", 80, 20), (22, "IT", 50, 25), (23, "Marketing", 200, 90), (24, "Marketing", 0, 0), (30, "Legal", 30, 10),
+    (25, "Games", 10, 9), (26, "Games", 20, 18), (27, "Games", 40, 30), (28, "Games", 50, 30), (29, "Games", 100, 20),
 ]
-FIXTURE_SALES = [
-    (1, "Ann Example", "2588 VD, Den Haag", 5000.0), (2, "Bo Example", "Street 1, 1808 KR, Utrecht", 4500.0),
-    (3, "Cy Example", "Lindelaan 3, 8779 EM, Zwolle", 6000.0), (4, "Di Example", "7801 OC, Emmen", 3450.0),
-    (5, "Ed Example", "1000 AA, Amsterdam", 7000.0), (6, "Fi Example", "3000 BB, Rotterdam", 1500.0),
-    (7, "Gu Example", "4000 CC, Tiel", 3000.0), (8, "Ha Example", "5000 DD, Tilburg", 3000.0),
-    (9, "Io Example", "6000 EE, Weert", 6000.0), (10, "Jo Example", "7000 FF, Doetinchem", 2700.0),
-    (11, "Ka Example", "8000 GG, Zwolle", 4000.0), (12, "Lu Example", "9000 HH, Groningen", 2100.0),
+STAFF_SALES = [
+    (21, "Q. Larch", "Dijk 4, 9911 ZK, Oosterwerf", 310.25), (22, "R. Elm", "Oosterwerf", 1200.5),
+    (23, "S. Birch", "Kade 12, 4471 QP, Vlisdorp", 75.0), (24, "T. Rowan", "Vlisdorp", 640.1),
+    (25, "U. Alder", "Plein 1, 3322 WX, Hemmen", 99.99), (26, "V. Aspen", "Plein 2, 3322 WX, Hemmen", 0.01),
+    (27, "W. Beech", "Plein 3, 3322 WY, Hemmen", 500.0), (28, "X. Cedar", "Plein 4, 3322 WY, Hemmen", 250.0),
+    (29, "Y. Hazel", "Plein 5, 3322 WZ, Hemmen", 150.0), (30, "Z. Maple", "Laan 8, 5566 TT, Zuidhaven", 820.4),
 ]
 
 
 @pytest.fixture
 def view(spark):
-    return reports.employee_view(spark.createDataFrame(FIXTURE_CALLS, CALLS), spark.createDataFrame(FIXTURE_SALES, SALES))
+    return reports.employee_view(spark.createDataFrame(STAFF_CALLS, CALLS), spark.createDataFrame(STAFF_SALES, SALES))
 
 
 def test_department_breakdown_exact(view):
     rows = [tuple(r) for r in reports.department_breakdown(view).collect()]
-    assert rows == [
-        ("Games", 12000.0, 52.17),
-        ("IT", 9500.0, 55.56),
-        ("Marketing", 9450.0, 46.88),
-        ("Sales", 7000.0, 50.0),
-        ("HR", 6700.0, 43.75),
-        ("Finance", 3600.0, 37.5),
-    ]
+    assert rows == [("IT", 1510.75, 34.62), ("Games", 1000.0, 48.64), ("Legal", 820.4, 33.33), ("Marketing", 715.1, 45.0)]
 
 
 def test_top_performers_exact(view):
     got = {(r["area"], r["id"]): r["rank"] for r in reports.top_performers(view).collect()}
     assert got == {
-        ("Games", 9): 1, ("Games", 7): 2, ("Games", 8): 3, ("IT", 1): 1, ("IT", 2): 2,
-        ("Marketing", 3): 1, ("Marketing", 4): 2, ("Sales", 5): 1, ("HR", 11): 1, ("HR", 10): 2,
-        ("Finance", 6): 1, ("Finance", 12): 1,
+        ("IT", 22): 1, ("IT", 21): 2, ("Marketing", 23): 1, ("Marketing", 24): 2, ("Legal", 30): 1,
+        ("Games", 25): 1, ("Games", 26): 1, ("Games", 27): 3,
     }
 
 
 def test_top_sellers_and_postcodes(view):
-    assert [r["id"] for r in reports.top_sellers(view).collect()] == [1, 2]
+    assert [r["id"] for r in reports.top_sellers(view).collect()] == [22, 21]
     assert reports.top_sellers(view).columns == [
         "area", "calls_made", "calls_successful", "id", "address", "name", "sales_amount"
     ]
-    assert sorted(r["zip_code"] for r in reports.address_postcodes(view).collect()) == ["7801 OC", "8779 EM"]
+    assert sorted(r["zip_code"] for r in reports.address_postcodes(view).collect()) == ["", "4471 QP"]
 
 
 def test_join_multiplies_duplicates_and_drops_unmatched(spark):
@@ -221,25 +208,27 @@ def test_pair_free_rankings_equal_the_view_rankings_with_a_hot_id(spark):
     for k in (1, 3):
         want = sorted(tuple(r) for r in reports.top_performers(view, k).collect())
         assert sorted(tuple(r) for r in employee_sums.top_performers(calls, sales, k).collect()) == want
-        # Bounds too small for any broadcast take the shuffle joins instead.
-        for bound in (1, 3):
-            got = employee_sums.top_performers(calls, sales, k, max_broadcast_rows=bound).collect()
-            assert sorted(tuple(r) for r in got) == want
     assert sorted(tuple(r) for r in employee_sums.sales_rank_per_department(calls, sales).collect()) == sorted(
         tuple(r) for r in reports.sales_rank_per_department(view).collect()
     )
 
 
-def test_join_small_broadcasts_only_below_its_bound(spark):
-    from workforce_reports.operators.joins import join_small
+def test_building_top_performers_starts_no_job_and_unmatched_rows_at_the_winning_rate_stay_out(spark):
+    from workforce_reports.operators import employee_sums
+
+    calls = spark.range(5000).selectExpr("id", "'IT' area", "10L calls_made", "10L calls_successful")
+    sales = spark.createDataFrame([(3, "n", "a", 1.0), (9000, "n", "a", 1.0)], SALES)
+    spark.sparkContext.setJobGroup("top-performers", "building the report")
+    top = employee_sums.top_performers(calls, sales)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("top-performers")
+    assert [tuple(r) for r in top.collect()] == [(3, "IT", 100.0, 1.0, 1)]
+
 
-    big = spark.range(0, 1000).withColumnRenamed("id", "k")
-    small = spark.range(0, 50).selectExpr("id as k2", "id * 2 as v")
-    from pyspark.sql import functions as F
+def test_department_totals_take_any_finite_amount_and_round_exact_halves_up(spark):
+    from workforce_reports.operators import employee_sums
 
-    cond = F.col("k") == F.col("k2")
-    broadcast = join_small(big, small, cond)
-    shuffled = join_small(big, small, cond, max_rows=10)
-    assert "BroadcastHashJoin" in broadcast._jdf.queryExecution().executedPlan().toString()
-    assert sorted(tuple(r) for r in broadcast.collect()) == sorted(tuple(r) for r in shuffled.collect())
-    assert broadcast.count() == 50
+    calls = spark.createDataFrame([(1, "IT", 20000, 7), (2, "HR", 0, 0)], CALLS)
+    sales = spark.createDataFrame([(1, "n", "a", 1e29), (1, "n", "b", 0.25), (2, "n", "c", 0.1), (2, "n", "c", 0.2)], SALES)
+    want = [("IT", 1e29, 0.04), ("HR", 0.3, None)]
+    assert [tuple(r) for r in employee_sums.department_breakdown(calls, sales).collect()] == want
+    assert [tuple(r) for r in reports.department_breakdown(reports.employee_view(calls, sales)).collect()] == want

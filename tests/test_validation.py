@@ -41,10 +41,10 @@ def test_normalize_label_cases(spark):
 
 def test_calls_contract_keeps_and_rejects(spark):
     rows = [
-        (1, "IT", 54, 41),
-        (4, "Games", 84, 61),
-        (None, "Finance", 5, 41),
-        (5, None, 84, 61),
+        (11, "Legal", 30, 12),
+        (12, "Games", 9, 9),
+        (None, "Finance", 7, 3),
+        (13, None, 16, 2),
         (0, "it", 1, 1),
         (-3, "hr", -1, None),
         (7, "games", 0, 0),
@@ -52,12 +52,12 @@ def test_calls_contract_keeps_and_rejects(spark):
     ]
     v = validate(spark.createDataFrame(rows, CALLS_SCHEMA), CALLS_CONTRACT)
     valid = sorted(v.valid.collect())
-    assert [tuple(r) for r in valid] == [(1, "IT", 54, 41), (4, "Games", 84, 61), (7, "Games", 0, 0), (8, "X", 1, 5)]
+    assert [tuple(r) for r in valid] == [(7, "Games", 0, 0), (8, "X", 1, 5), (11, "Legal", 30, 12), (12, "Games", 9, 9)]
     assert v.valid.schema.simpleString() == "struct<id:bigint,area:string,calls_made:bigint,calls_successful:bigint>"
     errors = {r["id"]: list(r["errors"]) for r in v.rejected.collect()}
     assert errors == {
         None: ["id_missing"],
-        5: ["area_missing"],
+        13: ["area_missing"],
         0: ["id_out_of_range"],
         -3: ["calls_made_out_of_range", "calls_successful_missing", "id_out_of_range"],
     }
@@ -211,3 +211,22 @@ def test_contract_from_plain_data(spark):
     }
     with pytest.raises(ValueError):
         contract_from_spec({"name": "x", "fields": [{"name": "a", "type": "string", "normalize": "nope"}]})
+
+
+def test_values_are_cleaned_before_their_rules_apply(spark):
+    from pyspark.sql import functions as F
+
+    from workforce_reports.operators.contracts import Contract, Field
+
+    contract = Contract(
+        "cleaned",
+        (
+            Field("name", "string", normalize=lambda c: F.nullif(F.trim(c), F.lit(""))),
+            Field("amount", "int", minimum=10, normalize=lambda c: F.regexp_replace(c, "[.]", "")),
+        ),
+    )
+    v = validate(spark.createDataFrame([(" a ", "1.000"), ("  ", "20"), ("b", "0.9"), ("c", "x")], "name string, amount string"), contract)
+    assert [tuple(r) for r in v.valid.collect()] == [("a", 1000)]
+    assert {(r["name"], r["amount"]): list(r["errors"]) for r in v.rejected.collect()} == {
+        ("  ", "20"): ["name_missing"], ("b", "0.9"): ["amount_out_of_range"], ("c", "x"): ["amount_wrong_type"],
+    }

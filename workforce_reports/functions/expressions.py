@@ -22,6 +22,8 @@ POSTCODE_PATTERN = r"([0-9]{4} [A-Z]{2})"
 # depend on how rows are split across partitions, even at very large row
 # counts where a double would lose the cents.
 MONEY_SUM_TYPE = "decimal(38,10)"
+# Amounts from here on hold no cents as doubles; they are summed apart, where no decimal can overflow.
+LARGE_MONEY = 1e15
 
 
 def _col(c: Column | str) -> Column:
@@ -39,7 +41,7 @@ def normalize_label(c: Column | str, acronyms: Iterable[str] = DEFAULT_ACRONYMS)
     """
     c = _col(c)
     lowered = F.lower(c)
-    first = F.upper(F.substring(c, 1, 1))
+    first = F.initcap(F.substring(c, 1, 1))
     rest = F.lower(c.substr(F.lit(2), F.length(c)))
     return F.when(lowered.isin(list(acronyms)), F.upper(c)).otherwise(F.concat(first, rest))
 
@@ -72,8 +74,33 @@ def round_rate(c: Column | str, scale: int = 2) -> Column:
 
 
 def exact_sum(c: Column | str) -> Column:
-    """Sum money amounts as decimals (see ``MONEY_SUM_TYPE``)."""
-    return F.sum(_col(c).cast(MONEY_SUM_TYPE))
+    """Sum the money amounts below ``LARGE_MONEY`` as decimals; ``large_sum`` has the rest."""
+    return F.sum(exact_part(c))
+
+
+def exact_part(c: Column | str) -> Column:
+    """The amount as a decimal, or 0 if it is one of the large ones."""
+    return F.when(F.abs(_col(c)) < LARGE_MONEY, _col(c)).otherwise(_col(c) * 0).cast(MONEY_SUM_TYPE)
+
+
+def large_part(c: Column | str) -> Column:
+    """The amount if it is one of the large ones, or 0."""
+    return F.when(F.abs(_col(c)) >= LARGE_MONEY, _col(c)).otherwise(0.0)
+
+
+def large_sum(c: Column | str) -> Column:
+    """Sum the money amounts from ``LARGE_MONEY`` on as doubles."""
+    return F.sum(large_part(c))
+
+
+def rounded_percent(numerator: Column | str, denominator: Column | str) -> Column:
+    """``100 * numerator / denominator`` for whole numbers, exactly rounded half up to 2 decimals; null for 0.
+
+    The rounding happens in integers: a double would turn some exact halves
+    into slightly less.
+    """
+    num, den = _col(numerator).cast("decimal(28,0)"), _col(denominator).cast("decimal(28,0)")
+    return F.call_function("div", num * 20000 + den, F.when(den != 0, den * 2)).cast("double") / 100
 
 
 def round_money(c: Column | str, scale: int = 2) -> Column:

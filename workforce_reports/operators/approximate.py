@@ -7,8 +7,8 @@ combines, so a department of any size costs a fixed amount of memory.
 - ``approx_percentile`` keeps a Greenwald-Khanna summary; with accuracy
   ``A`` the rank of each estimate is within ``rows / A`` of the exact one,
   and small groups are answered exactly.
-- ``approx_count_distinct`` is HyperLogLog++ with a given relative
-  standard deviation; small counts are exact or nearly so.
+- ``hll_sketch_agg`` is a HyperLogLog sketch of a given size; small counts
+  are exact or nearly so.
 """
 
 from __future__ import annotations
@@ -22,8 +22,8 @@ from workforce_reports.functions.expressions import percent
 
 # Rank error of at most 1/10000 of a group's rows, well inside a 1% budget.
 QUANTILE_ACCURACY = 10_000
-# HyperLogLog++ standard error; five standard errors stay under 5%.
-DISTINCT_RSD = 0.01
+# Binary logarithm of the sketch's size; the standard error is about 0.65%.
+SKETCH_SIZE_LOG = 14
 
 
 def sales_quantiles(
@@ -38,10 +38,10 @@ def sales_quantiles(
     return out.select("area", "rows", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
 
 
-def distinct_employees(calls_valid: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def distinct_employees(calls_valid: DataFrame, size_log: int = SKETCH_SIZE_LOG) -> DataFrame:
     """Estimated number of distinct ids per department, as a double."""
     return calls_valid.groupBy("area").agg(
-        F.approx_count_distinct("id", rsd).cast("double").alias("employees_est")
+        F.hll_sketch_estimate(F.hll_sketch_agg("id", size_log)).cast("double").alias("employees_est")
     )
 
 

@@ -73,8 +73,8 @@ class Field:
     ``dtype`` is the Spark SQL type of the validated column.  Bounds apply to
     numeric fields: ``minimum``/``maximum`` are inclusive unless the matching
     ``exclusive_*`` flag is set.  ``finite`` rejects NaN and infinities.
-    ``normalize`` maps the raw column to its normalised form before it is
-    written to the valid rows; rules see the raw value.
+    ``normalize`` cleans the raw column first; type, presence and bounds are
+    checked on the cleaned value, which also goes into the valid rows.
     """
 
     name: str
@@ -91,6 +91,10 @@ class Field:
     def spark_type(self) -> T.DataType:
         return type_from_name(self.dtype)
 
+    @property
+    def cleaned(self) -> Column:
+        return self.normalize(F.col(self.name)) if self.normalize else F.col(self.name)
+
 
 @dataclass(frozen=True)
 class Check:
@@ -183,16 +187,18 @@ class Rule:
     holds: Column
 
 
-def source_types(df: DataFrame) -> dict[str, T.DataType]:
-    """Column types of ``df``, fetched once (each schema lookup analyses the plan)."""
-    return {field.name: field.dataType for field in df.schema.fields}
+def source_types(df: DataFrame, contract: Contract) -> dict[str, T.DataType]:
+    """Types of the cleaned columns, fetched once (each schema lookup analyses the plan)."""
+    known = set(df.columns)
+    cleaned = df.select(*[f.cleaned.alias(f.name) for f in contract.fields if f.name in known])
+    return {field.name: field.dataType for field in cleaned.schema.fields}
 
 
 def _typed_value(types: dict[str, T.DataType], f: Field) -> tuple[Column, Column | None]:
     """The field's value in its contract type, and a wrong-type predicate if conversion is needed."""
     source_type = types[f.name]
     target = f.spark_type
-    raw = F.col(f.name)
+    raw = f.cleaned
     if source_type == target:
         return raw, None
     if _is_widening(source_type, target):
@@ -239,7 +245,7 @@ def _range_violation(value: Column, f: Field) -> Column | None:
 
 def contract_rules(df: DataFrame, contract: Contract, types: dict[str, T.DataType] | None = None) -> list[Rule]:
     """The rules of ``contract`` over ``df``'s raw columns."""
-    types = types if types is not None else source_types(df)
+    types = types if types is not None else source_types(df, contract)
     rules: list[Rule] = []
     for f in contract.fields:
         if f.name not in types:
@@ -247,7 +253,7 @@ def contract_rules(df: DataFrame, contract: Contract, types: dict[str, T.DataTyp
             continue
         value, wrong_type = _typed_value(types, f)
         if f.required:
-            rules.append(Rule(f"{f.name}_missing", F.col(f.name).isNull(), F.col(f.name).isNotNull()))
+            rules.append(Rule(f"{f.name}_missing", f.cleaned.isNull(), f.cleaned.isNotNull()))
         if wrong_type is not None:
             wrong = F.coalesce(wrong_type, F.lit(False))
             rules.append(Rule(f"{f.name}_wrong_type", wrong, ~wrong))
@@ -267,15 +273,13 @@ def conformed_columns(
     df: DataFrame, contract: Contract, types: dict[str, T.DataType] | None = None
 ) -> list[Column]:
     """Output columns of a valid row: typed, normalised, in contract order."""
-    types = types if types is not None else source_types(df)
+    types = types if types is not None else source_types(df, contract)
     cols = []
     for f in contract.fields:
         if f.name not in types:
             cols.append(F.lit(None).cast(f.spark_type).alias(f.name))
             continue
         value, _ = _typed_value(types, f)
-        if f.normalize is not None:
-            value = f.normalize(value)
         cols.append(value.cast(f.spark_type).alias(f.name))
     return cols
 

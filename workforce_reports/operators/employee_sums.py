@@ -17,10 +17,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from workforce_reports.functions.expressions import POSTCODE_PATTERN, exact_sum, extract_postcode, percent
+from workforce_reports.functions.expressions import POSTCODE_PATTERN, exact_sum, extract_postcode, large_sum, percent
 from workforce_reports.operators import reports
-from workforce_reports.operators.joins import DEFAULT_BROADCAST_ROWS, fetch_small
-from workforce_reports.operators.ranking import ROWS_WITH_VALUE, join_ranks, rank_cut, value_ranks
+from workforce_reports.operators.ranking import ROWS_WITH_VALUE, join_cut, join_ranks, rank_cut, value_ranks
 from workforce_reports.operators.reports import breakdown_from_totals
 
 
@@ -34,9 +33,11 @@ def calls_sums(calls_valid: DataFrame) -> DataFrame:
 
 
 def sales_sums(sales_valid: DataFrame) -> DataFrame:
-    """One row per ``id``: ``sales_rows`` and the exact ``sales_total``."""
+    """One row per ``id``: ``sales_rows`` and its sales in two parts, ``sales_total`` and ``sales_large``."""
     return sales_valid.groupBy("id").agg(
-        F.count(F.lit(1)).alias("sales_rows"), exact_sum("sales_amount").alias("sales_total")
+        F.count(F.lit(1)).alias("sales_rows"),
+        exact_sum("sales_amount").alias("sales_total"),
+        large_sum("sales_amount").alias("sales_large"),
     )
 
 
@@ -45,6 +46,7 @@ def breakdown_from_sums(calls: DataFrame, sales: DataFrame) -> DataFrame:
     joined = calls.join(sales, "id").where((F.col("calls_rows") > 0) & (F.col("sales_rows") > 0))
     totals = joined.groupBy("area").agg(
         F.sum(F.col("sales_total") * F.col("calls_rows")).alias("sales_total"),
+        F.sum(F.col("sales_large") * F.col("calls_rows")).alias("sales_large"),
         F.sum(F.col("calls_successful") * F.col("sales_rows")).alias("successful"),
         F.sum(F.col("calls_made") * F.col("sales_rows")).alias("made"),
     )
@@ -54,19 +56,10 @@ def breakdown_from_sums(calls: DataFrame, sales: DataFrame) -> DataFrame:
 def department_breakdown(calls_valid: DataFrame, sales_valid: DataFrame) -> DataFrame:
     """The same rows as ``reports.department_breakdown`` over the employee view.
 
-    Each calls row meets the one row of sales sums of its id, so the join
-    moves the calls rows once (as the employee join would) and never forms
-    the pairs; an id on many calls rows is split across tasks by adaptive
-    skew handling, since its sales side is a single row.
+    Both sides are reduced to one row per key before they meet, partially in
+    each task, so an id on many rows costs no more than any other.
     """
-    calls = calls_valid.select("id", "area", "calls_made", "calls_successful")
-    joined = calls.join(sales_sums(sales_valid), "id")
-    totals = joined.groupBy("area").agg(
-        F.sum("sales_total").alias("sales_total"),
-        F.sum(F.col("calls_successful") * F.col("sales_rows")).alias("successful"),
-        F.sum(F.col("calls_made") * F.col("sales_rows")).alias("made"),
-    )
-    return breakdown_from_totals(totals)
+    return breakdown_from_sums(calls_sums(calls_valid), sales_sums(sales_valid))
 
 
 def postcode_counts_by_department(
@@ -132,45 +125,21 @@ def _pair_counts(calls_keyed: DataFrame, sales_keyed: DataFrame, keys: list[str]
     )
 
 
-def top_performers(
-    calls_valid: DataFrame, sales_valid: DataFrame, k: int = 3, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
-) -> DataFrame:
+def top_performers(calls_valid: DataFrame, sales_valid: DataFrame, k: int = 3) -> DataFrame:
     """The same rows as ``reports.top_performers`` over the employee view.
 
     A joined row's rate comes from its calls row, and each calls row of an id
-    appears once per sales row of that id.  The per-department rate counts
-    are therefore built by giving each calls row the number of sales rows of
-    its id, the cut is applied to the calls rows, and only the calls rows that
-    make the cut are paired with their sales rows.
+    appears once per sales row of that id.  The rows per department and rate
+    therefore follow from two counts per id, the cut is applied to the calls
+    rows, and only those that make it are paired with their sales rows.
     """
-    rated = calls_valid.select(
-        "id", "area", percent("calls_successful", "calls_made").alias("success_rate_pct")
-    )
+    rated = calls_valid.select("id", "area", percent("calls_successful", "calls_made").alias("success_rate_pct"))
+    calls_keyed = rated.groupBy("id", "area", "success_rate_pct").agg(F.count(F.lit(1)).alias("_c"))
     sales_keyed = sales_valid.groupBy("id").agg(F.count(F.lit(1)).alias("_s"))
-    # Each calls row meets the single sales count of its id: one row per calls row, no pairs.
-    counts = (
-        rated.join(sales_keyed, "id")
-        .groupBy("area", "success_rate_pct")
-        .agg(F.sum("_s").alias(ROWS_WITH_VALUE), F.count(F.lit(1)).alias("_calls_rows"))
-    )
-    cut = rank_cut(counts, "area", "success_rate_pct", k, carry=("_calls_rows",))
-    sales = sales_valid.select(F.col("id").alias("_sales_id"), "sales_amount")
-    on_id = F.col("_sales_id") == F.col("id")
-    cut_rows = fetch_small(cut, max_broadcast_rows)
-    if cut_rows is None:
-        cond = F.col("area").eqNullSafe(F.col("_cut_group")) & F.col("success_rate_pct").eqNullSafe(
-            F.col("_cut_value")
-        )
-        winners = rated.join(cut.drop("_calls_rows"), cond).drop("_cut_group", "_cut_value")
-        return sales.join(winners, on_id).select("id", "area", "success_rate_pct", "sales_amount", "rank")
-    local_cut = calls_valid.sparkSession.createDataFrame(cut_rows, cut.schema).drop("_calls_rows")
-    cond = F.col("area").eqNullSafe(F.col("_cut_group")) & F.col("success_rate_pct").eqNullSafe(F.col("_cut_value"))
-    winners = rated.join(F.broadcast(local_cut), cond).drop("_cut_group", "_cut_value")
-    # The cut says how many calls rows win, so the winners are broadcast only when that
-    # number is proven small; no separate pass is needed to find out.
-    winner_rows = sum(int(r["_calls_rows"] or 0) for r in cut_rows)
-    small_side = F.broadcast(winners) if winner_rows <= max_broadcast_rows else winners
-    return sales.join(small_side, on_id).select("id", "area", "success_rate_pct", "sales_amount", "rank")
+    counts = _pair_counts(calls_keyed, sales_keyed, ["area", "success_rate_pct"])
+    winners = join_cut(rated, rank_cut(counts, "area", "success_rate_pct", k), "area", "success_rate_pct")
+    sales = sales_valid.select("id", "sales_amount")
+    return winners.join(sales, "id").select("id", "area", "success_rate_pct", "sales_amount", "rank")
 
 
 def sales_rank_per_department(calls_valid: DataFrame, sales_valid: DataFrame) -> DataFrame:

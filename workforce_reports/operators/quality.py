@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from workforce_reports.operators.joins import join_small
 
 
 def calls_over_made(calls_valid: DataFrame) -> DataFrame:
@@ -121,7 +120,7 @@ def late_rows(raw: DataFrame, dataset: str, file_column: str = "source_file", ti
     newest_before = per_file.select(
         F.col(file_column).alias("_file"), F.max("_file_newest").over(earlier).alias("newest_earlier")
     ).where(F.col("newest_earlier").isNotNull())
-    joined = join_small(raw, newest_before, F.col(file_column) == F.col("_file"))
+    joined = raw.join(newest_before, F.col(file_column) == F.col("_file"))
     return joined.where(F.col(time_column) < F.col("newest_earlier")).select(
         F.lit(dataset).alias("dataset"), F.col(file_column), "id", F.col(time_column), "newest_earlier"
     )

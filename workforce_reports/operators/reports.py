@@ -25,8 +25,9 @@ from workforce_reports.functions.expressions import (
     extract_postcode,
     has_postcode,
     percent,
+    large_sum,
     round_money,
-    round_rate,
+    rounded_percent,
 )
 from workforce_reports.operators.ranking import rank_all, top_ranked
 
@@ -74,7 +75,7 @@ def address_postcodes(view: DataFrame, area: str = "Marketing", pattern: str = P
 
 
 def breakdown_from_totals(totals: DataFrame) -> DataFrame:
-    """Format per-department totals (``area``, ``sales_total``, ``successful``, ``made``).
+    """Format per-department totals (``area``, ``sales_total``, ``sales_large``, ``successful``, ``made``).
 
     ``sales_amount`` is the total rounded half up to cents; ``success_rate_pct``
     is 100 times successes over calls, rounded half up to 2 decimals, null when
@@ -82,8 +83,8 @@ def breakdown_from_totals(totals: DataFrame) -> DataFrame:
     """
     return totals.select(
         "area",
-        round_money("sales_total").alias("sales_amount"),
-        round_rate(percent("successful", "made")).alias("success_rate_pct"),
+        (round_money("sales_total") + F.col("sales_large")).alias("sales_amount"),
+        rounded_percent("successful", "made").alias("success_rate_pct"),
     ).orderBy(F.col("sales_amount").desc(), F.col("success_rate_pct").desc(), F.col("area").asc())
 
 
@@ -96,6 +97,7 @@ def department_breakdown(view: DataFrame) -> DataFrame:
     """
     totals = view.groupBy("area").agg(
         exact_sum("sales_amount").alias("sales_total"),
+        large_sum("sales_amount").alias("sales_large"),
         F.sum("calls_successful").alias("successful"),
         F.sum("calls_made").alias("made"),
     )
@@ -182,5 +184,5 @@ def department_call_totals(calls_valid: DataFrame) -> DataFrame:
         "employees",
         "calls_made",
         "calls_successful",
-        round_rate(percent("calls_successful", "calls_made")).alias("success_rate_pct"),
+        rounded_percent("calls_successful", "calls_made").alias("success_rate_pct"),
     )

@@ -142,7 +142,7 @@ class Validation:
 
 def validate(df: DataFrame, contract: Contract) -> Validation:
     """Validate ``df`` against ``contract`` (lazily)."""
-    types = source_types(df)
+    types = source_types(df, contract)
     return Validation(
         contract, df, tuple(contract_rules(df, contract, types)), tuple(conformed_columns(df, contract, types))
     )

@@ -32,10 +32,11 @@ def _report_options(p: argparse.ArgumentParser) -> None:
     p.add_argument("--top-n", type=int, default=100, help="rows in the top-sellers report")
     p.add_argument("--address-area", default="Marketing", help="department of the address list")
     p.add_argument("--top-k", type=int, default=3, help="ranks kept in the top-performers report")
+    p.add_argument("--single-file", action="store_true", help="write each report as one file")
 
 
 def _options(args: argparse.Namespace) -> dict:
-    return {"top_area": args.top_area, "top_n": args.top_n, "address_area": args.address_area, "top_k": args.top_k}
+    return {"top_area": args.top_area, "top_n": args.top_n, "address_area": args.address_area, "top_k": args.top_k, "single_file": args.single_file}
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -44,7 +45,6 @@ def _parser() -> argparse.ArgumentParser:
     r = sub.add_parser("reports", help="validate the extract tables and write the four reports")
     r.add_argument("--tables", required=True)
     r.add_argument("--output", required=True)
-    r.add_argument("--parallel-address-list", action="store_true")
     _report_options(r)
     c = sub.add_parser("reports-from-csv", help="the report job from delivered CSV files")
     c.add_argument("--calls", required=True, nargs="+")
@@ -69,7 +69,7 @@ def main(argv: list[str] | None = None) -> int:
         if args.command == "reports":
             out = jobs.run_reports(
                 spark, read_calls(spark, args.tables), read_sales(spark, args.tables), args.output,
-                single_file=not args.parallel_address_list, calls_label=CALLS_TABLE, sales_label=SALES_TABLE,
+                calls_label=CALLS_TABLE, sales_label=SALES_TABLE,
                 **_options(args),
             )
         elif args.command == "reports-from-csv":

@@ -398,7 +398,8 @@ def report_csv_roundtrip(spark: SparkSession, tables_dir: str, path: str | None
     target = path or f"{run_dir(spark, 'report_csv_roundtrip')}/{jobs.ADDRESS_FOLDER}"
     report = reports.address_postcodes(view(spark, tables_dir))
     write_report_csv(report, target, single_file=True)
-    return read_report_csv(spark, target, "address string, zip_code string")
+    # Every reported employee has an address; one of spaces only comes back as null.
+    return read_report_csv(spark, target, "address string, zip_code string").fillna("", ["address"])
 
 
 def reports_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

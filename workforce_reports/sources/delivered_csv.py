@@ -70,6 +70,7 @@ SALES_LAYOUT = Layout(
 CSV_OPTIONS = {
     "sep": ",",
     "quote": '"',
+    "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "PERMISSIVE",

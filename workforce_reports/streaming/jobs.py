@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from workforce_reports.functions.expressions import MONEY_SUM_TYPE
+from workforce_reports.functions.expressions import MONEY_SUM_TYPE, exact_part, large_part
 from workforce_reports.operators.contracts import CALLS_CONTRACT, SALES_CONTRACT
 from workforce_reports.operators.employee_sums import breakdown_from_sums
 from workforce_reports.operators.snapshots import CALLS_ORDER, SnapshotTable
@@ -105,6 +105,9 @@ def run_validation_summary(
     ).withColumn("rejected", F.col("rows") - F.col("valid"))
 
     def replace_result(batch: DataFrame, batch_id: int) -> None:
+        # An extract without rows has no group of its own.
+        labels = batch.sparkSession.range(1).select(F.explode(F.array(F.lit(calls_label), F.lit(sales_label))).alias("dataset"))
+        batch = labels.join(batch, "dataset", "left").fillna(0)
         batch.coalesce(1).write.mode("overwrite").parquet(output_path)
 
     writer = (
@@ -190,6 +193,7 @@ def _contributions(calls: DataFrame, sales: DataFrame) -> DataFrame:
         "calls_successful",
         F.lit(0).cast("bigint").alias("sales_rows"),
         F.lit(0).cast(MONEY_SUM_TYPE).alias("sales_total"),
+        F.lit(0.0).alias("sales_large"),
     )
     sv = validate(sales, SALES_CONTRACT).valid.select(
         "id",
@@ -198,12 +202,13 @@ def _contributions(calls: DataFrame, sales: DataFrame) -> DataFrame:
         F.lit(0).cast("bigint").alias("calls_made"),
         F.lit(0).cast("bigint").alias("calls_successful"),
         F.lit(1).cast("bigint").alias("sales_rows"),
-        F.col("sales_amount").cast(MONEY_SUM_TYPE).alias("sales_total"),
+        exact_part("sales_amount").alias("sales_total"),
+        large_part("sales_amount").alias("sales_large"),
     )
     return cv.unionByName(sv)
 
 
-STATE_COLUMNS = ("calls_rows", "calls_made", "calls_successful", "sales_rows", "sales_total")
+STATE_COLUMNS = ("calls_rows", "calls_made", "calls_successful", "sales_rows", "sales_total", "sales_large")
 
 
 def breakdown_from_employee_state(state: DataFrame) -> DataFrame:
@@ -213,7 +218,7 @@ def breakdown_from_employee_state(state: DataFrame) -> DataFrame:
     one hold the sales sums per ``id`` (see ``operators.employee_sums``).
     """
     calls = state.where(F.col("area").isNotNull()).select("id", "area", "calls_rows", "calls_made", "calls_successful")
-    sales = state.where(F.col("area").isNull()).select("id", "sales_rows", "sales_total")
+    sales = state.where(F.col("area").isNull()).select("id", "sales_rows", "sales_total", "sales_large")
     return breakdown_from_sums(calls, sales)
 
 
@@ -264,6 +269,6 @@ def current_employee_state(spark: SparkSession, state_path: str) -> DataFrame:
     current = employee_state_table(spark, state_path).current()
     if current is None:
         schema = "id bigint, area string, calls_rows bigint, calls_made bigint, calls_successful bigint, " \
-            f"sales_rows bigint, sales_total {MONEY_SUM_TYPE}"
+            f"sales_rows bigint, sales_total {MONEY_SUM_TYPE}, sales_large double"
         return spark.createDataFrame([], schema)
     return current.drop("batch_id")
