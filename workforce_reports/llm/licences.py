@@ -92,7 +92,7 @@ def canonical_lines(text: Column) -> Column:
 
 def digests(texts: DataFrame) -> DataFrame:
     """Turn rows (.., text) into (.., line, digest): the whole text is line 0, its lines count from 1; blank ones are left out."""
-    lines = texts.withColumn("text", F.transform(canonical_lines(F.col("text")), F.trim))
+    lines = texts.withColumn("text", F.transform(canonical_lines(F.col("text")), lambda line: F.trim(line)))
     whole = F.array_join(F.filter("text", lambda line: line != ""), " ")
     rows = lines.select(*texts.drop("text").columns, F.posexplode(F.concat(F.array(whole), "text")).alias("line", "content"))
     return rows.where("content <> ''").withColumn("digest", F.sha2("content", 256)).drop("content")
