@@ -67,3 +67,11 @@ def test_median_rate_within_one_percent_rank(spark, tables_root):
         vals, target, budget = _exact_rank_window(by_area[r["area"]], 0.5)
         assert r["rated"] == len(vals)
         assert _within(vals, r["median_rate"], target, budget)
+
+
+def test_distinct_employees_of_small_departments_are_exact_to_within_one(spark):
+    from workforce_reports.operators.approximate import distinct_employees
+
+    calls = spark.range(100 * 500).selectExpr("id * 7919 AS id", "cast(id % 500 AS string) AS area")
+    estimates = distinct_employees(calls).selectExpr("max(abs(employees_est - 100))").first()[0]
+    assert estimates <= 1

@@ -183,3 +183,13 @@ def test_random_lines_parse_like_python_csv(spark, rows):
     got = sorted(_norm(tuple(r)) for r in dcsv.parse_csv_lines(df, dcsv.CALLS_LAYOUT).drop("line").collect())
     want = sorted(_norm(r) for r in _expected(lines, dcsv.CALLS_LAYOUT))
     assert got == want
+
+
+def test_backslash_before_a_closing_quote_and_trailing_carriage_return(spark):
+    from workforce_reports.sources.delivered_csv import CALLS_LAYOUT, parse_csv_lines
+
+    lines = spark.createDataFrame(
+        [("calls_raw_1.csv", 2, '6,"a\\",3,1'), ("calls_raw_1.csv", 3, "7,b,3,1\r")], "file_name string, line_no bigint, line string"
+    )
+    got = {r["line_no"]: (r["id"], r["area"], r["calls_made"], r["calls_successful"]) for r in parse_csv_lines(lines, CALLS_LAYOUT).collect()}
+    assert got == {2: (6, "a\\", 3, 1), 3: (7, "b", 3, None)}
