@@ -6,10 +6,15 @@ part has three cells, and leaving one cell out gives a signature of the other tw
 share a signature.  How many parts it takes depends on the sets' size, so sets are compared within bands
 of size; a set near a band's upper end also takes part in the next band.
 
-Signatures say little about a cell that is empty.  Each band therefore has spare parts: a set with empty
-signatures in no more parts than there are spares leaves those out without losing a link.
-
-Texts that share a signature form clusters, in which all overlaps are counted exactly, block by block.
+Empty signatures would tie unlike sets together, so none is used.  Each band has spare parts: a set with
+empty signatures in no more parts than there are spares loses no link by that.  A set with more of them
+is cut anew, in other ways, until one cut leaves few enough; of two linked sets the one that needs more
+cuts also goes through the other's last one, where they meet.
+
+Unlike texts also share signatures by chance.  Each set has a parity sketch, in which two sets differ in
+no more places than they differ in shingles, so pairs that differ in too many are not linked for sure and
+are left out.  Only where a signature is too crowded to look at all pairs do its texts stay together
+unseen.  What remains forms clusters, in which all overlaps are counted exactly, block by block.
 """
 
 from __future__ import annotations
@@ -27,6 +32,8 @@ from workforce_reports.llm.components import connected_components, smallest_reac
 from workforce_reports.llm.tables import Scratch
 
 CELLS = 3
+CROWD = 8
+CUTS = 64
 STRETCH = 1 << 20
 BLOCK_SETS, BLOCK_SHINGLES, COLUMNS = 1000, 1_000_000, 4096
 WHITE_SPACE = re.compile(rb"[\x20\x09-\x0D]")
@@ -87,7 +94,7 @@ class Bands:
         self.percent = percent
         self.lows = [1]
         while self.lows[-1] < 1 << 31:
-            self.lows.append(self.lows[-1] * 10_000 // percent**2 + 1)
+            self.lows.append(self.lows[-1] * 100 // percent + 1)
 
     def of(self, size: int) -> list[int]:
         """The set's own band and, if a larger partner may lie in it, the next one."""
@@ -106,20 +113,38 @@ class Bands:
                 continue  # linked sets are equal here
             spare = differences // 16
             parts = differences // 2 + 1 + spare
-            cell = (mixed(hashes, 1000 + band) % np.uint64(parts * CELLS)).astype("int64")
             content = mixed(hashes, 11)
-            low = np.bincount(cell, (content & np.uint64(0xFFFFFFFF)).astype("float64"), parts * CELLS).astype("uint64")
-            high = np.bincount(cell, (content >> np.uint64(32)).astype("float64"), parts * CELLS).astype("uint64")
-            sums = (low + (high << np.uint64(32))).reshape(parts, CELLS)
-            held = np.bincount(cell, minlength=parts * CELLS).reshape(parts, CELLS)
-            others = sums.sum(axis=1, keepdims=True) - sums
-            empty = held.sum(axis=1, keepdims=True) == held
-            place = mixed(np.arange(parts * CELLS, dtype="uint64"), band << 40).reshape(parts, CELLS)
-            taken = ~empty if empty.any(axis=1).sum() <= spare else np.ones_like(empty)
-            found.append(mixed(others + place)[taken])
+            halves = [(half & np.uint64(0xFFFFFFFF)).astype("float64") for half in (content, content >> np.uint64(32))]
+            for cut in range(CUTS):
+                cell = (mixed(hashes, 1000 * (cut + 1) + band) % np.uint64(parts * CELLS)).astype("int64")
+                low, high = (np.bincount(cell, half, parts * CELLS).astype("uint64") for half in halves)
+                sums = (low + (high << np.uint64(32))).reshape(parts, CELLS)
+                held = np.bincount(cell, minlength=parts * CELLS).reshape(parts, CELLS)
+                others = sums.sum(axis=1, keepdims=True) - sums
+                empty = held.sum(axis=1, keepdims=True) == held
+                place = mixed(np.arange(parts * CELLS, dtype="uint64"), (band * CUTS + cut) << 32).reshape(parts, CELLS)
+                few = empty.any(axis=1).sum() <= spare
+                # A set that no cut suits keeps its empty signatures in the last one, as its partners do.
+                found.append(mixed(others + place)[~empty | (not few and cut == CUTS - 1)])
+                if few:
+                    break
         return np.concatenate(found)
 
 
+def parity_sketch(hashes: np.ndarray) -> bytes:
+    """One bit for every cell of a table at least twice the set's size: whether it holds an odd number of shingles."""
+    cells = max(256, 1 << (2 * len(hashes) - 1).bit_length())
+    odd = np.bincount((mixed(hashes, 13) & np.uint64(cells - 1)).astype("int64"), minlength=cells) & 1
+    return np.packbits(odd.astype("uint8"), bitorder="little").tobytes()
+
+
+def least_differences(one: bytes, other: bytes) -> int:
+    """In how many shingles two sets differ at least; the larger sketch is folded to the smaller one's size."""
+    size = min(len(one), len(other))
+    folded = [np.bitwise_xor.reduce(np.frombuffer(s, "uint8").reshape(-1, size), axis=0) for s in (one, other)]
+    return int(np.bitwise_count(folded[0] ^ folded[1]).sum())
+
+
 def each_text(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes | None]]]:
     """Batches of (.., text) in small parts, with the texts' bytes."""
     for whole in batches:
@@ -129,22 +154,24 @@ def each_text(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatc
 
 
 def describe_sets(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """(id, text) to (id, size, set): the number of shingles and the set's key, null for none."""
+    """(id, text) to (id, size, set, parity): the number of shingles, the set's key (null for none) and its sketch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in each_text(batches):
             sets = [shingles(text, words) for text in texts]
             keys = pa.array([set_key(s) if len(s) else None for s in sets], pa.int64())
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.array([len(s) for s in sets], pa.int64()), keys], names=["id", "size", "set"])
+            sketches = pa.array([parity_sketch(s) if len(s) else None for s in sets], pa.binary())
+            sizes = pa.array([len(s) for s in sets], pa.int64())
+            yield pa.RecordBatch.from_arrays([part.column(0), sizes, keys, sketches], names=["id", "size", "set", "parity"])
 
     return run
 
 
-def sign_sets(words: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """(text) to (signature, set, twin).
+def sign_texts(words: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """(text) to (signature, set, twin, sets), with sets named by their keys.
 
-    Of the sets in one batch that share a signature only the first carries it on, so that a large group of
-    copies shrinks before it is shuffled; the others name that one as their twin.
+    Where a signature is crowded within one batch, the first set carries it on for all of them, so that a
+    large group of copies shrinks before it is shuffled; the others name that one as their twin.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,22 +179,54 @@ def sign_sets(words: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]],
         for _, texts in each_text(batches):
             known = {set_key(s): s for s in (shingles(text, words) for text in texts) if len(s)}
             signed = [bands.signatures(s) for s in known.values()]
-            if not sum(map(len, signed)):
-                continue
+            signatures = np.concatenate([np.empty(0, "uint64"), *signed]).astype("int64")
             sets = np.repeat(np.array(list(known), "int64"), [len(s) for s in signed])
-            unique, first, place = np.unique(np.concatenate(signed), return_index=True, return_inverse=True)
-            twins = np.unique(np.stack([sets, sets[first][place]]), axis=1)
-            twins = twins[:, twins[0] != twins[1]]
+            _, first, place, times = np.unique(signatures, return_index=True, return_inverse=True, return_counts=True)
+            leader, crowd = first[place], times[place]
+            leads = leader == np.arange(len(sets))
+            stays = leads | (crowd <= CROWD)
+            twins = np.unique(np.stack([sets[~stays], sets[leader[~stays]]]), axis=1)
+            carried = np.where(leads & (crowd > CROWD), crowd, 1)[stays]
             columns = [
-                np.concatenate([unique.astype("int64"), twins[0]]),
-                np.concatenate([sets[first], twins[0]]),
-                np.concatenate([sets[first], twins[1]]),
+                np.concatenate([signatures[stays], twins[0]]),
+                np.concatenate([sets[stays], twins[0]]),
+                np.concatenate([sets[stays], twins[1]]),
+                np.concatenate([carried, np.zeros(twins.shape[1], "int64")]),
             ]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["signature", "set", "twin"])
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["signature", "set", "twin", "sets"])
+
+    return run
+
+
+def drop_unlike_pairs(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Keep of (a, b, size and sketch of both) the pairs whose sketches leave a link possible."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = batch.column(2).to_numpy() + batch.column(3).to_numpy()
+            allowed = (100 - percent) * sizes // (100 + percent)
+            differing = map(least_differences, batch.column(4).to_pylist(), batch.column(5).to_pylist())
+            possible = np.fromiter((d <= most for d, most in zip(differing, allowed, strict=True)), bool, len(batch))
+            yield batch.select(["a", "b"]).filter(pa.array(possible))
 
     return run
 
 
+def candidate_links(signed: DataFrame, sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+    """Pairs (a, b) that connect all sets which may be linked, from their signatures."""
+    alike = Window.partitionBy("signature")
+    shared = signed.withColumn("n", F.sum("sets").over(alike)).where("n > 1 or set <> twin")
+    earlier = [F.lag("set", i).over(alike.orderBy("set")).alias(f"earlier_{i}") for i in range(1, CROWD)]
+    placed = shared.select("set", "twin", (F.col("n") > CROWD).alias("crowded"), F.min("set").over(alike).alias("least"), *earlier)
+    partners = F.when(F.col("crowded"), F.array("least", "twin")).otherwise(F.array("twin", *[f"earlier_{i}" for i in range(1, CROWD)]))
+    met = placed.select(F.col("set").alias("a"), F.expr("crowded OR set <> twin").alias("unseen"), F.explode(partners).alias("b"))
+    met = scratch.save(met.where("a <> b").groupBy("a", "b").agg(F.max("unseen").alias("unseen")), "met")
+    sketches = sets.select("set", "size", "parity")
+    seen = met.where("not unseen").join(sketches.toDF("a", "size_a", "parity_a"), "a").join(sketches.toDF("b", "size_b", "parity_b"), "b")
+    possible = seen.select("a", "b", "size_a", "size_b", "parity_a", "parity_b").mapInArrow(drop_unlike_pairs(percent), "a long, b long")
+    return scratch.save(possible.unionByName(met.where("unseen").select("a", "b")), "candidates")
+
+
 def list_shingles(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Replace the last column, text, by its shingles as bytes."""
 
@@ -219,21 +278,20 @@ def link_similar_texts(docs: DataFrame, percent: int = 80, words: int = 5, key:
     """
     scratch = Scratch(docs.sparkSession, "similar-texts")
     rows = docs.select(docs[key].cast("long").alias("id"), docs[text].alias("text"))
-    described = scratch.save(rows.mapInArrow(describe_sets(words), "id long, size long, set long"), "described")
-
-    signed = rows.select("text").mapInArrow(sign_sets(words, percent), "signature long, set long, twin long")
-    met = signed.withColumn("least", F.min("set").over(Window.partitionBy("signature")))
-    shared = met.select(F.col("set").alias("a"), F.explode(F.array("least", "twin")).alias("b")).where("a <> b").distinct()
-    clusters = connected_components(scratch.save(shared, "shared"), scratch, "cluster")
+    described = scratch.save(rows.mapInArrow(describe_sets(words), "id long, size long, set long, parity binary"), "described")
 
-    sets = scratch.save(described.where("set is not null").groupBy("set").agg(F.min("id").alias("first"), F.min("size").alias("size")), "sets")
-    members = sets.join(clusters.withColumnRenamed("id", "set"), "set")
-    crowds = members.groupBy("component").agg(F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK_SETS), F.ceil(F.sum("size") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
-    members = scratch.save(members.join(crowds, "component").select(F.col("first").alias("id"), "component", "blocks"), "members")
+    sets = described.where("set is not null").groupBy("set")
+    sets = scratch.save(sets.agg(F.min("id").alias("first"), F.min("size").alias("size"), F.min("parity").alias("parity")), "sets")
+    signed = rows.select("text").mapInArrow(sign_texts(words, percent), "signature long, set long, twin long, sets long")
+    clusters = connected_components(candidate_links(signed, sets, percent, scratch), scratch, "cluster")
+    members = scratch.save(sets.join(clusters.withColumnRenamed("id", "set"), "set").select(F.col("first").alias("id"), "component"), "members")
 
     # The members grow with the corpus, so the join shuffles at any size instead of changing its plan at one.
-    listed = rows.join(members.hint("merge"), "id").select("id", "component", "blocks", "text").dropDuplicates(["id"])
-    listed = scratch.save(listed.mapInArrow(list_shingles(words), "id long, component long, blocks int, shingles binary"), "listed")
+    listed = rows.join(members.hint("merge"), "id").select("id", "component", "text").dropDuplicates(["id"])
+    listed = scratch.save(listed.mapInArrow(list_shingles(words), "id long, component long, shingles binary"), "listed")
+    sizes = listed.groupBy("component").agg(F.count(F.lit(1)).alias("n"), F.sum(F.octet_length("shingles") / 8).alias("held"))
+    blocks = F.greatest(F.ceil(F.col("n") / BLOCK_SETS), F.ceil(F.col("held") / BLOCK_SHINGLES)).cast("int")
+    listed = listed.join(sizes.select("component", blocks.alias("blocks")), "component")
     placed = listed.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
     meeting = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "component", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"), "block", "id", "shingles"
