@@ -48,35 +48,35 @@ def test_late_row_does_not_replace_newer(spark, scratch):
     assert [(r["area"], r["calls_made"]) for r in table.current().collect()] == [("IT", 9)]
 
 
-def test_incremental_load_resumes_without_gaps_or_duplicates(spark, tables_root, scratch):
+def test_incremental_load_takes_each_file_once(spark, tables_root, scratch):
     raw = spark.read.parquet(f"{tables_root}/sf0.1/staff_calls.parquet")
     target = f"{scratch}/load"
-    first = jobs.load_incrementally(spark, raw, CALLS_CONTRACT, target, files_per_commit=1, max_commits=2)
+    second_file = sorted(r[0] for r in raw.select("source_file").distinct().collect())[1]
+    first = jobs.load_incrementally(spark, raw.where(F.col("source_file") <= second_file), CALLS_CONTRACT, target)
     assert first.count() == 2
-    final = jobs.load_incrementally(spark, raw, CALLS_CONTRACT, target, files_per_commit=1)
-    again = jobs.load_incrementally(spark, raw, CALLS_CONTRACT, target, files_per_commit=1)
+    final = jobs.load_incrementally(spark, raw, CALLS_CONTRACT, target)
+    again = jobs.load_incrementally(spark, raw, CALLS_CONTRACT, target)
     assert _sorted(final) == _sorted(again)
 
     v = validate(raw, CALLS_CONTRACT)
     want = v.summary_by("source_file").select("source_file", "valid", "rejected")
     assert _sorted(final) == _sorted(want)
-    clean = spark.read.parquet(f"{target}/clean")
+    clean = jobs.read_loaded(spark, target)
     assert clean.count() == v.valid.count()
-    assert spark.read.parquet(f"{target}/quarantine").count() == v.rejected.count()
+    assert jobs.read_loaded(spark, target, "quarantine").count() == v.rejected.count()
     assert clean.select("id", "area", "calls_made", "calls_successful").exceptAll(v.valid).count() == 0
 
 
-def test_interrupted_group_is_rewritten_not_duplicated(spark, tables_root, scratch):
+def test_rows_of_a_stopped_load_stay_hidden_and_are_written_anew(spark, tables_root, scratch):
     raw = spark.read.parquet(f"{tables_root}/sf0.1/staff_calls.parquet")
     target = f"{scratch}/load"
+    files = sorted(r[0] for r in raw.select("source_file").distinct().collect())
+    jobs.load_incrementally(spark, raw.where(F.col("source_file") == files[0]), CALLS_CONTRACT, target)
+    loaded = jobs.read_loaded(spark, target).count()
+    # A run that wrote rows of the next commit but stopped before recording its files.
     v = validate(raw, CALLS_CONTRACT)
-    # A run that wrote the first file's rows but stopped before recording it in the log.
-    first_file = sorted(r[0] for r in raw.select("source_file").distinct().collect())[0]
-    (
-        v.valid_with("extracted_at", "source_file")
-        .where(F.col("source_file") == first_file)
-        .write.partitionBy("source_file")
-        .parquet(f"{target}/clean")
-    )
-    jobs.load_incrementally(spark, raw, CALLS_CONTRACT, target, files_per_commit=2)
-    assert spark.read.parquet(f"{target}/clean").count() == v.valid.count()
+    stopped = v.valid_with("extracted_at", "source_file").where(F.col("source_file") == files[1])
+    stopped.write.parquet(f"{target}/clean/commit=2")
+    assert jobs.read_loaded(spark, target).count() == loaded
+    jobs.load_incrementally(spark, raw, CALLS_CONTRACT, target)
+    assert jobs.read_loaded(spark, target).count() == v.valid.count()

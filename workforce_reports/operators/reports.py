@@ -74,18 +74,20 @@ def address_postcodes(view: DataFrame, area: str = "Marketing", pattern: str = P
     )
 
 
-def breakdown_from_totals(totals: DataFrame) -> DataFrame:
+def breakdown_from_totals(totals: DataFrame, *keys: str) -> DataFrame:
     """Format per-department totals (``area``, ``sales_total``, ``sales_large``, ``successful``, ``made``).
 
     ``sales_amount`` is the total rounded half up to cents; ``success_rate_pct``
     is 100 times successes over calls, rounded half up to 2 decimals, null when
-    no calls were made.  Ordered by sales, then rate, both descending.
+    no calls were made.  Ordered by sales, then rate, both descending, within
+    each of the further ``keys`` of the totals.
     """
     return totals.select(
+        *keys,
         "area",
         (round_money("sales_total") + F.col("sales_large")).alias("sales_amount"),
         rounded_percent("successful", "made").alias("success_rate_pct"),
-    ).orderBy(F.col("sales_amount").desc(), F.col("success_rate_pct").desc(), F.col("area").asc())
+    ).orderBy(*keys, F.col("sales_amount").desc(), F.col("success_rate_pct").desc(), F.col("area").asc())
 
 
 def department_breakdown(view: DataFrame) -> DataFrame:

@@ -57,7 +57,7 @@ def _parser() -> argparse.ArgumentParser:
     lc = sub.add_parser("load-calls", help="load new calls files into clean and quarantine tables")
     lc.add_argument("--tables", required=True)
     lc.add_argument("--target", required=True)
-    lc.add_argument("--files-per-commit", type=int, default=100)
+    lc.add_argument("--up-to", help="last file name to load, to load a backlog in steps")
     return p
 
 
@@ -86,9 +86,10 @@ def main(argv: list[str] | None = None) -> int:
                 )
             )
         else:
-            out = jobs.load_incrementally(
-                spark, read_calls(spark, args.tables), CALLS_CONTRACT, args.target, files_per_commit=args.files_per_commit
-            )
+            calls = read_calls(spark, args.tables)
+            if args.up_to:
+                calls = calls.where(calls["source_file"] <= args.up_to)
+            out = jobs.load_incrementally(spark, calls, CALLS_CONTRACT, args.target)
         out.show(truncate=False)
     except GateFailed as exc:
         logging.getLogger(__name__).error("%s", exc)

@@ -9,12 +9,14 @@ checkpoint folder and return what was written, read back with Spark.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workforce_reports import streaming
 from workforce_reports.functions.expressions import normalize_label
-from workforce_reports.operators import approximate, employee_sums, quality, reports
+from workforce_reports.operators import approximate, employee_sums, history, quality, reports
 from workforce_reports.operators import gates as G
 from workforce_reports.operators.contracts import CALLS_CONTRACT, SALES_CONTRACT, Check, Contract, Field
 from workforce_reports.operators.snapshots import (
@@ -30,15 +32,20 @@ from workforce_reports.plans import jobs
 from workforce_reports.plans.workspace import run_dir
 from workforce_reports.sources import delivered_csv as dcsv
 from workforce_reports.sources.extracts import (
+    CALLS_DELIVERIES_TABLE,
     CALLS_TABLE,
+    SALES_DELIVERIES_TABLE,
     SALES_TABLE,
     read_calls,
     read_csv_lines,
     read_sales,
+    read_table,
     table_glob,
 )
 from workforce_reports.sources.report_csv import read_report_csv, write_report_csv
 
+log = logging.getLogger(__name__)
+
 # Validation -----------------------------------------------------------------
 
 
@@ -444,9 +451,30 @@ def validate_sales_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def incremental_calls_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load the calls extract file by file; the load log after the final run."""
-    return jobs.load_incrementally(
-        spark, read_calls(spark, tables_dir), CALLS_CONTRACT, run_dir(spark, "incremental_calls_load"), files_per_commit=1
+    """Load the new files of the calls extract; the load log after the run."""
+    return jobs.load_incrementally(spark, read_calls(spark, tables_dir), CALLS_CONTRACT, run_dir(spark, "incremental_calls_load"))
+
+
+def incremental_sales_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the new sales deliveries; the load log after the run."""
+    deliveries = read_table(spark, tables_dir, SALES_DELIVERIES_TABLE)
+    return jobs.load_incrementally(spark, deliveries, SALES_CONTRACT, run_dir(spark, "incremental_sales_load"))
+
+
+def report_rejected_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quarantine that the report job leaves, also when a gate stops the reports."""
+    root = run_dir(spark, "report_rejected_rows")
+    calls, sales = read_calls(spark, tables_dir), read_sales(spark, tables_dir)
+    try:
+        jobs.run_reports(spark, calls, sales, root, calls_label=CALLS_TABLE, sales_label=SALES_TABLE)
+    except G.GateFailed as stopped:
+        log.warning("no reports were written: %s", stopped)
+    rejected = [
+        jobs.read_quarantine(spark, f"{root}/rejected/{name}", raw.schema).withColumn("dataset", F.lit(name))
+        for name, raw in ((CALLS_TABLE, calls), (SALES_TABLE, sales))
+    ]
+    return rejected[0].unionByName(rejected[1], allowMissingColumns=True).select(
+        "dataset", "source_file", "extracted_at", "id", "area", "calls_made", "calls_successful", "name", "address", "sales_amount", "errors"
     )
 
 
@@ -489,6 +517,28 @@ def department_breakdown_latest(spark: SparkSession, tables_dir: str) -> DataFra
     return reports.department_breakdown(reports.employee_view(calls, sales))
 
 
+# Development over time -------------------------------------------------------------------------
+
+
+def _valid_deliveries(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Valid rows of all calls and sales deliveries, with their file and export time."""
+    calls = validate(read_table(spark, tables_dir, CALLS_DELIVERIES_TABLE), CALLS_CONTRACT)
+    sales = validate(read_table(spark, tables_dir, SALES_DELIVERIES_TABLE), SALES_CONTRACT)
+    return calls.valid_with("source_file", "extracted_at"), sales.valid_with("source_file", "extracted_at")
+
+
+def department_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales and call success rate per department at every month's end."""
+    return history.department_trend(*_valid_deliveries(spark, tables_dir))
+
+
+def employee_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every state of every employee with the period in which it held, merged into a fresh history."""
+    stored = history.EmployeeHistory(spark, run_dir(spark, "employee_history"))
+    stored.merge(*_valid_deliveries(spark, tables_dir))
+    return stored.periods()
+
+
 # Streams ------------------------------------------------------------------------------------------
 
 

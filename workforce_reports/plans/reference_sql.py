@@ -440,3 +440,62 @@ SELECT 'staff_calls' AS dataset, id, count(*) AS rows FROM vc WHERE id NOT IN (S
 UNION ALL
 SELECT 'staff_sales', id, count(*) FROM vs WHERE id NOT IN (SELECT id FROM vc) GROUP BY id
 """
+
+_DELIVERED_CALLS = _VALID_CALLS.replace("staff_calls", "calls_deliveries")
+_DELIVERED_SALES = _VALID_SALES.replace("staff_sales", "sales_deliveries")
+_CALLS_NEWEST = "extracted_at DESC, source_file DESC, calls_made DESC, calls_successful DESC, area DESC"
+_SALES_NEWEST = "extracted_at DESC, source_file DESC, sales_amount DESC, name DESC, address DESC"
+
+INCREMENTAL_SALES_LOAD_SQL = f"""
+SELECT source_file, count(*) FILTER (WHERE {_SALES_VALID_PREDICATE}) AS valid,
+       count(*) - count(*) FILTER (WHERE {_SALES_VALID_PREDICATE}) AS rejected
+FROM sales_deliveries GROUP BY source_file
+"""
+
+REPORT_REJECTED_ROWS_SQL = f"""
+SELECT 'staff_calls' AS dataset, source_file, extracted_at, id, area, calls_made, calls_successful,
+       NULL AS name, NULL AS address, NULL AS sales_amount, {_CALLS_ERRORS} AS errors
+FROM staff_calls WHERE NOT ({_CALLS_VALID_PREDICATE})
+UNION ALL
+SELECT 'staff_sales', source_file, extracted_at, id, NULL, NULL, NULL, name, address, sales_amount, {_SALES_ERRORS}
+FROM staff_sales WHERE NOT ({_SALES_VALID_PREDICATE})
+"""
+
+DEPARTMENT_TREND_SQL = f"""
+WITH c AS ({_DELIVERED_CALLS}), s AS ({_DELIVERED_SALES}),
+months AS (
+  SELECT DISTINCT CAST(date_trunc('month', extracted_at) AS DATE) AS month
+  FROM (SELECT extracted_at FROM c UNION ALL SELECT extracted_at FROM s)
+),
+lc AS (SELECT * FROM months JOIN c ON c.extracted_at < month + INTERVAL 1 MONTH
+       QUALIFY row_number() OVER (PARTITION BY month, id ORDER BY {_CALLS_NEWEST}) = 1),
+ls AS (SELECT * FROM months JOIN s ON s.extracted_at < month + INTERVAL 1 MONTH
+       QUALIFY row_number() OVER (PARTITION BY month, id ORDER BY {_SALES_NEWEST}) = 1)
+SELECT lc.month, area, {_MONEY.format(x="sales_amount")} AS sales_amount,
+       {_ROUND2.format(x=_RATE.format(s="sum(calls_successful)", m="sum(calls_made)"))} AS success_rate_pct
+FROM lc JOIN ls ON lc.month = ls.month AND lc.id = ls.id GROUP BY lc.month, area
+"""
+
+EMPLOYEE_HISTORY_SQL = f"""
+WITH c AS (SELECT * FROM ({_DELIVERED_CALLS})
+           QUALIFY row_number() OVER (PARTITION BY id, extracted_at ORDER BY {_CALLS_NEWEST}) = 1),
+s AS (SELECT * FROM ({_DELIVERED_SALES})
+      QUALIFY row_number() OVER (PARTITION BY id, extracted_at ORDER BY {_SALES_NEWEST}) = 1),
+times AS (SELECT id, extracted_at FROM c UNION SELECT id, extracted_at FROM s),
+known AS (
+  SELECT t.id, t.extracted_at, c.area, c.calls_made, c.calls_successful, s.name, s.address, s.sales_amount
+  FROM times t
+  ASOF LEFT JOIN c ON t.id = c.id AND t.extracted_at >= c.extracted_at
+  ASOF LEFT JOIN s ON t.id = s.id AND t.extracted_at >= s.extracted_at
+),
+changes AS (
+  SELECT * FROM known
+  WINDOW in_order AS (PARTITION BY id ORDER BY extracted_at)
+  QUALIFY row_number() OVER in_order = 1
+       OR row(area, calls_made, calls_successful, name, address, sales_amount) IS DISTINCT FROM
+          lag(row(area, calls_made, calls_successful, name, address, sales_amount)) OVER in_order
+)
+SELECT id, extracted_at AS valid_from, lead(extracted_at) OVER (PARTITION BY id ORDER BY extracted_at) AS valid_to,
+       area, calls_made, calls_successful, name, address, sales_amount
+FROM changes
+"""

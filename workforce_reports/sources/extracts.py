@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 CALLS_TABLE = "staff_calls"
 SALES_TABLE = "staff_sales"
 CSV_LINES_TABLE = "csv_lines"
+# The same extracts as delivered over time, with several files each.
+CALLS_DELIVERIES_TABLE = "calls_deliveries"
+SALES_DELIVERIES_TABLE = "sales_deliveries"
 
 # Columns of the typed extracts, in table order.
 CALLS_COLUMNS = ("id", "area", "calls_made", "calls_successful", "source_file", "extracted_at")
