@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-EXTRACT_TABLES = ("staff_calls", "staff_sales", "csv_lines")
+EXTRACT_TABLES = ("staff_calls", "staff_sales", "csv_lines", "calls_deliveries", "sales_deliveries")
 
 
 def duckdb_rows(tables_dir: str, sql: str, tables=EXTRACT_TABLES) -> tuple[list[str], list[tuple]]:
