@@ -78,6 +78,26 @@ def test_mixture_takes_whole_epochs_and_a_prefix(spark):
     assert taken == {"small": (55, 3), "large": (55, 1)}
 
 
+def test_a_long_document_does_not_shut_out_its_source(spark):
+    sizes = [("long", 1000 if i == 7 else 10) for i in range(100)] + [("short", 10)] * 100
+    docs = spark.createDataFrame([(i, "w " * n, source) for i, (source, n) in enumerate(sizes)], "doc_id int, text string, source string")
+    for seed in range(3):
+        mixed = mixture.mix(docs, {"source": F.col("source")}, {}, budget_share=0.4, seed=seed)
+        words = mixture.word_count(F.col("text")) * F.col("copies")
+        taken = {r["source"]: r["words"] for r in mixed.groupBy("source").agg(F.sum(words).alias("words")).collect()}
+        assert abs(taken["long"] - 598) <= 500 and taken["long"] >= 590
+        assert sum(taken.values()) >= 1190
+
+
+def test_what_a_source_cannot_fill_goes_to_its_siblings_first(spark):
+    rows = [("web", "giant", 1000)] + [("web", "small", 10)] * 100 + [("books", "other", 10)] * 200
+    docs = spark.createDataFrame([(i, "w " * n, domain, source) for i, (domain, source, n) in enumerate(rows)], "doc_id int, text string, domain string, source string")
+    mixed = mixture.mix(docs, {"domain": F.col("domain"), "source": F.col("source")}, {}, budget_share=0.4)
+    words = mixture.word_count(F.col("text")) * F.col("copies")
+    taken = {r["source"]: r["words"] for r in mixed.groupBy("source").agg(F.sum(words).alias("words")).collect()}
+    assert taken == {"giant": 0, "small": 800, "other": 800}
+
+
 def test_shards_are_even_gapless_and_mostly_stay_when_one_is_added(spark):
     docs = spark.range(3000).selectExpr("id AS doc_id", "repeat('x', cast(id % 97 AS int)) AS text")
     path = f"{run_dir(spark, 'shards')}/map"
