@@ -63,6 +63,19 @@ def test_licences_match_whole_texts_and_lines_in_any_spelling(spark):
     assert {r["id"]: [tuple(x) for x in r["licences"]] for r in found.collect()} == {0: [(0, "MIT")], 2: [(2, "Apache-2.0")]}
 
 
+def test_whole_licences_match_however_their_lines_break(spark):
+    known = licences.whole_licences()
+    isc = licences.FULL_TEXTS["ISC"][0].replace("above copyright", "above\ncopyright")
+    mit = licences.FULL_TEXTS["MIT"][0].replace("OR COPYRIGHT HOLDERS", "OR\nCOPYRIGHT HOLDERS")
+    texts = {"ISC": "Copyright 2001 Somebody\n" + isc, "MIT": "(c) 2001 Somebody\n" + mit}
+    for name in ("Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "MPL-2.0"):
+        texts[name] = known[name][0]
+    texts["Apache-2.0"] = texts["Apache-2.0"].replace("[yyyy] [name of copyright owner]", "2001 Somebody")
+    texts["GPL-2.0"] = texts["GPL-2.0"].replace("GNU General Public\nLicense", "GNU General\nPublic License")
+    found = licences.find_licences(spark.createDataFrame(list(texts.items()), "doc_id string, text string"), licences.known_licences())
+    assert {r["id"]: [x["licence"] for x in r["licences"] if x["line"] == 0] for r in found.collect()} == {name: [name] for name in texts}
+
+
 def test_shortages_go_to_siblings_before_ancestors(spark):
     leaves = spark.createDataFrame(
         [("web", "a", 10.0), ("web", "b", 1000.0), ("books", "c", 1000.0)], "domain string, source string, capacity double"

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,9 @@ EQUIVALENT_SPELLINGS = {
     " attribution noncommercial ": " by nc ",
     " non commercial ": " noncommercial ",
     " sub license ": " sublicense ",
+    " all rights reserved ": " ",
+    " copyright owner ": " copyright holder ",
+    " copyright holders ": " copyright holder ",
 }
 
 # One-line notices by licence identifier.
@@ -43,7 +47,7 @@ NOTICES = {
     "MPL-2.0": ["Licensed under the Mozilla Public License, Version 2.0."],
 }
 
-# Whole licences, without their copyright lines.
+# Short whole licences, without their copyright lines; ``licence_texts`` holds the others.
 FULL_TEXTS = {
     "MIT": ["""MIT License
 
@@ -75,26 +79,39 @@ USE OR PERFORMANCE OF THIS SOFTWARE.
 }
 
 NO_WORD = r"[^\p{L}\p{N}\n]+"
-COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n]*(?:copyright\b|\(c\)|©)[^\n]*$"
+# A statement names a sign or a year (or the place for one); licences also wrap before the bare word "copyright".
+YEAR = r"(?:19|20)\d\d\b"
+COPYRIGHT_LINE = (
+    r"(?m)^[^\p{L}\p{N}\n]*(?:copyright\b(?:[^\p{L}\p{N}\n]*(?:\(c\)|©|yyyy\b|year\b)|[^\n]*\b" + YEAR + r")"
+    r"|\(c\)[^\p{L}\p{N}\n]*(?:copyright\b|" + YEAR + r")|©)[^\n]*$"
+)
+TERMS_END = "END OF TERMS AND CONDITIONS"
 
 
-def canonical_lines(text: Column) -> Column:
-    """The text's lines in canonical form, each between single spaces; copyright lines come out empty."""
+def level_spellings(text: Column) -> Column:
+    """Put one spelling for all that mean the same; words stand between single spaces."""
+    for spelling, meant in EQUIVALENT_SPELLINGS.items():
+        text = F.replace(text, F.lit(spelling), F.lit(meant))
+    return text
+
+
+def plain_lines(text: Column) -> Column:
+    """The text in lower case without punctuation, each line between spaces; copyright statements come out empty."""
     lowered = F.lower(text)
     named = F.contains(lowered, F.lit("copyright")) | F.contains(lowered, F.lit("(c)")) | F.contains(lowered, F.lit("©"))
     level = F.when(named, F.regexp_replace(lowered, COPYRIGHT_LINE, "")).otherwise(lowered)
-    level = F.regexp_replace(level, NO_WORD, " ")
-    level = F.concat(F.lit(" "), F.replace(level, F.lit("\n"), F.lit(" \n ")), F.lit(" "))
-    for spelling, meant in EQUIVALENT_SPELLINGS.items():
-        level = F.replace(level, F.lit(spelling), F.lit(meant))
-    return F.split(level, "\n")
+    level = F.replace(F.regexp_replace(level, NO_WORD, " "), F.lit("\n"), F.lit(" \n "))
+    return F.replace(F.concat(F.lit(" "), level, F.lit(" ")), F.lit("  "), F.lit(" "))
 
 
 def digests(texts: DataFrame) -> DataFrame:
     """Turn rows (.., text) into (.., line, digest): the whole text is line 0, its lines count from 1; blank ones are left out."""
-    lines = texts.withColumn("text", F.transform(canonical_lines(F.col("text")), lambda line: F.trim(line)))
-    whole = F.array_join(F.filter("text", lambda line: line != ""), " ")
-    rows = lines.select(*texts.drop("text").columns, F.posexplode(F.concat(F.array(whole), "text")).alias("line", "content"))
+    plain = texts.withColumn("text", plain_lines(F.col("text")))
+    # Spellings are levelled once more over the whole, where they may run across line breaks.
+    joined = F.array_join(F.filter(F.transform(F.split("text", "\n"), lambda line: F.trim(line)), lambda line: line != ""), " ")
+    whole = F.trim(level_spellings(F.concat(F.lit(" "), joined, F.lit(" "))))
+    lines = F.transform(F.split(level_spellings(F.col("text")), "\n"), lambda line: F.trim(line))
+    rows = plain.select(*texts.drop("text").columns, F.posexplode(F.concat(F.array(whole), lines)).alias("line", "content"))
     return rows.where("content <> ''").withColumn("digest", F.sha2("content", 256)).drop("content")
 
 
@@ -105,8 +122,22 @@ def known_digests(spark: SparkSession, known: Mapping[str, list[str]]) -> DataFr
     return digests(rows).where("line = 0").groupBy("digest").agg(F.min("licence").alias("licence"))
 
 
+def whole_licences() -> dict[str, list[str]]:
+    """All whole licences by identifier, also without their title or what follows the end of their terms."""
+    found = {name: list(texts) for name, texts in FULL_TEXTS.items()}
+    for file in sorted(resources.files(__package__).joinpath("licence_texts").iterdir(), key=lambda file: file.name):
+        name = file.name.removesuffix(".txt").removesuffix(".regents")
+        found.setdefault(name, []).append(file.read_text(encoding="utf-8"))
+    for name, texts in found.items():
+        untitled = [text.split("\n", 1)[1] for text in texts if text.startswith(("MIT", "ISC", "BSD"))]
+        terms = [text.split(TERMS_END)[0] + end for text in texts if TERMS_END in text for end in ("", TERMS_END)]
+        found[name] = texts + untitled + terms
+    return found
+
+
 def known_licences() -> dict[str, list[str]]:
-    return {name: NOTICES.get(name, []) + FULL_TEXTS.get(name, []) for name in {**NOTICES, **FULL_TEXTS}}
+    whole = whole_licences()
+    return {name: NOTICES.get(name, []) + whole.get(name, []) for name in {**NOTICES, **whole}}
 
 
 def find_licences(docs: DataFrame, known: Mapping[str, list[str]], key: str = "doc_id", text: str = "text") -> DataFrame:
