@@ -216,3 +216,24 @@ def test_toxicity_separates_held_out_texts():
     scores = [(model.score(gains(toxicity.windows(text(y)))), y) for y in labels[:200]]
     assert sum((score >= 0.7) == y for score, y in scores) >= 190
     assert 0 <= model.score(gains(toxicity.windows(None))) < 0.7
+
+
+def invented_texts(quoted=0):
+    """Texts of invented words and their labels; toxic ones hold invented insults, ``quoted`` ordinary ones an insult too."""
+    rnd = random.Random(6)
+    words = ["".join(rnd.choices(["ta", "ri", "mon", "el", "su", "ka", "bre", "os"], k=4)) for _ in range(3000)]
+    insults = ["zwogglehead", "plurkface", "grindlewit"]
+    labels = [int(i % 3 == 0) for i in range(900)]
+    texts = [" ".join(rnd.choices(words, k=80) + rnd.sample(insults, 2) * y) for y in labels]
+    for i in [i for i, y in enumerate(labels) if not y][:quoted]:
+        texts[i] += " " + insults[i % 3]
+    return texts, labels
+
+
+def test_a_toxic_passage_tells_in_a_long_text():
+    texts, labels = invented_texts()
+    model = toxicity.fit(texts, labels)
+    gains = model.gains()
+    clean = " ".join(text for text, y in zip(texts, labels, strict=True) if not y)
+    assert model.score(gains(toxicity.windows(clean))) < 0.3
+    assert model.score(gains(toxicity.windows(clean + " " + texts[0] + " " + clean))) >= 0.7

@@ -3,8 +3,8 @@
 One dictionary holds the words of ordinary text, the other holds the same and, nearest to the window,
 those that recur in toxic text only.  A window is one word set before a fixed filler, which makes
 zstandard encode every window alike; the bytes that the toxic dictionary saves on it are its gain, also
-where it only knows the word's stem.  How much a gain says about a document is measured on labelled
-documents that the dictionaries have not seen.
+where it only knows the word's stem.  How much a gain says is measured on labelled documents that the
+dictionaries have not seen.  The most toxic stretch of a text decides, however long the rest is.
 """
 
 from __future__ import annotations
@@ -26,11 +26,12 @@ ORDINARY_BYTES, TOXIC_BYTES = 300_000, 8_000
 RECURRING_SHARE = 0.01
 TOP_GAIN = 5
 REMEMBERED = 200_000
+STRETCH = 100
 
 
-def windows(text: str | None) -> set[str]:
-    """The distinct lower-cased words of the whole text."""
-    return set(WORD.findall(text.lower())) if text else set()
+def windows(text: str | None) -> list[str]:
+    """The lower-cased words of the whole text, in order."""
+    return WORD.findall(text.lower()) if text else []
 
 
 def compressor(content: bytes) -> zstandard.ZstdCompressor:
@@ -46,7 +47,7 @@ def compressor(content: bytes) -> zstandard.ZstdCompressor:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Two dictionaries, the evidence of each gain, and the line that turns a document's evidence into log-odds."""
+    """Two dictionaries, the evidence of each gain, and the line that turns a stretch's evidence into log-odds."""
 
     ordinary: bytes
     toxic: bytes
@@ -54,8 +55,8 @@ class ToxicityModel:
     slope: float = 1.0
     offset: float = 0.0
 
-    def gains(self) -> Callable[[set[str]], Counter]:
-        """A function that counts a document's windows by their gain, from 0 to ``TOP_GAIN``."""
+    def gains(self) -> Callable[[list[str]], list[tuple[int, str, int]]]:
+        """A function that lists a document's windows with a gain: place, word and gain, ``TOP_GAIN`` at most."""
         plain, toxic = compressor(self.ordinary), compressor(self.ordinary + self.toxic)
         known: dict[str, int] = {}
 
@@ -68,14 +69,30 @@ class ToxicityModel:
                 found = known[word] = min(TOP_GAIN, max(0, len(plain.compress(window)) - len(toxic.compress(window))))
             return found
 
-        return lambda words: Counter(map(gain, words))
+        def gaining(words: list[str]) -> list[tuple[int, str, int]]:
+            found = {word: size for word in set(words) if (size := gain(word))}
+            return [(place, word, found[word]) for place, word in enumerate(words) if word in found] if found else []
 
-    def score(self, counts: Counter) -> float:
-        odds = self.offset + self.slope * self.weigh(counts)
+        return gaining
+
+    def score(self, gaining: list[tuple[int, str, int]]) -> float:
+        odds = self.offset + self.slope * self.weigh(gaining)
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, odds))))
 
-    def weigh(self, counts: Counter) -> float:
-        return sum(self.evidence[gain] * n for gain, n in counts.items())
+    def weigh(self, gaining: list[tuple[int, str, int]]) -> float:
+        """The most evidence in any ``STRETCH`` words on end, where a repeated word counts once."""
+        most = total = 0.0
+        first, inside = 0, Counter()
+        for place, word, gain in gaining:
+            while gaining[first][0] <= place - STRETCH:
+                _, gone, lost = gaining[first]
+                inside[gone] -= 1
+                total -= self.evidence[lost] * (not inside[gone])
+                first += 1
+            total += self.evidence[gain] * (not inside[word])
+            inside[word] += 1
+            most = max(most, total)
+        return most
 
 
 def by_frequency(held: Counter, most: int) -> bytes:
@@ -100,21 +117,22 @@ def fit(texts: Sequence[str | None], toxic: Sequence[int]) -> ToxicityModel:
         seen[label] += 1
         (learning if seen[label] % 2 else checking).append(i)
     for i in learning:
-        held[toxic[i]].update(words[i])
+        held[toxic[i]].update(set(words[i]))
     least = max(2, RECURRING_SHARE * sum(toxic[i] for i in learning))
     recurring = Counter({w: n for w, n in held[1].items() if n >= least and w not in held[0]})
     model = ToxicityModel(by_frequency(held[0], ORDINARY_BYTES), by_frequency(recurring, TOXIC_BYTES))
 
     gains = model.gains()
-    counts = [(gains(words[i]), toxic[i]) for i in checking]
+    gaining = [(gains(words[i]), toxic[i]) for i in checking]
     rates = []
     for label in (0, 1):
-        total = sum((c for c, y in counts if y == label), Counter())
-        everything = sum(total.values()) + TOP_GAIN + 1
+        total = Counter(gain for found, y in gaining if y == label for _, gain in {(word, gain) for _, word, gain in found})
+        everything = sum(len(set(words[i])) for i in checking if toxic[i] == label) + TOP_GAIN + 1
         rates.append([(total[gain] + 1) / everything for gain in range(TOP_GAIN + 1)])
-    evidence = tuple(math.log(t / o) for o, t in zip(*rates, strict=True))
+    # Words without a gain are no evidence, and neither are gains as common in ordinary text.
+    evidence = (0.0, *(max(0.0, math.log(t / o)) for o, t in list(zip(*rates, strict=True))[1:]))
     model = ToxicityModel(model.ordinary, model.toxic, evidence)
-    return ToxicityModel(model.ordinary, model.toxic, evidence, *calibrated([(model.weigh(c), y) for c, y in counts]))
+    return ToxicityModel(model.ordinary, model.toxic, evidence, *calibrated([(model.weigh(found), y) for found, y in gaining]))
 
 
 def calibrated(weighed: Sequence[tuple[float, int]]) -> tuple[float, float]:
