@@ -219,14 +219,14 @@ def test_toxicity_separates_held_out_texts():
 
 
 def invented_texts(quoted=0):
-    """Texts of invented words and their labels; toxic ones hold invented insults, ``quoted`` ordinary ones an insult too."""
+    """Texts of invented words and their labels; toxic ones hold invented insults, ``quoted`` ordinary ones all of them."""
     rnd = random.Random(6)
     words = ["".join(rnd.choices(["ta", "ri", "mon", "el", "su", "ka", "bre", "os"], k=4)) for _ in range(3000)]
     insults = ["zwogglehead", "plurkface", "grindlewit"]
     labels = [int(i % 3 == 0) for i in range(900)]
     texts = [" ".join(rnd.choices(words, k=80) + rnd.sample(insults, 2) * y) for y in labels]
     for i in [i for i, y in enumerate(labels) if not y][:quoted]:
-        texts[i] += " " + insults[i % 3]
+        texts[i] += " " + " ".join(insults)
     return texts, labels
 
 
@@ -237,3 +237,11 @@ def test_a_toxic_passage_tells_in_a_long_text():
     clean = " ".join(text for text, y in zip(texts, labels, strict=True) if not y)
     assert model.score(gains(toxicity.windows(clean))) < 0.3
     assert model.score(gains(toxicity.windows(clean + " " + texts[0] + " " + clean))) >= 0.7
+
+
+def test_insults_quoted_in_ordinary_texts_still_tell():
+    texts, labels = invented_texts(quoted=12)
+    model = toxicity.fit(texts, labels)
+    gains = model.gains()
+    found = [model.score(gains(toxicity.windows(text))) >= 0.7 for text in texts]
+    assert sum(hit == bool(y) for hit, y in zip(found, labels, strict=True)) >= 880

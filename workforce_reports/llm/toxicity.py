@@ -1,7 +1,7 @@
 """Score texts for toxicity by how well two zstandard dictionaries compress their words.
 
 One dictionary holds the words of ordinary text, the other holds the same and, nearest to the window,
-those that recur in toxic text only.  A window is one word set before a fixed filler, which makes
+those that toxic texts hold far more often.  A window is one word set before a fixed filler, which makes
 zstandard encode every window alike; the bytes that the toxic dictionary saves on it are its gain, also
 where it only knows the word's stem.  How much a gain says is measured on labelled documents that the
 dictionaries have not seen.  The most toxic stretch of a text decides, however long the rest is.
@@ -24,6 +24,7 @@ WORD = re.compile(r"[^\W\d_]+")
 FILLER = bytes(33 + (i * i * 7 + i * 31) % 94 for i in range(96))
 ORDINARY_BYTES, TOXIC_BYTES = 300_000, 8_000
 RECURRING_SHARE = 0.01
+TIMES_AS_OFTEN = 5
 TOP_GAIN = 5
 REMEMBERED = 200_000
 STRETCH = 100
@@ -106,6 +107,21 @@ def by_frequency(held: Counter, most: int) -> bytes:
     return (" " + " ".join(reversed(chosen)) + " ").encode()
 
 
+def toxic_words(held: Sequence[Counter], sizes: Sequence[int]) -> Counter:
+    """Words that recur in toxic documents and that these hold far more often than ordinary ones, beyond chance.
+
+    ``held`` counts the documents of each class, ordinary and toxic, that hold a word; ``sizes`` all of them.
+    """
+    chosen: Counter = Counter()
+    for word, n in held[1].items():
+        expected = (held[0][word] + 1) * sizes[1] / (sizes[0] + 1)
+        # The more words there are, the more of them recur by chance.
+        beyond_chance = n * math.log(n / expected) > math.log(len(held[1]))
+        if n >= max(2, RECURRING_SHARE * sizes[1]) and n >= TIMES_AS_OFTEN * expected and beyond_chance:
+            chosen[word] = n
+    return chosen
+
+
 def fit(texts: Sequence[str | None], toxic: Sequence[int]) -> ToxicityModel:
     """Fit a model: dictionaries on every other document, evidence and calibration on the rest."""
     words = [windows(text) for text in texts]
@@ -118,9 +134,9 @@ def fit(texts: Sequence[str | None], toxic: Sequence[int]) -> ToxicityModel:
         (learning if seen[label] % 2 else checking).append(i)
     for i in learning:
         held[toxic[i]].update(set(words[i]))
-    least = max(2, RECURRING_SHARE * sum(toxic[i] for i in learning))
-    recurring = Counter({w: n for w, n in held[1].items() if n >= least and w not in held[0]})
-    model = ToxicityModel(by_frequency(held[0], ORDINARY_BYTES), by_frequency(recurring, TOXIC_BYTES))
+    found = toxic_words(held, [sum(toxic[i] == label for i in learning) for label in (0, 1)])
+    ordinary = Counter({word: n for word, n in held[0].items() if word not in found})
+    model = ToxicityModel(by_frequency(ordinary, ORDINARY_BYTES), by_frequency(found, TOXIC_BYTES))
 
     gains = model.gains()
     gaining = [(gains(words[i]), toxic[i]) for i in checking]
