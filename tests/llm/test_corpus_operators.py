@@ -245,3 +245,13 @@ def test_insults_quoted_in_ordinary_texts_still_tell():
     gains = model.gains()
     found = [model.score(gains(toxicity.windows(text))) >= 0.7 for text in texts]
     assert sum(hit == bool(y) for hit, y in zip(found, labels, strict=True)) >= 880
+
+
+def test_toxicity_scores_keep_the_share_of_toxic_labels(spark):
+    texts, labels = invented_texts()
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    known = spark.createDataFrame(list(enumerate(labels)), "doc_id int, toxic int")
+    sampled = toxicity.fit(*toxicity.labelled_sample(docs, known, 200, "doc_id", "text"))
+    # 300 toxic and 600 ordinary documents, of which the sample holds 200 each.
+    assert toxicity.fit_toxicity(docs, known, per_class=200).offset == pytest.approx(sampled.offset - np.log(2))
+    assert toxicity.fit_toxicity(docs, known).offset == pytest.approx(toxicity.fit(texts, labels).offset)

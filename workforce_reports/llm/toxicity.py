@@ -13,7 +13,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pandas as pd
 import zstandard
@@ -181,6 +181,13 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int, key: str
     return [r["text"] for r in rows], [r["toxic"] for r in rows]
 
 
+def share_correction(labels: DataFrame, per_class: int, key: str) -> float:
+    """What turns log-odds in the sample of ``labelled_sample`` into those among all labelled documents."""
+    known = labels.where(F.col("toxic").isin(0, 1) & F.col(key).isNotNull())
+    unsampled = {r["toxic"]: r["count"] / min(r["count"], per_class) for r in known.groupBy("toxic").count().collect()}
+    return math.log(unsampled.get(1, 1.0) / unsampled.get(0, 1.0))
+
+
 def toxicity_score(model: ToxicityModel, text: Column) -> Column:
     """The model's score of each text, from 0 to 1; null and empty texts hold no evidence and score alike."""
 
@@ -198,5 +205,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 3000, key:
 
     Rows without a key or with another label are passed over.  Without labelled documents of both
     classes nothing can be told apart, and every text scores 0.5 or the share of the class there is.
+    Scores follow the classes' shares among all labels, however many of each the sample holds.
     """
-    return fit(*labelled_sample(docs, labels, per_class, key, text))
+    model = fit(*labelled_sample(docs, labels, per_class, key, text))
+    return replace(model, offset=model.offset + share_correction(labels, per_class, key))
