@@ -2,12 +2,27 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from workforce_reports.llm import credentials, exact_copies, licences, mixture, pieces, shards, similar_sets, similar_vectors, toxicity, url_rules
+from workforce_reports.llm import (
+    credentials,
+    exact_copies,
+    licences,
+    mixture,
+    periodic_runs,
+    pieces,
+    shards,
+    similar_sets,
+    similar_vectors,
+    toxicity,
+    url_rules,
+    vector_codes,
+    word_encoding,
+)
 from workforce_reports.plans.workspace import run_dir
 
 URL_RULES = (
@@ -126,3 +141,45 @@ def licensed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return docs.select("doc_id").join(found, F.col("doc_id") == F.col("id"), "left").select(
         "doc_id", whole.alias("whole_text"), F.array_distinct(F.transform(notices, lambda n: n.licence)).alias("licences"), F.filter(notices, lambda n: n.line > 0).alias("notices")
     )
+
+
+def collapsed_repetitions(docs: DataFrame) -> DataFrame:
+    """For every document its periodic runs, the strongest of them, and a digest of the text without repetitions."""
+    found = periodic_runs.collapse_repetitions(docs)
+    # The greatest length / period, compared without dividing; the runs come by start and period.
+    nothing = F.lit(None).cast("struct<start:bigint,length:bigint,period:bigint>")
+    stronger = F.reduce("runs", nothing, lambda best, run: F.when(best.isNull() | (run.length * best.period > best.length * run.period), run).otherwise(best))
+    listed = F.array_join(F.transform("runs", lambda run: F.concat(F.concat_ws(",", run.start, run.length, run.period), F.lit("\n"))), "")
+    return found.withColumn("strongest", stronger).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "strongest.*",
+        F.floor(F.expr("1000 * strongest.length div strongest.period")).alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def compressed_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's code of four bytes and what the code loses, by vector and by label."""
+    codes, codebooks = vector_codes.compress(table(spark, tables_dir, "embeddings"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return codes.select(F.col("id").alias("vec_id"), F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def word_vocabulary() -> str:
+    """The vocabulary of lower-case words in the folder that ``TOKENIZER_DIR`` names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        return file.read()
+
+
+def word_encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document the number of its tokens, and digests of their ids and of the text decoded from them."""
+    vocabulary = word_vocabulary()
+    encoded = word_encoding.encode(table(spark, tables_dir, "documents"), vocabulary)
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(word_encoding.decode(F.col("ids"), vocabulary), 256).alias("decoded_sha256"),
+    )

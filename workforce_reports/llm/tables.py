@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from workforce_reports.plans.workspace import run_dir
@@ -40,3 +43,16 @@ class Scratch:
 def same(left: DataFrame, right: DataFrame, *names: str) -> Column:
     """Join condition: equal in all ``names``, where null equals null."""
     return reduce(Column.__and__, (left[n].eqNullSafe(right[n]) for n in names))
+
+
+def in_small_parts(texts: pa.Array, size: int = 4_000_000) -> Iterator[tuple[int, int]]:
+    """Start and length of parts of a batch that hold at most ``size`` bytes of text, or a single longer one."""
+    lengths = pc.fill_null(pc.binary_length(texts), 0).to_pylist()
+    start, held = 0, 0
+    for at, length in enumerate(lengths):
+        if held + length > size and at > start:
+            yield start, at - start
+            start, held = at, 0
+        held += length
+    if len(lengths) > start:
+        yield start, len(lengths) - start
