@@ -43,15 +43,16 @@ def without_white_space(text: Column) -> Column:
     return F.translate(F.coalesce(text, F.lit("")), WHITE_SPACE, "")
 
 
-def find_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def find_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", scratch: Scratch | None = None) -> DataFrame:
     """One row per row of ``docs``: id, keep_id, group_size and text_sha256 of the text without white space.
 
     Texts are equal if they are without white space; null counts as empty, and all empty texts are
     equal.  Of equal texts the one with the most characters stays, of those the smallest id.  Rows that
     repeat an id and its text count as copies but stay or go together.  A row without an id is nobody's
     copy: its keep_id is null and its group_size 1.  An empty table gives an empty result.
+    The result reads tables in ``scratch``; a caller that passes one clears it after writing the result.
     """
-    scratch = Scratch(docs.sparkSession, "exact-copies")
+    scratch = scratch or Scratch(docs.sparkSession, "exact-copies")
     digits = [Digit(number) for number in range(DIGITS)]
     plain = docs.select(docs[key].alias("id"), F.coalesce(F.length(docs[text]), F.lit(0)).alias("characters"), without_white_space(docs[text]).alias("plain"))
     content = F.to_binary("plain", F.lit("utf-8"))

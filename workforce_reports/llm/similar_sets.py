@@ -2,8 +2,8 @@
 
 Candidates come from signatures over parts of the shingle domain.  If two sets overlap enough, few
 shingles differ; the domain is cut into so many parts that one part holds at most one difference.  Each
-part has three cells, and leaving one cell out gives a signature of the other two, so the two sets
-share a signature.  How many parts it takes depends on the sets' size, so sets are compared within bands
+part has two cells, and each cell's content is a signature, so the two sets share the signature of the
+cell that the difference leaves alone.  How many parts it takes depends on the sets' size, so sets are compared within bands
 of size; a set near a band's upper end also takes part in the next band.
 
 Empty signatures would tie unlike sets together, so none is used.  Each band has spare parts: a set with
@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from workforce_reports.llm.components import connected_components, smallest_reachable
 from workforce_reports.llm.tables import Scratch
 
-CELLS = 3
+CELLS = 2
 CROWD = 8
 CUTS = 64
 STRETCH = 1 << 20
@@ -111,7 +111,7 @@ class Bands:
             differences = self.differences(band)
             if not differences:
                 continue  # linked sets are equal here
-            spare = differences // 16
+            spare = differences // 8
             parts = differences // 2 + 1 + spare
             content = mixed(hashes, 11)
             halves = [(half & np.uint64(0xFFFFFFFF)).astype("float64") for half in (content, content >> np.uint64(32))]
@@ -268,15 +268,16 @@ def compare_blocks(percent: int) -> Callable[[tuple, pd.DataFrame], pd.DataFrame
     return run
 
 
-def link_similar_texts(docs: DataFrame, percent: int = 80, words: int = 5, key: str = "doc_id", text: str = "text") -> DataFrame:
+def link_similar_texts(docs: DataFrame, percent: int = 80, words: int = 5, key: str = "doc_id", text: str = "text", scratch: Scratch | None = None) -> DataFrame:
     """Rows (id, size, component): the number of distinct shingles and the smallest id reachable over links.
 
     A shingle is ``words`` words in a row, split at ASCII white space with A-Z lower-cased; a shorter text
     is one shingle.  Two texts link when they share at least ``percent`` percent of all shingles they hold.
     Null texts and those without words link with nothing.  Rows that repeat an id appear as often as they
-    do; a row without an id has no component of its own.  An empty table gives an empty result.
+    do; a row without an id has no component of its own.  An empty table gives an empty result.  The result
+    reads tables in ``scratch``; a caller that passes one clears it after writing the result.
     """
-    scratch = Scratch(docs.sparkSession, "similar-texts")
+    scratch = scratch or Scratch(docs.sparkSession, "similar-texts")
     rows = docs.select(docs[key].cast("long").alias("id"), docs[text].alias("text"))
     described = scratch.save(rows.mapInArrow(describe_sets(words), "id long, size long, set long, parity binary"), "described")
 
@@ -296,6 +297,8 @@ def link_similar_texts(docs: DataFrame, percent: int = 80, words: int = 5, key:
     meeting = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "component", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"), "block", "id", "shingles"
     )
+    # Without a shuffle of its own, the grouping would keep all blocks of a cluster where the join by cluster put them.
+    meeting = meeting.repartition("component", "one", "two")
     links = scratch.save(meeting.groupBy("component", "one", "two").applyInPandas(compare_blocks(percent), "a long, b long"), "links")
 
     linked = connected_components(links, scratch, "component").withColumnRenamed("id", "first")

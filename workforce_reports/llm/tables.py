@@ -39,15 +39,20 @@ class Scratch:
                 path.getFileSystem(conf).delete(path, True)
                 self.written.remove(name)
 
+    def clear(self) -> None:
+        """Delete all tables of this run, once what was derived from them is written elsewhere."""
+        self.drop(*sorted(self.written))
+
 
 def same(left: DataFrame, right: DataFrame, *names: str) -> Column:
     """Join condition: equal in all ``names``, where null equals null."""
     return reduce(Column.__and__, (left[n].eqNullSafe(right[n]) for n in names))
 
 
-def in_small_parts(texts: pa.Array, size: int = 4_000_000) -> Iterator[tuple[int, int]]:
-    """Start and length of parts of a batch that hold at most ``size`` bytes of text, or a single longer one."""
-    lengths = pc.fill_null(pc.binary_length(texts), 0).to_pylist()
+def in_small_parts(rows: pa.Array, size: int = 4_000_000) -> Iterator[tuple[int, int]]:
+    """Start and length of parts of a batch with at most ``size`` bytes of text or elements of lists, or a single longer row."""
+    length_of = pc.list_value_length if pa.types.is_list(rows.type) else pc.binary_length
+    lengths = pc.fill_null(length_of(rows), 0).to_pylist()
     start, held = 0, 0
     for at, length in enumerate(lengths):
         if held + length > size and at > start:

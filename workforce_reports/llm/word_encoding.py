@@ -11,6 +11,7 @@ remembers the words it has encoded, up to ``REMEMBERED``; then it forgets them a
 
 from __future__ import annotations
 
+import gc
 import json
 import unicodedata
 from collections.abc import Callable, Iterator
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from workforce_reports.llm.tables import in_small_parts
 
-REMEMBERED = 600_000
+REMEMBERED = 300_000
 
 # The characters that stand for the 256 bytes in byte-level vocabularies: printable bytes for themselves,
 # the others for the code points from 256 on.
@@ -192,8 +193,15 @@ class WordVocabulary:
         if len(self.known) + len(stretches) > REMEMBERED:
             self.forget()
         new = {stretch: self.words(stretch) for stretch in stretches.difference(self.known)}
-        ids = self.encode_words({word for words in new.values() for word in words}.difference(self.special))
-        ids |= {special: (i,) for special, i in self.special.items()}
+        words = {word for words in new.values() for word in words}
+        # A plain word is a stretch of its own, so that earlier batches may know it.
+        ids = {special: (i,) for special, i in self.special.items()} | {word: self.known[word] for word in words if word in self.known and word.isascii()}
+        # Neither trie nor tables refer back to themselves; searching them for cycles again and again would only cost time.
+        gc.disable()
+        try:
+            ids |= self.encode_words(words.difference(ids))
+        finally:
+            gc.enable()
         self.known |= {stretch: ids[words[0]] if len(words) == 1 else tuple(i for word in words for i in ids[word]) for stretch, words in new.items()}
         return [list(chain.from_iterable(map(self.known.__getitem__, stretches))) for stretches in split]
 
@@ -228,18 +236,19 @@ def encode(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "t
 def decode(ids: Column, vocabulary: str) -> Column:
     """The tokens of each list of ids, joined by spaces as the library does; null for null."""
     described = json.loads(vocabulary)
-    named = described["model"]["vocab"] | {token["content"]: token["id"] for token in described["added_tokens"]}
-    tokens = [None] * (max(named.values()) + 1)
-    for token, i in named.items():
-        tokens[i] = token
+    ids_of = described["model"]["vocab"] | {token["content"]: token["id"] for token in described["added_tokens"]}
+    token_of = {i: token for token, i in ids_of.items()}
+    named = pa.array([token_of.get(i) for i in range(max(token_of) + 1)], pa.large_string())
 
-    @F.arrow_udf("string")
-    def texts(lists: pa.Array) -> pa.Array:
-        spelled = pa.array(tokens, pa.large_string()).take(lists.flatten())
+    def joined(lists: pa.Array) -> pa.Array:
         sizes = pc.fill_null(pc.list_value_length(lists), 0)
         ends = pc.cumulative_sum(sizes.cast(pa.int64()))
-        listed = pa.LargeListArray.from_arrays(pa.concat_arrays([pa.array([0], pa.int64()), ends]), spelled)
-        joined = pc.binary_join(listed, pa.scalar(" ", pa.large_string()))
-        return pc.if_else(lists.is_valid(), joined, None).cast(pa.string())
+        spelled = pa.LargeListArray.from_arrays(pa.concat_arrays([pa.array([0], pa.int64()), ends]), named.take(lists.flatten()))
+        return pc.if_else(lists.is_valid(), pc.binary_join(spelled, pa.scalar(" ", pa.large_string())), None).cast(pa.string())
+
+    @F.arrow_udf("string")
+    def texts(lists: pa.Array) -> pa.Array:
+        parts = [joined(lists.slice(start, size)) for start, size in in_small_parts(lists, 1_000_000)]
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
 
     return texts(ids)
