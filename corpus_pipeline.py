@@ -22,18 +22,23 @@ def without_toxic_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -
     return docs.where(toxicity.toxicity_score(model, docs["text"]) < queries.TOXIC_FROM)
 
 
+def without(docs: DataFrame, copies: DataFrame, scratch: Scratch) -> DataFrame:
+    """The documents whose ids are not among ``copies``; the tables that led to these are deleted."""
+    dropped = Scratch(docs.sparkSession, "dropped").save(copies.select(F.col("id").alias("dropped_id")), "ids")
+    scratch.clear()
+    return docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")
+
+
 def without_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group with equal text; a row without an id stays."""
-    found = exact_copies.find_copies(docs)
-    dropped = found.where("id <> keep_id").select(F.col("id").alias("dropped_id"))
-    return docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")
+    scratch = Scratch(spark, "exact-copies")
+    return without(docs, exact_copies.find_copies(docs, scratch=scratch).where("id <> keep_id"), scratch)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of texts that share 80 percent of their five-word shingles; a row without an id stays."""
-    linked = similar_sets.link_similar_texts(docs, percent=80, words=5)
-    dropped = linked.where("id <> component").select(F.col("id").alias("dropped_id"))
-    return docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")
+    scratch = Scratch(spark, "near-copies")
+    return without(docs, similar_sets.link_similar_texts(docs, percent=80, words=5, scratch=scratch).where("id <> component"), scratch)
 
 
 def mixed_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
