@@ -434,6 +434,13 @@ def reports_from_csv_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def refresh_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The scheduled report run on all call and sales deliveries."""
+    root = run_dir(spark, "refresh_reports")
+    calls, sales = (read_table(spark, tables_dir, name) for name in (CALLS_DELIVERIES_TABLE, SALES_DELIVERIES_TABLE))
+    return jobs.refresh_reports(spark, calls, sales, f"{root}/state", f"{root}/reports")
+
+
 def validate_calls_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Split the calls extract into clean and quarantine tables and return the counts."""
     root = run_dir(spark, "validate_calls_job")

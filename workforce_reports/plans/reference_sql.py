@@ -499,3 +499,13 @@ SELECT id, extracted_at AS valid_from, lead(extracted_at) OVER (PARTITION BY id
        area, calls_made, calls_successful, name, address, sales_amount
 FROM changes
 """
+
+REFRESH_REPORTS_SQL = f"""
+WITH view AS (
+  SELECT vc.id, vc.area, vc.calls_made, vc.calls_successful, vs.name, vs.address, vs.sales_amount
+  FROM ({_LATEST_CALLS.replace("staff_calls", "calls_deliveries")}) vc
+  JOIN ({_LATEST_SALES.replace("staff_sales", "sales_deliveries")}) vs ON vc.id = vs.id
+)
+""" + REPORTS_FROM_TABLES_SQL.removeprefix(_VIEW)
+
+STREAM_TOP_PERFORMERS_SQL = TOP_PERFORMERS_SQL.replace("staff_calls", "calls_deliveries").replace("staff_sales", "sales_deliveries")
