@@ -5,6 +5,7 @@ from __future__ import annotations
 import glob
 import os
 import shutil
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from workforce_reports.operators import reports
 from workforce_reports.operators.contracts import CALLS_CONTRACT, SALES_CONTRACT
 from workforce_reports.operators.snapshots import CALLS_ORDER, CALLS_SNAPSHOT_COLUMNS, latest_rows
 from workforce_reports.operators.validation import validate
+from workforce_reports.streaming.performers import PerformerState
 
 
 def _land(spark, df, landing, staging, name):
@@ -89,3 +91,52 @@ def test_streams_survive_a_restart(spark, tables_root, scratch):
     want_breakdown = reports.department_breakdown(reports.employee_view(cv.valid, sv.valid)).collect()
     assert_same_rows(breakdown.collect(), want_breakdown)
     assert_same_rows(breakdown2.collect(), want_breakdown)
+
+
+def test_later_rows_push_earlier_top_performers_out(spark, tables_root, scratch):
+    tables = {name: spark.read.parquet(f"{tables_root}/sf0.01/{name}_deliveries.parquet") for name in ("calls", "sales")}
+
+    def deliver(name, months):
+        for month in months:
+            _land(spark, tables[name].where(F.col("source_file").contains(month)), f"{scratch}/landing/{name}", f"{scratch}/staging", f"{name}-{month}")
+
+    def run():
+        return streaming.run_top_performers(*_streams(spark, scratch), f"{scratch}/state", f"{scratch}/checkpoint").collect()
+
+    def expected(calls_months, sales_months):
+        delivered = [tables[name].where(F.col("source_file").rlike("|".join(m))) for name, m in (("calls", calls_months), ("sales", sales_months))]
+        return reports.top_performers(reports.employee_view(validate(delivered[0], CALLS_CONTRACT).valid, validate(delivered[1], SALES_CONTRACT).valid)).collect()
+
+    # Calls of one month meet sales of others first; the rest follows after a restart.
+    deliver("calls", ["2025-03"])
+    deliver("sales", ["2025-01", "2025-03"])
+    first = run()
+    assert_same_rows(first, expected(["2025-03"], ["2025-01", "2025-03"]))
+    deliver("calls", ["2025-01", "2025-02"])
+    deliver("sales", ["2025-02"])
+    months = ["2025-01", "2025-02", "2025-03"]
+    second = run()
+    assert_same_rows(second, expected(months, months))
+    assert set(first) - set(second), "some earlier winners are gone"
+
+
+def test_a_repeated_micro_batch_counts_once(spark, scratch):
+    # Made-up rows: employee 1 in two departments, employee 2 without calls.
+    rows = "id bigint, area string, success_rate_pct double, sales_amount double, rows bigint"
+    first = spark.createDataFrame([(1, "IT", 50.0, None, 2), (1, None, None, 9.0, 1), (2, "IT", None, None, 1)], rows)
+    second = spark.createDataFrame([(1, None, None, 9.0, 3), (2, None, None, 5.0, 1), (1, "HR", 10.0, None, 1)], rows)
+    state = PerformerState(spark, f"{scratch}/state")
+    state.record(first, 0)
+    state.record(first, 0)
+    assert [tuple(r) for r in state.top_performers(3).collect()] == [(1, "IT", 50.0, 9.0, 1)] * 2
+    # The pairs are stored, then the run stops before the rows are.
+    state.rows.merge, merge = None, state.rows.merge
+    try:
+        state.record(second, 1)
+    except TypeError:
+        pass
+    state.rows.merge = merge
+    state.record(second, 1)
+    assert Counter(tuple(r) for r in state.top_performers(7).collect()) == Counter(
+        {(1, "IT", 50.0, 9.0, 1): 6, (1, "HR", 10.0, 9.0, 1): 3, (2, "IT", None, 5.0, 7): 1}
+    )

@@ -549,10 +549,13 @@ def employee_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Streams ------------------------------------------------------------------------------------------
 
 
-def _streams(spark: SparkSession, tables_dir: str):
-    """The two extracts read as streams of rows."""
-    calls = streaming.read_extract_stream(spark, table_glob(tables_dir, CALLS_TABLE), streaming.CALLS_SCHEMA)
-    sales = streaming.read_extract_stream(spark, table_glob(tables_dir, SALES_TABLE), streaming.SALES_SCHEMA)
+FILES_PER_BATCH = 100
+
+
+def _streams(spark: SparkSession, tables_dir: str, calls_table: str = CALLS_TABLE, sales_table: str = SALES_TABLE):
+    """The two extracts read as streams of rows; a backlog arrives in batches of so many files."""
+    calls = streaming.read_extract_stream(spark, table_glob(tables_dir, calls_table), streaming.CALLS_SCHEMA, FILES_PER_BATCH)
+    sales = streaming.read_extract_stream(spark, table_glob(tables_dir, sales_table), streaming.SALES_SCHEMA, FILES_PER_BATCH)
     return calls, sales
 
 
@@ -587,3 +590,10 @@ def stream_department_breakdown(spark: SparkSession, tables_dir: str) -> DataFra
     return streaming.run_department_breakdown(
         calls, sales, f"{root}/state", f"{root}/checkpoint", report_path=f"{root}/report"
     )
+
+
+def stream_top_performers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The top three performers per department kept up to date from two streams of deliveries."""
+    root = run_dir(spark, "stream_top_performers")
+    calls, sales = _streams(spark, tables_dir, CALLS_DELIVERIES_TABLE, SALES_DELIVERIES_TABLE)
+    return streaming.run_top_performers(calls, sales, f"{root}/state", f"{root}/checkpoint")

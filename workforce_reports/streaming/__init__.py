@@ -10,6 +10,7 @@ from workforce_reports.streaming.jobs import (
     run_rejected_rows,
     run_validation_summary,
 )
+from workforce_reports.streaming.performers import run_top_performers
 
 __all__ = [
     "CALLS_SCHEMA",
@@ -19,5 +20,6 @@ __all__ = [
     "run_department_breakdown",
     "run_latest_calls",
     "run_rejected_rows",
+    "run_top_performers",
     "run_validation_summary",
 ]

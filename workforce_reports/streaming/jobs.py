@@ -69,7 +69,8 @@ def read_extract_stream(
     return reader.parquet(path)
 
 
-def _start(writer, trigger: dict | None) -> StreamingQuery:
+def start_stream(writer, trigger: dict | None) -> StreamingQuery:
+    """Start a query; with a trigger that ends by itself, wait for it."""
     trigger = trigger or {"availableNow": True}
     query = writer.trigger(**trigger).start()
     if trigger.get("availableNow") or trigger.get("once"):
@@ -115,7 +116,7 @@ def run_validation_summary(
         .foreachBatch(replace_result)
         .option("checkpointLocation", checkpoint)
     )
-    _start(writer, trigger)
+    start_stream(writer, trigger)
     spark = calls.sparkSession
     return spark.read.parquet(output_path).select("dataset", "rows", "valid", "rejected")
 
@@ -139,7 +140,7 @@ def run_rejected_rows(
         .option("path", quarantine_path)
         .option("checkpointLocation", checkpoint)
     )
-    _start(writer, trigger)
+    start_stream(writer, trigger)
     return calls.sparkSession.read.parquet(quarantine_path)
 
 
@@ -174,7 +175,7 @@ def run_latest_calls(
             batch.unpersist()
 
     writer = calls.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
-    _start(writer, trigger)
+    start_stream(writer, trigger)
     return table.current()
 
 
@@ -251,7 +252,7 @@ def run_department_breakdown(
             report.coalesce(1).write.mode("overwrite").parquet(report_path)
 
     writer = sums.writeStream.outputMode("update").foreachBatch(record).option("checkpointLocation", checkpoint)
-    _start(writer, trigger)
+    start_stream(writer, trigger)
     if report_path is not None:
         return spark.read.parquet(report_path).orderBy(
             F.col("sales_amount").desc(), F.col("success_rate_pct").desc(), F.col("area").asc()
