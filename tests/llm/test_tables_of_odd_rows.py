@@ -11,12 +11,12 @@ import corpus_pipeline
 from workforce_reports.llm import credentials, exact_copies, licences, mixture, pieces, queries, shards, similar_sets, similar_vectors, url_rules
 from workforce_reports.plans.workspace import run_dir
 
-DOCS = "doc_id bigint, text string, lang string, source string, n_chars bigint, id int, `row` int, component string, copies string"
+DOCS = "doc_id bigint, text string, lang string, source string, n_chars bigint, id int, `row` int, component string, copies string, leaf_lang string"
 LONG = "word other third fourth fifth " * 8000
 
 
 def documents(spark, rows):
-    return spark.createDataFrame([(i, text, lang, source, None, 1, 2, "x", "y") for i, text, lang, source in rows], DOCS)
+    return spark.createDataFrame([(i, text, lang, source, None, 1, 2, "x", "y", "z") for i, text, lang, source in rows], DOCS)
 
 
 ODD = [
@@ -30,7 +30,7 @@ def operators(spark):
         "credentials": credentials.find_secrets,
         "copies": exact_copies.find_copies,
         "licences": lambda docs: licences.find_licences(docs, licences.known_licences()),
-        "mixture": lambda docs: mixture.mix(docs.drop("copies"), queries.mixture_levels(), queries.MIXTURE_WEIGHTS, 0.5),
+        "mixture": lambda docs: mixture.mix(docs, queries.mixture_levels(), queries.MIXTURE_WEIGHTS, 0.5),
         "pieces": lambda docs: pieces.encode(docs, queries.piece_model()),
         "shards": lambda docs: shards.assign_shards(docs, f"{run_dir(spark, 'shards')}/map", 3),
         "similar texts": similar_sets.link_similar_texts,
@@ -50,7 +50,7 @@ def test_operators_take_odd_and_empty_tables(spark, name):
 def test_stages_keep_the_columns_and_take_odd_tables(spark, tmp_path):
     spark.createDataFrame([(3, 0), (5, 1), (None, 1), (7, None)], "doc_id bigint, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
     for rows in (ODD, []):
-        docs = documents(spark, rows).drop("copies")
+        docs = documents(spark, rows)
         kept = []
         for name, stage in corpus_pipeline.STAGES[:-1]:
             result = stage(spark, docs, str(tmp_path))
@@ -61,6 +61,11 @@ def test_stages_keep_the_columns_and_take_odd_tables(spark, tmp_path):
             assert kept[2] == [1, 2, 3, 5, 6], "texts without words are nobody's near copies"
 
 
+def test_mixture_keeps_columns_named_like_its_own(spark):
+    rows = operators(spark)["mixture"](documents(spark, ODD)).collect()
+    assert {r["leaf_lang"] for r in rows} == {"z"} and all(isinstance(r["copies"], int) for r in rows)
+
+
 def test_pipeline_runs_end_to_end(spark, tables_root):
     result = corpus_pipeline.run(spark, os.path.join(tables_root, "sf0.001"))
     assert result.columns == ["doc_id", "ids"] and 0 < result.count() < 200

@@ -48,41 +48,46 @@ def find_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", scratc
 
     Texts are equal if they are without white space; null counts as empty, and all empty texts are
     equal.  Of equal texts the one with the most characters stays, of those the smallest id.  Rows that
-    repeat an id and its text count as copies but stay or go together.  A row without an id is nobody's
-    copy: its keep_id is null and its group_size 1.  An empty table gives an empty result.
+    repeat an id are told apart by their texts; with equal texts they count as copies but share their keep_id.
+    A row without an id is nobody's copy: its keep_id is null and its group_size 1.  An empty table gives an
+    empty result.
     The result reads tables in ``scratch``; a caller that passes one clears it after writing the result.
     """
     scratch = scratch or Scratch(docs.sparkSession, "exact-copies")
     digits = [Digit(number) for number in range(DIGITS)]
     plain = docs.select(docs[key].alias("id"), F.coalesce(F.length(docs[text]), F.lit(0)).alias("characters"), without_white_space(docs[text]).alias("plain"))
     content = F.to_binary("plain", F.lit("utf-8"))
-    table = scratch.save(plain.select("id", "characters", F.sha2(content, 256).alias("text_sha256"), *[digit.of(content) for digit in digits]), "digits")
+    # Ids may repeat, so a number of its own names each row from here on.
+    numbered = plain.select(
+        F.monotonically_increasing_id().alias("row"), "id", "characters", F.sha2(content, 256).alias("text_sha256"), *[digit.of(content) for digit in digits]
+    )
+    table = scratch.save(numbered, "digits")
 
     open_groups, ended = None, []
     for digit in digits:
-        rows = table.select("id", F.col(f"digit_{digit.number}").alias("digit")).where("id is not null and digit is not null")
+        rows = table.where("id is not null").select("row", F.col(f"digit_{digit.number}").alias("digit")).where("digit is not null")
         # Open texts and groups grow with the corpus, so these joins shuffle at any size instead of changing their plan at one.
         if open_groups is None:
             rows = rows.withColumn("was", F.lit(0).cast("long"))
         else:
-            rows = scratch.save(rows.join(open_groups.hint("merge"), "id"), f"open-{digit.number}")
-        groups = rows.groupBy("was", "digit").agg(F.min("id").alias("together"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+            rows = scratch.save(rows.join(open_groups.hint("merge"), "row"), f"open-{digit.number}")
+        groups = rows.groupBy("was", "digit").agg(F.min("row").alias("together"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
         groups = scratch.save(groups, f"groups-{digit.number}")
-        split = rows.join(groups.hint("merge"), ["was", "digit"]).select("id", F.col("together").alias("was"), (F.octet_length("digit") < digit.width).alias("ended"))
-        split = scratch.save(split.distinct(), f"split-{digit.number}")
-        ended.append(split.where("ended").select("id", "was"))
-        open_groups = split.where("not ended").select("id", "was")
+        split = rows.join(groups.hint("merge"), ["was", "digit"]).select("row", F.col("together").alias("was"), (F.octet_length("digit") < digit.width).alias("ended"))
+        split = scratch.save(split, f"split-{digit.number}")
+        ended.append(split.where("ended").select("row", "was"))
+        open_groups = split.where("not ended").select("row", "was")
         if open_groups.isEmpty():
             break
 
     members = ended[0]
     for more in ended[1:]:
         members = members.unionByName(more)
-    measured = table.select("id", "characters").join(members, "id")
+    measured = table.select("row", "id", "characters").join(members, "row")
     best = F.min(F.struct((-F.col("characters")).alias("fewest"), "id"))["id"]
     kept = scratch.save(measured.groupBy("was").agg(best.alias("keep_id"), F.count(F.lit(1)).alias("group_size")), "kept")
     return (
-        table.select("id", "text_sha256")
-        .join(members.join(kept, "was").drop("was"), "id", "left")
+        table.select("row", "id", "text_sha256")
+        .join(members.join(kept, "was").drop("was"), "row", "left")
         .select("id", F.coalesce("keep_id", "id").alias("keep_id"), F.coalesce("group_size", F.lit(1)).alias("group_size"), "text_sha256")
     )

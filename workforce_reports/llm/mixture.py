@@ -118,9 +118,12 @@ def mix(
     seed: int = 0,
     key: str = "doc_id",
     text: str = "text",
+    copies: str = "copies",
 ) -> DataFrame:
     """``docs`` with the long column ``copies``: how often each row goes into the mixture (0: not at all).
 
+    Another column of that name gives way.
+
     ``levels`` names the tree's levels from the root down with the column each is read from,
     ``weights`` holds each level's weights among siblings.  The budget is ``budget_share`` of all words.
     A row that crosses its leaf's budget is taken if that lands nearer to the budget, else later rows are tried.
@@ -170,7 +173,10 @@ def mix(
     for depth in range(len(node), -1, -1):
         cuts = fill(rows, cuts, node, depth, scratch)
 
-    placed = docs.withColumns(dict(zip(node, levels.values(), strict=True)))
-    copies = F.col("c.epochs") + in_last_epoch(seeded_order(F.col(f"d.{key}"), seed)).cast("int")
+    # The input's columns stay in one struct, so that none can be mistaken for a column used here.
+    row = F.struct(*[docs[f"`{name}`"] for name in docs.columns]).alias("row")
+    placed = docs.select(row, order.alias("order"), *leaf)
+    taken = F.col("epochs") + in_last_epoch(F.col("order")).cast("int")
     mixed = placed.alias("d").join(cuts.alias("c"), same(placed, cuts, *node))
-    return mixed.select(*[F.col(f"d.`{c}`") for c in docs.columns], copies.cast("long").alias("copies"))
+    kept = [F.col("row").getField(name).alias(name) for name in docs.columns if name.lower() != copies.lower()]
+    return mixed.select(*kept, taken.cast("long").alias(copies))
