@@ -43,8 +43,11 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def mixed_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents that make up the target mixture of domains, languages and sources."""
-    mixed = mixture.mix(docs, queries.mixture_levels(), queries.MIXTURE_WEIGHTS, budget_share=MIXTURE_SHARE, max_epochs=1, seed=17)
-    return mixed.where("copies > 0").drop("copies")
+    copies = "copies"
+    while copies in map(str.lower, docs.columns):
+        copies += "_"
+    mixed = mixture.mix(docs, queries.mixture_levels(), queries.MIXTURE_WEIGHTS, budget_share=MIXTURE_SHARE, max_epochs=1, seed=17, copies=copies)
+    return mixed.where(F.col(copies) > 0).drop(copies)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
