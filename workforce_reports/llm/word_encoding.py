@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from workforce_reports.llm.tables import in_small_parts
 
-REMEMBERED = 300_000
+REMEMBERED = 250_000
 
 # The characters that stand for the 256 bytes in byte-level vocabularies: printable bytes for themselves,
 # the others for the code points from 256 on.
@@ -81,14 +81,19 @@ class WordVocabulary:
         self.beginnings = {""} | {token[:size] for token in (t.removesuffix(self.end) for t in self.ids) for size in range(1, len(token) + 1)}
         self.special_texts = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
         self.word_pattern = regex.compile(described["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        self.tails: dict[str, Tail] = {}
         self.forget()
 
     def forget(self) -> None:
         self.known: dict[str, tuple[int, ...]] = {}
         self.fitting: dict[int, bool] = {}
-        self.tails: dict[str, Tail] = {}
         self.spines: dict[str, tuple[list[tuple[str, int]], list[tuple[str, int]]]] = {}
 
+    def close(self) -> None:
+        """Untie the tails, which refer to each other, so that their memory is free at once."""
+        for tail in self.tails.values():
+            tail.clear()
+
     def edges(self, token: str) -> tuple[list[tuple[str, int]], list[tuple[str, int]]]:
         """What lay at a token's left and right edge while it was merged, each with the place of the rule that ended it."""
         found = self.spines.get(token)
@@ -196,7 +201,7 @@ class WordVocabulary:
         words = {word for words in new.values() for word in words}
         # A plain word is a stretch of its own, so that earlier batches may know it.
         ids = {special: (i,) for special, i in self.special.items()} | {word: self.known[word] for word in words if word in self.known and word.isascii()}
-        # Neither trie nor tables refer back to themselves; searching them for cycles again and again would only cost time.
+        # A trie does not refer back to itself; searching its many nodes for cycles again and again would only cost time.
         gc.disable()
         try:
             ids |= self.encode_words(words.difference(ids))
@@ -211,12 +216,15 @@ def encode_texts(vocabulary: str) -> Callable[[Iterator[pa.RecordBatch]], Iterat
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordVocabulary(vocabulary)
-        for batch in batches:
-            texts = batch.column(batch.num_columns - 1)
-            for start, size in in_small_parts(texts):
-                part = batch.slice(start, size)
-                ids = pa.array(words.encode(texts.slice(start, size).to_pylist()), pa.list_(pa.int32()), size=size)
-                yield pa.RecordBatch.from_arrays([*part.columns[:-1], ids], names=[*part.schema.names[:-1], "ids"])
+        try:
+            for batch in batches:
+                texts = batch.column(batch.num_columns - 1)
+                for start, size in in_small_parts(texts):
+                    part = batch.slice(start, size)
+                    ids = pa.array(words.encode(texts.slice(start, size).to_pylist()), pa.list_(pa.int32()), size=size)
+                    yield pa.RecordBatch.from_arrays([*part.columns[:-1], ids], names=[*part.schema.names[:-1], "ids"])
+        finally:
+            words.close()
 
     return run
 
