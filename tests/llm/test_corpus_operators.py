@@ -163,23 +163,58 @@ def test_linked_sets_share_a_signature():
             assert len(np.intersect1d(bands.signatures(one), bands.signatures(other)))
 
 
-def test_similar_texts_equal_brute_force(spark):
-    rnd = random.Random(8)
-    words = [f"w{i}" for i in range(300)]
+def similar_by_brute_force(texts):
+    """Size and smallest reachable position of every text, for five words and 80 percent."""
+    sets = [{tuple(t.split()[i : i + 5]) for i in range(max(1, len(t.split()) - 4))} for t in texts]
+    links = [[j for j, other in enumerate(sets) if 100 * len(one & other) >= 80 * len(one | other)] for one in sets]
+    reach, before = list(range(len(texts))), None
+    while reach != before:
+        before = reach
+        reach = [min(before[j] for j in linked) for linked in links]
+    return [(i, len(s), reach[i]) for i, s in enumerate(sets)]
+
+
+def changing_texts(rnd, words, lengths, count, shared=""):
+    """``count`` texts, each with five versions that drift away from it word by word, all after a ``shared`` passage."""
     texts = []
-    for _ in range(25):
-        text = rnd.choices(words, k=rnd.randint(1, 120))
+    for _ in range(count):
+        text = rnd.choices(words, k=rnd.randint(*lengths))
         for _ in range(6):
-            texts.append(" ".join(text))
+            texts.append(f"{shared} {' '.join(text)}")
             text = list(text)
             text[rnd.randrange(len(text))] = rnd.choice(words)
-    sets = [{tuple(t.split()[i : i + 5]) for i in range(max(1, len(t.split()) - 4))} for t in texts]
-    reach = list(range(len(texts)))
-    for _ in range(10):
-        for i, one in enumerate(sets):
-            reach[i] = min(reach[j] for j, other in enumerate(sets) if 100 * len(one & other) >= 80 * len(one | other))
+    return texts
+
+
+def test_similar_texts_equal_brute_force(spark):
+    rnd = random.Random(8)
+    texts = changing_texts(rnd, [f"w{i}" for i in range(300)], (1, 120), 25)
+    linked = similar_sets.link_similar_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"))
+    assert sorted(map(tuple, linked.collect())) == similar_by_brute_force(texts)
+
+
+@pytest.mark.parametrize("block", [1000, 16])
+def test_texts_with_a_passage_in_common_are_told_apart(spark, monkeypatch, block):
+    monkeypatch.setattr(similar_sets, "BLOCK_SETS", block)
+    rnd = random.Random(9)
+    words = [f"w{i}" for i in range(300)]
+    texts = changing_texts(rnd, words, (20, 90), 20, shared=" ".join(rnd.choices(words, k=100)))
     linked = similar_sets.link_similar_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"))
-    assert {r["id"]: (r["size"], r["component"]) for r in linked.collect()} == {i: (len(s), reach[i]) for i, s in enumerate(sets)}
+    assert sorted(map(tuple, linked.collect())) == similar_by_brute_force(texts)
+
+
+def test_an_id_on_two_texts_links_both(spark):
+    one, other = (" ".join(f"{letter}{i}" for i in range(40)) for letter in "ab")
+    rows = [(5, one), (5, other), (6, f"{one} end"), (7, f"{other} end"), (8, "something else")]
+    linked = similar_sets.link_similar_texts(spark.createDataFrame(rows, "doc_id int, text string"))
+    assert sorted((r["id"], r["component"]) for r in linked.collect()) == [(5, 5), (5, 5), (6, 5), (7, 5), (8, 8)]
+
+
+def test_blocks_of_one_cluster_go_to_tasks_of_their_own(spark):
+    rows = spark.range(100).selectExpr("1L AS component", "20 AS blocks", "id AS set", "1L AS size", "binary('') AS content")
+    met = similar_sets.meeting_blocks(rows.repartition("component"), "component").count()
+    plan = met._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"Exchange hashpartitioning\(component#\d+L?, one#\d+, two#\d+", plan)
 
 
 def test_similar_vectors_equal_brute_force(spark):

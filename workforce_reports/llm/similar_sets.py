@@ -13,19 +13,21 @@ cuts also goes through the other's last one, where they meet.
 
 Unlike texts also share signatures by chance.  Each set has a parity sketch, in which two sets differ in
 no more places than they differ in shingles, so pairs that differ in too many are not linked for sure and
-are left out.  Only where a signature is too crowded to look at all pairs do its texts stay together
-unseen.  What remains forms clusters, in which all overlaps are counted exactly, block by block.
+are left out.  Where many texts share a passage, a signature gets too crowded to list its pairs; there the
+sketches are compared block by block instead.  What remains forms clusters of texts that are alike, in which
+all overlaps are counted exactly, again block by block.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from workforce_reports.llm.components import connected_components, smallest_reachable
@@ -35,7 +37,7 @@ CELLS = 3
 CROWD = 8
 CUTS = 64
 STRETCH = 1 << 20
-BLOCK_SETS, BLOCK_SHINGLES, COLUMNS = 1000, 1_000_000, 4096
+BLOCK_SETS, BLOCK_BYTES, COLUMNS = 1000, 8_000_000, 4096
 WHITE_SPACE = re.compile(rb"[\x20\x09-\x0D]")
 IS_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 FOLDED = np.arange(256, dtype="uint64") + np.where((np.arange(256) >= 65) & (np.arange(256) <= 90), 32, 0).astype("uint64") + np.uint64(1)
@@ -138,11 +140,15 @@ def parity_sketch(hashes: np.ndarray) -> bytes:
     return np.packbits(odd.astype("uint8"), bitorder="little").tobytes()
 
 
+def folded(sketch: bytes, size: int) -> np.ndarray:
+    """The sketch that the same set has in a table of ``size`` bytes."""
+    return np.bitwise_xor.reduce(np.frombuffer(sketch, "uint8").reshape(-1, size), axis=0)
+
+
 def least_differences(one: bytes, other: bytes) -> int:
     """In how many shingles two sets differ at least; the larger sketch is folded to the smaller one's size."""
     size = min(len(one), len(other))
-    folded = [np.bitwise_xor.reduce(np.frombuffer(s, "uint8").reshape(-1, size), axis=0) for s in (one, other)]
-    return int(np.bitwise_count(folded[0] ^ folded[1]).sum())
+    return int(np.bitwise_count(folded(one, size) ^ folded(other, size)).sum())
 
 
 def each_text(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes | None]]]:
@@ -212,8 +218,64 @@ def drop_unlike_pairs(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iter
     return run
 
 
+def meeting_blocks(rows: DataFrame, *group: str) -> GroupedData:
+    """Bring every two blocks of a group together, each two in a task of their own.
+
+    ``rows`` holds the columns of ``group``, ``blocks`` (how many the group has), ``set``, ``size`` and ``content``.
+    """
+    block = F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int")
+    each = rows.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    pairs = each.select(*group, F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"), "block", "set", "size", "content")
+    # Without this, Spark would keep a partitioning by group, and all blocks of a large group in one task.
+    return pairs.repartition(*group, "one", "two").groupBy(*group, "one", "two")
+
+
+def number_of_blocks(held: Column) -> Column:
+    """How many blocks a group takes whose rows hold ``held`` bytes each."""
+    return F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK_SETS), F.ceil(F.sum(held) / BLOCK_BYTES)).cast("int").alias("blocks")
+
+
+def tied(sets: np.ndarray, one: np.ndarray, other: np.ndarray, linked: np.ndarray) -> pd.DataFrame:
+    """Tie each set to the smallest one that it reaches, from a matrix of links between the rows ``one`` and ``other``."""
+    left, right = np.nonzero(linked)
+    reach = smallest_reachable(sets, one[left], other[right])
+    moved = np.flatnonzero(reach != sets)
+    return pd.DataFrame({"a": sets[moved], "b": reach[moved]})
+
+
+def compare_sketches(percent: int) -> Callable[[tuple, pd.DataFrame], pd.DataFrame]:
+    """Tie the sets of two blocks whose sketches leave a link possible."""
+
+    def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        block, sizes = rows["block"].to_numpy(), rows["size"].to_numpy()
+        width = int(rows["content"].str.len().min())
+        sketches = np.stack([folded(s, width) for s in rows["content"]])
+        odd = np.bitwise_count(sketches).sum(axis=1, dtype="int64")
+        one, other = np.flatnonzero(block == key[-2]), np.flatnonzero(block == key[-1])
+        both = np.zeros((len(one), len(other)), dtype="float32")
+        for start in range(0, width, COLUMNS // 8):
+            bits = np.unpackbits(sketches[:, start : start + COLUMNS // 8], axis=1).astype("float32")
+            both += bits[one] @ bits[other].T
+        differing = odd[one][:, None] + odd[other][None, :] - 2 * both
+        allowed = (100 - percent) * (sizes[one][:, None] + sizes[other][None, :]) // (100 + percent)
+        return tied(rows["set"].to_numpy(), one, other, differing <= allowed)
+
+    return run
+
+
+def ties_in_crowds(crowds: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Ties (a, b) between the sets of each crowd (set, crowd) that may be linked.
+
+    Linked sets differ in size by one band at most, so each set meets those of its band and of the next.
+    """
+    band = F.floor(F.log(F.col("size").cast("double")) / (1.001 * math.log(100 / percent)))
+    placed = sets.join(crowds, "set").select("set", "size", F.col("parity").alias("content"), "crowd", F.explode(F.array(band, band + 1)).alias("band"))
+    blocks = placed.groupBy("crowd", "band").agg(number_of_blocks(F.octet_length("content")), F.count(F.lit(1)).alias("n")).where("n > 1")
+    return meeting_blocks(placed.join(blocks, ["crowd", "band"]), "crowd", "band").applyInPandas(compare_sketches(percent), "a long, b long")
+
+
 def candidate_links(signed: DataFrame, sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
-    """Pairs (a, b) that connect all sets which may be linked, from their signatures."""
+    """Pairs (a, b) of sets, from their signatures, that connect all sets which may be linked."""
     alike = Window.partitionBy("signature")
     shared = signed.withColumn("n", F.sum("sets").over(alike)).where("n > 1 or set <> twin")
     earlier = [F.lag("set", i).over(alike.orderBy("set")).alias(f"earlier_{i}") for i in range(1, CROWD)]
@@ -224,30 +286,32 @@ def candidate_links(signed: DataFrame, sets: DataFrame, percent: int, scratch: S
     sketches = sets.select("set", "size", "parity")
     seen = met.where("not unseen").join(sketches.toDF("a", "size_a", "parity_a"), "a").join(sketches.toDF("b", "size_b", "parity_b"), "b")
     possible = seen.select("a", "b", "size_a", "size_b", "parity_a", "parity_b").mapInArrow(drop_unlike_pairs(percent), "a long, b long")
-    return scratch.save(possible.unionByName(met.where("unseen").select("a", "b")), "candidates")
+    crowds = connected_components(met.where("unseen").select("a", "b"), scratch, "crowd").toDF("set", "crowd")
+    return scratch.save(possible.unionByName(ties_in_crowds(crowds, sets, percent)), "candidates")
 
 
 def list_shingles(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Replace the last column, text, by its shingles as bytes."""
+    """(component, blocks, set, size, text) to the same with the shingles as bytes; texts that aren't the set's are left out."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in each_text(batches):
-            listed = pa.array([shingles(text, words).tobytes() for text in texts], pa.binary())
-            yield pa.RecordBatch.from_arrays([*part.columns[:-1], listed], names=[*part.schema.names[:-1], "shingles"])
+            listed = [shingles(text, words) for text in texts]
+            own = [len(s) > 0 and set_key(s) == key for s, key in zip(listed, part.column("set").to_pylist(), strict=True)]
+            columns = [*part.columns[:-1], pa.array([s.tobytes() for s in listed], pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=[*part.schema.names[:-1], "content"]).filter(pa.array(own, pa.bool_()))
 
     return run
 
 
-def compare_blocks(percent: int) -> Callable[[tuple, pd.DataFrame], pd.DataFrame]:
-    """Count the overlaps within one block of a cluster or between two, and tie each set to the smallest id it reaches."""
+def compare_shingles(percent: int) -> Callable[[tuple, pd.DataFrame], pd.DataFrame]:
+    """Count the overlaps within one block of a cluster or between two, and tie the sets that are linked."""
 
     def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        ids, block = rows["id"].to_numpy(), rows["block"].to_numpy()
-        sizes = rows["shingles"].str.len().to_numpy() // 8
-        values = np.frombuffer(b"".join(rows["shingles"]), dtype="uint64")
+        block, sizes = rows["block"].to_numpy(), rows["size"].to_numpy()
+        values = np.frombuffer(b"".join(rows["content"]), dtype="uint64")
         _, column, times = np.unique(values, return_inverse=True, return_counts=True)
         shared = times[column] > 1
-        owner = np.repeat(np.arange(len(ids)), sizes)[shared]
+        owner = np.repeat(np.arange(len(rows)), sizes)[shared]
         column = np.unique(column[shared], return_inverse=True)[1]
         order = np.argsort(column, kind="stable")
         owner, column = owner[order], column[order]
@@ -255,15 +319,11 @@ def compare_blocks(percent: int) -> Callable[[tuple, pd.DataFrame], pd.DataFrame
         overlap = np.zeros((len(one), len(other)), dtype="float32")
         for start in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
             part = slice(*np.searchsorted(column, [start, start + COLUMNS]))
-            held = np.zeros((len(ids), COLUMNS), dtype="float32")
+            held = np.zeros((len(rows), min(COLUMNS, int(column[-1]) + 1 - start)), dtype="float32")
             held[owner[part], column[part] - start] = 1
             overlap += held[one] @ held[other].T
         union = sizes[one][:, None] + sizes[other][None, :] - overlap
-        left, right = np.nonzero(100 * overlap.astype("float64") >= percent * union)
-        left, right = one[left], other[right]
-        reach = smallest_reachable(ids, left, right)
-        moved = np.flatnonzero(reach != ids)
-        return pd.DataFrame({"a": ids[moved], "b": reach[moved]})
+        return tied(rows["set"].to_numpy(), one, other, 100 * overlap.astype("float64") >= percent * union)
 
     return run
 
@@ -284,21 +344,21 @@ def link_similar_texts(docs: DataFrame, percent: int = 80, words: int = 5, key:
     sets = described.where("set is not null").groupBy("set")
     sets = scratch.save(sets.agg(F.min("id").alias("first"), F.min("size").alias("size"), F.min("parity").alias("parity")), "sets")
     signed = rows.select("text").mapInArrow(sign_texts(words, percent), "signature long, set long, twin long, sets long")
-    clusters = connected_components(candidate_links(signed, sets, percent, scratch), scratch, "cluster")
-    members = scratch.save(sets.join(clusters.withColumnRenamed("id", "set"), "set").select(F.col("first").alias("id"), "component"), "members")
+    clusters = connected_components(candidate_links(signed, sets, percent, scratch), scratch, "cluster").toDF("set", "component")
+    members = sets.join(clusters, "set").select("set", "size", "component", F.col("first").alias("id"))
+    members = scratch.save(members, "members")
+    blocks = members.groupBy("component").agg(number_of_blocks(8 * F.col("size")))
+    members = scratch.save(members.join(blocks, "component"), "placed")
 
     # The members grow with the corpus, so the join shuffles at any size instead of changing its plan at one.
-    listed = rows.join(members.hint("merge"), "id").select("id", "component", "text").dropDuplicates(["id"])
-    listed = scratch.save(listed.mapInArrow(list_shingles(words), "id long, component long, shingles binary"), "listed")
-    sizes = listed.groupBy("component").agg(F.count(F.lit(1)).alias("n"), F.sum(F.octet_length("shingles") / 8).alias("held"))
-    blocks = F.greatest(F.ceil(F.col("n") / BLOCK_SETS), F.ceil(F.col("held") / BLOCK_SHINGLES)).cast("int")
-    listed = listed.join(sizes.select("component", blocks.alias("blocks")), "component")
-    placed = listed.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-    meeting = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "component", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"), "block", "id", "shingles"
+    found = rows.join(members.hint("merge"), "id").withColumn("hash", F.xxhash64("text")).dropDuplicates(["id", "set", "hash"])
+    listed = found.select("component", "blocks", "set", "size", "text").mapInArrow(
+        list_shingles(words), "component long, blocks int, set long, size long, content binary"
     )
-    links = scratch.save(meeting.groupBy("component", "one", "two").applyInPandas(compare_blocks(percent), "a long, b long"), "links")
+    links = scratch.save(meeting_blocks(listed, "component").applyInPandas(compare_shingles(percent), "a long, b long"), "links")
 
-    linked = connected_components(links, scratch, "component").withColumnRenamed("id", "first")
-    named = scratch.save(sets.join(linked, "first", "left").select("set", F.coalesce("component", "first").alias("component")), "named")
+    linked = scratch.save(connected_components(links, scratch).toDF("set", "group").join(sets.select("set", "first"), "set"), "linked")
+    smallest = linked.groupBy("group").agg(F.min("first").alias("component"))
+    linked = linked.join(smallest, "group").select("set", "component")
+    named = scratch.save(sets.join(linked, "set", "left").select("set", F.coalesce("component", "first").alias("component")), "named")
     return described.join(named, "set", "left").select("id", "size", F.coalesce("component", "id").alias("component"))

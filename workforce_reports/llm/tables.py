@@ -12,6 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from workforce_reports.plans.workspace import run_dir
 
 
+# Spark deletes a query's shuffle files at its end, not whenever the garbage of the session is collected.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 class Scratch:
     """Intermediate tables of one run, in a fresh folder under the session's shared checkpoint folder.
 
@@ -26,7 +30,12 @@ class Scratch:
 
     def save(self, df: DataFrame, name: str) -> DataFrame:
         path = f"{self.root}/{name}"
-        df.write.parquet(path)
+        before = self.spark.conf.get(SHUFFLE_CLEANUP)
+        self.spark.conf.set(SHUFFLE_CLEANUP, "true")
+        try:
+            df.write.parquet(path)
+        finally:
+            self.spark.conf.set(SHUFFLE_CLEANUP, before)
         self.written.add(name)
         return self.spark.read.schema(df.schema).parquet(path)
 
