@@ -75,3 +75,25 @@ def test_distinct_employees_of_small_departments_are_exact_to_within_one(spark):
     calls = spark.range(100 * 500).selectExpr("id * 7919 AS id", "cast(id % 500 AS string) AS area")
     estimates = distinct_employees(calls).selectExpr("max(abs(employees_est - 100))").first()[0]
     assert estimates <= 1
+
+
+def test_quantiles_across_ranges_of_counted_values(spark):
+    from workforce_reports.operators.ranking import ROWS_WITH_VALUE, group_quantiles
+
+    # Made up for the test: one value on more rows than an int holds, nulls, and a group without values.
+    counts = [("a", float(v), v % 7 + 1) for v in range(50)] + [("a", None, 9), ("b", 1.0, 3 * 10**9), ("b", 2.0, 1), ("c", None, 2)]
+    counted = spark.createDataFrame(counts, f"area string, amount double, {ROWS_WITH_VALUE} bigint")
+    values = sorted(v for area, v, n in counts if area == "a" and v is not None for _ in range(n))
+    quantiles = {"least": 0.0, "p50": 0.5, "p90": 0.9, "most": 1.0}
+    expected = [values[max(0, math.ceil(q * len(values)) - 1)] for q in quantiles.values()]
+    found = {r[0]: tuple(r[1:]) for r in group_quantiles(counted, "area", "amount", quantiles, partitions=5).collect()}
+    assert found == {"a": (len(values) + 9, *expected), "b": (3 * 10**9 + 1, 1.0, 1.0, 1.0, 2.0), "c": (2, None, None, None, None)}
+
+
+def test_an_id_on_many_rows_of_both_sides_adds_no_pairs(spark):
+    from workforce_reports.operators.employee_sums import sales_quantiles, success_rate_median
+
+    calls = spark.range(200_000).selectExpr("1L AS id", "'IT' AS area", "10L AS calls_made", "id % 10 AS calls_successful")
+    sales = spark.range(200_000).selectExpr("1L AS id", "double(id % 100) AS sales_amount")
+    assert [tuple(r) for r in sales_quantiles(calls, sales).collect()] == [("IT", 200_000**2, 49.0, 89.0, 98.0)]
+    assert [tuple(r) for r in success_rate_median(calls, sales).collect()] == [("IT", 200_000**2, 40.0)]

@@ -1,56 +1,21 @@
 """Approximate per-department statistics that stay cheap at any size.
 
-Exact quantiles need every value of a department in one place; the
-estimates here are mergeable sketches that Spark builds per partition and
-combines, so a department of any size costs a fixed amount of memory.
-
-- ``approx_percentile`` keeps a Greenwald-Khanna summary; with accuracy
-  ``A`` the rank of each estimate is within ``rows / A`` of the exact one,
-  and small groups are answered exactly.
-- ``hll_sketch_agg`` is a HyperLogLog sketch of a given size; small counts
-  are exact or nearly so.
+``hll_sketch_agg`` is a HyperLogLog sketch of a given size, which Spark builds per partition and
+combines, so a department of any size costs a fixed amount of memory; small counts are exact or
+nearly so.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from workforce_reports.functions.expressions import percent
-
-# Rank error of at most 1/10000 of a group's rows, well inside a 1% budget.
-QUANTILE_ACCURACY = 10_000
 # Binary logarithm of the sketch's size; the standard error is about 0.65%.
 SKETCH_SIZE_LOG = 14
 
 
-def sales_quantiles(
-    view: DataFrame,
-    quantiles: Sequence[float] = (0.5, 0.9, 0.99),
-    accuracy: int = QUANTILE_ACCURACY,
-) -> DataFrame:
-    """Exact row count and approximate sales quantiles per department."""
-    est = F.percentile_approx("sales_amount", list(quantiles), accuracy)
-    names = [f"p{round(q * 100):d}" for q in quantiles]
-    out = view.groupBy("area").agg(F.count(F.lit(1)).alias("rows"), est.alias("_q"))
-    return out.select("area", "rows", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
-
-
 def distinct_employees(calls_valid: DataFrame, size_log: int = SKETCH_SIZE_LOG) -> DataFrame:
     """Estimated number of distinct ids per department, as a double."""
     return calls_valid.groupBy("area").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("id", size_log)).cast("double").alias("employees_est")
     )
-
-
-def success_rate_median(view: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
-    """Rated rows and approximate median employee success rate per department."""
-    rated = view.select("area", percent("calls_successful", "calls_made").alias("rate")).where(
-        F.col("rate").isNotNull()
-    )
-    return rated.groupBy("area").agg(
-        F.count(F.lit(1)).alias("rated"),
-        F.percentile_approx("rate", 0.5, accuracy).alias("median_rate"),
-    )

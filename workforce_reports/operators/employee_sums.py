@@ -14,12 +14,14 @@ The streaming department report keeps the same sums as streaming state.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from workforce_reports.functions.expressions import POSTCODE_PATTERN, exact_sum, extract_postcode, large_sum, percent
 from workforce_reports.operators import reports
-from workforce_reports.operators.ranking import ROWS_WITH_VALUE, join_cut, join_ranks, rank_cut, value_ranks
+from workforce_reports.operators.ranking import ROWS_WITH_VALUE, group_quantiles, join_cut, join_ranks, rank_cut, value_ranks
 from workforce_reports.operators.reports import breakdown_from_totals
 
 
@@ -125,6 +127,24 @@ def _pair_counts(calls_keyed: DataFrame, sales_keyed: DataFrame, keys: list[str]
     )
 
 
+def _rated(calls_valid: DataFrame) -> DataFrame:
+    return calls_valid.select("id", "area", percent("calls_successful", "calls_made").alias("success_rate_pct"))
+
+
+def _rate_counts(rated: DataFrame, sales_valid: DataFrame) -> DataFrame:
+    """Joined rows per department and success rate: calls rows per id and rate times the id's sales rows."""
+    calls_keyed = rated.groupBy("id", "area", "success_rate_pct").agg(F.count(F.lit(1)).alias("_c"))
+    sales_keyed = sales_valid.groupBy("id").agg(F.count(F.lit(1)).alias("_s"))
+    return _pair_counts(calls_keyed, sales_keyed, ["area", "success_rate_pct"])
+
+
+def _amount_counts(calls_valid: DataFrame, sales_valid: DataFrame) -> DataFrame:
+    """Joined rows per department and sales amount: calls rows per id times the id's sales rows with the amount."""
+    calls_keyed = calls_valid.groupBy("id", "area").agg(F.count(F.lit(1)).alias("_c"))
+    sales_keyed = sales_valid.groupBy("id", "sales_amount").agg(F.count(F.lit(1)).alias("_s"))
+    return _pair_counts(calls_keyed, sales_keyed, ["area", "sales_amount"])
+
+
 def top_performers(calls_valid: DataFrame, sales_valid: DataFrame, k: int = 3) -> DataFrame:
     """The same rows as ``reports.top_performers`` over the employee view.
 
@@ -133,10 +153,8 @@ def top_performers(calls_valid: DataFrame, sales_valid: DataFrame, k: int = 3) -
     therefore follow from two counts per id, the cut is applied to the calls
     rows, and only those that make it are paired with their sales rows.
     """
-    rated = calls_valid.select("id", "area", percent("calls_successful", "calls_made").alias("success_rate_pct"))
-    calls_keyed = rated.groupBy("id", "area", "success_rate_pct").agg(F.count(F.lit(1)).alias("_c"))
-    sales_keyed = sales_valid.groupBy("id").agg(F.count(F.lit(1)).alias("_s"))
-    counts = _pair_counts(calls_keyed, sales_keyed, ["area", "success_rate_pct"])
+    rated = _rated(calls_valid)
+    counts = _rate_counts(rated, sales_valid)
     winners = join_cut(rated, rank_cut(counts, "area", "success_rate_pct", k), "area", "success_rate_pct")
     sales = sales_valid.select("id", "sales_amount")
     return winners.join(sales, "id").select("id", "area", "success_rate_pct", "sales_amount", "rank")
@@ -149,9 +167,18 @@ def sales_rank_per_department(calls_valid: DataFrame, sales_valid: DataFrame) ->
     ``(id, area)`` times sales rows per ``(id, sales_amount)``; the joined
     rows are formed once, for the output.
     """
-    calls_keyed = calls_valid.groupBy("id", "area").agg(F.count(F.lit(1)).alias("_c"))
-    sales_keyed = sales_valid.groupBy("id", "sales_amount").agg(F.count(F.lit(1)).alias("_s"))
-    counts = _pair_counts(calls_keyed, sales_keyed, ["area", "sales_amount"])
-    ranks = value_ranks(counts, "area", "sales_amount")
+    ranks = value_ranks(_amount_counts(calls_valid, sales_valid), "area", "sales_amount")
     pairs = reports.employee_view(calls_valid, sales_valid).select("id", "area", "sales_amount")
     return join_ranks(pairs, ranks, "area", "sales_amount").select("id", "area", "sales_amount", "rank")
+
+
+def sales_quantiles(calls_valid: DataFrame, sales_valid: DataFrame, quantiles: Sequence[float] = (0.5, 0.9, 0.99)) -> DataFrame:
+    """Joined rows per department and quantiles of their sales: ``area``, ``rows``, ``p50`` and so on."""
+    names = {f"p{round(q * 100):d}": q for q in quantiles}
+    return group_quantiles(_amount_counts(calls_valid, sales_valid), "area", "sales_amount", names)
+
+
+def success_rate_median(calls_valid: DataFrame, sales_valid: DataFrame) -> DataFrame:
+    """Joined rows with a success rate per department and the median of these: ``area``, ``rated``, ``median_rate``."""
+    counts = _rate_counts(_rated(calls_valid), sales_valid).where(F.col("success_rate_pct").isNotNull())
+    return group_quantiles(counts, "area", "success_rate_pct", {"median_rate": 0.5}).withColumnRenamed("rows", "rated")

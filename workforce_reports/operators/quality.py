@@ -108,6 +108,24 @@ def rule_counts(rejected: DataFrame) -> DataFrame:
     )
 
 
+def newest_before(per_file: DataFrame, file_column: str, newest: str, partitions: int | None = None) -> DataFrame:
+    """For each file the greatest ``newest`` of all files before it, by name: ``_file``, ``newest_earlier``.
+
+    ``per_file`` has one row per file.  Files are dealt to ranges; a running maximum within each range
+    meets the maximum of all ranges before it, of which there is one short row each.
+    """
+    ranged = per_file.repartitionByRange(partitions, file_column) if partitions else per_file.repartitionByRange(file_column)
+    earlier = Window.partitionBy("_range").orderBy(file_column).rowsBetween(Window.unboundedPreceding, -1)
+    # Range borders come from a sample, so both uses below must see the same ranges.
+    local = ranged.withColumn("_range", F.spark_partition_id()).withColumn("_before", F.max(newest).over(earlier)).checkpoint(eager=True)
+    ranges = local.groupBy("_range").agg(F.max(newest).alias("_newest"))
+    ranges_before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranges.select("_range", F.max("_newest").over(ranges_before).alias("_before_range"))
+    return local.join(ranges, "_range").select(
+        F.col(file_column).alias("_file"), F.greatest("_before", "_before_range").alias("newest_earlier")
+    )
+
+
 def late_rows(raw: DataFrame, dataset: str, file_column: str = "source_file", time_column: str = "extracted_at") -> DataFrame:
     """Rows exported before the newest row of an earlier delivered file.
 
@@ -116,11 +134,8 @@ def late_rows(raw: DataFrame, dataset: str, file_column: str = "source_file", ti
     file, which is joined back to the rows.
     """
     per_file = raw.groupBy(file_column).agg(F.max(time_column).alias("_file_newest"))
-    earlier = Window.orderBy(file_column).rowsBetween(Window.unboundedPreceding, -1)
-    newest_before = per_file.select(
-        F.col(file_column).alias("_file"), F.max("_file_newest").over(earlier).alias("newest_earlier")
-    ).where(F.col("newest_earlier").isNotNull())
-    joined = raw.join(newest_before, F.col(file_column) == F.col("_file"))
+    before = newest_before(per_file, file_column, "_file_newest").where(F.col("newest_earlier").isNotNull())
+    joined = raw.join(before, F.col(file_column) == F.col("_file"))
     return joined.where(F.col(time_column) < F.col("newest_earlier")).select(
         F.lit(dataset).alias("dataset"), F.col(file_column), "id", F.col(time_column), "newest_earlier"
     )

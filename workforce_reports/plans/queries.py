@@ -234,8 +234,8 @@ def extract_postcodes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_sales_quantiles_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Exact row counts and approximate 50th, 90th and 99th percentile sales per department."""
-    return approximate.sales_quantiles(view(spark, tables_dir))
+    """Row counts and 50th, 90th and 99th percentile sales per department, from counts per amount."""
+    return employee_sums.sales_quantiles(valid_calls(spark, tables_dir), valid_sales(spark, tables_dir))
 
 
 def approx_employees_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -244,8 +244,8 @@ def approx_employees_by_department(spark: SparkSession, tables_dir: str) -> Data
 
 
 def approx_success_rate_median(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Approximate median employee success rate per department, next to the call-weighted rate."""
-    return approximate.success_rate_median(view(spark, tables_dir))
+    """Median employee success rate per department, next to the call-weighted rate, from counts per rate."""
+    return employee_sums.success_rate_median(valid_calls(spark, tables_dir), valid_sales(spark, tables_dir))
 
 
 # Data-quality checks ---------------------------------------------------------------
