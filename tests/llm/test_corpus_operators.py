@@ -211,7 +211,7 @@ def test_an_id_on_two_texts_links_both(spark):
 
 
 def test_blocks_of_one_cluster_go_to_tasks_of_their_own(spark):
-    rows = spark.range(100).selectExpr("1L AS component", "20 AS blocks", "id AS set", "1L AS size", "binary('') AS content")
+    rows = spark.range(100).selectExpr("id % 3 AS component", "20 AS blocks", "id AS set", "1L AS size", "binary('') AS content")
     met = similar_sets.meeting_blocks(rows.repartition("component"), "component").count()
     plan = met._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"Exchange hashpartitioning\(component#\d+L?, one#\d+, two#\d+", plan)
