@@ -75,8 +75,36 @@ def test_rows_of_a_stopped_load_stay_hidden_and_are_written_anew(spark, tables_r
     loaded = jobs.read_loaded(spark, target).count()
     # A run that wrote rows of the next commit but stopped before recording its files.
     v = validate(raw, CALLS_CONTRACT)
-    stopped = v.valid_with("extracted_at", "source_file").where(F.col("source_file") == files[1])
-    stopped.write.parquet(f"{target}/clean/commit=2")
+    stopped = v.split("extracted_at", "source_file").where(F.col("clean.source_file") == files[1])
+    jobs.write_split(stopped, f"{target}/rows/commit=2")
     assert jobs.read_loaded(spark, target).count() == loaded
     jobs.load_incrementally(spark, raw, CALLS_CONTRACT, target)
     assert jobs.read_loaded(spark, target).count() == v.valid.count()
+
+
+def test_one_pass_over_the_input_writes_clean_and_rejected_rows(spark, tables_root, scratch):
+    # Columns made up for the test, named like the tables and with a dot.
+    raw = spark.read.parquet(f"{tables_root}/sf0.01/staff_calls.parquet")
+    raw = raw.withColumn("clean", F.lit(1)).withColumn("outcome", F.lit("x")).withColumn("a.b", F.lit("y"))
+    v = validate(raw, CALLS_CONTRACT)
+    plan = v.split("source_file")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and "Exchange" not in plan
+
+    counts = jobs.validate_job(spark, raw, CALLS_CONTRACT, f"{scratch}/calls", "calls", ["source_file"]).first()
+    clean, rejected = jobs.read_split(spark, f"{scratch}/calls"), jobs.read_split(spark, f"{scratch}/calls", "quarantine")
+    assert counts["rows"] == raw.count() and counts["rejected"] > 0
+    for written, wanted in ((clean, v.valid_with("source_file")), (rejected, v.rejected)):
+        assert written.columns == wanted.columns
+        assert written.exceptAll(wanted).isEmpty() and wanted.exceptAll(written).isEmpty()
+
+
+def test_an_input_without_rejected_rows_has_an_empty_quarantine(spark, scratch):
+    # One valid row made up for the test, then none at all.
+    row = spark.createDataFrame([(1, "IT", 9, 5)], "id bigint, area string, calls_made bigint, calls_successful bigint")
+    assert jobs.validate_job(spark, row, CALLS_CONTRACT, f"{scratch}/one", "calls").first()["valid"] == 1
+    assert jobs.read_split(spark, f"{scratch}/one").count() == 1
+    assert jobs.read_split(spark, f"{scratch}/one", "quarantine").columns == [*row.columns, "errors"]
+    assert jobs.read_split(spark, f"{scratch}/one", "quarantine").isEmpty()
+    empty = row.limit(0)
+    assert jobs.validate_job(spark, empty, CALLS_CONTRACT, f"{scratch}/none", "calls").first()["rows"] == 0
+    assert jobs.read_split(spark, f"{scratch}/none", schema=validate(empty, CALLS_CONTRACT).split().schema).isEmpty()

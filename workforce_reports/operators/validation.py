@@ -22,6 +22,7 @@ from workforce_reports.operators.contracts import Contract, Rule, conformed_colu
 log = logging.getLogger(__name__)
 
 ERRORS = "errors"
+OUTCOME, CLEAN, QUARANTINE = "outcome", "clean", "quarantine"
 
 
 def error_array(rules: list[Rule]) -> Column:
@@ -98,6 +99,22 @@ class Validation:
         )
         return observed.where(any_violation(rules)).withColumn(ERRORS, error_array(rules)), observation
 
+    def split(self, *keep: str) -> DataFrame:
+        """Every input row once, so that a single write stores both the valid and the rejected rows.
+
+        ``outcome`` is ``clean`` or ``quarantine``.  The column of that name holds the
+        row, as in ``valid_with(*keep)`` or ``rejected``, and the other one is null.
+        """
+        rules = list(self.rules)
+        bad = any_violation(rules)
+        clean = F.struct(*self.conformed, *[F.col(c) for c in keep])
+        quarantine = F.struct(*[self.source[f"`{c}`"] for c in self.source.columns], error_array(rules).alias(ERRORS))
+        return self.source.select(
+            F.when(bad, QUARANTINE).otherwise(CLEAN).alias(OUTCOME),
+            F.when(~bad, clean).alias(CLEAN),
+            F.when(bad, quarantine).alias(QUARANTINE),
+        )
+
     def summary(self, dataset: str | Column) -> DataFrame:
         """One row: ``dataset``, ``rows``, ``valid``, ``rejected``."""
         label = F.lit(dataset) if isinstance(dataset, str) else dataset

@@ -75,16 +75,10 @@ def main(argv: list[str] | None = None) -> int:
         elif args.command == "reports-from-csv":
             out = jobs.run_reports_from_csv(spark, args.calls, args.sales, args.output, **_options(args))
         elif args.command == "validate":
-            root = args.output.rstrip("/")
-            out = jobs.validate_job(
-                spark, read_calls(spark, args.tables), CALLS_CONTRACT, f"{root}/calls/clean",
-                f"{root}/calls/quarantine", CALLS_TABLE, keep=("source_file", "extracted_at"),
-            ).unionByName(
-                jobs.validate_job(
-                    spark, read_sales(spark, args.tables), SALES_CONTRACT, f"{root}/sales/clean",
-                    f"{root}/sales/quarantine", SALES_TABLE, keep=("source_file", "extracted_at"),
-                )
-            )
+            root, keep = args.output.rstrip("/"), ("source_file", "extracted_at")
+            calls = jobs.validate_job(spark, read_calls(spark, args.tables), CALLS_CONTRACT, f"{root}/calls", CALLS_TABLE, keep)
+            sales = jobs.validate_job(spark, read_sales(spark, args.tables), SALES_CONTRACT, f"{root}/sales", SALES_TABLE, keep)
+            out = calls.unionByName(sales)
         else:
             calls = read_calls(spark, args.tables)
             if args.up_to:

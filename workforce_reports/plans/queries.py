@@ -443,18 +443,14 @@ def refresh_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validate_calls_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Split the calls extract into clean and quarantine tables and return the counts."""
-    root = run_dir(spark, "validate_calls_job")
-    return jobs.validate_job(
-        spark, read_calls(spark, tables_dir), CALLS_CONTRACT, f"{root}/clean", f"{root}/quarantine", CALLS_TABLE
-    )
+    target = run_dir(spark, "validate_calls_job")
+    return jobs.validate_job(spark, read_calls(spark, tables_dir), CALLS_CONTRACT, target, CALLS_TABLE)
 
 
 def validate_sales_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Split the sales extract into clean and quarantine tables and return the counts."""
-    root = run_dir(spark, "validate_sales_job")
-    return jobs.validate_job(
-        spark, read_sales(spark, tables_dir), SALES_CONTRACT, f"{root}/clean", f"{root}/quarantine", SALES_TABLE
-    )
+    target = run_dir(spark, "validate_sales_job")
+    return jobs.validate_job(spark, read_sales(spark, tables_dir), SALES_CONTRACT, target, SALES_TABLE)
 
 
 def incremental_calls_load(spark: SparkSession, tables_dir: str) -> DataFrame:
