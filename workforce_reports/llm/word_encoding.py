@@ -82,13 +82,16 @@ class WordVocabulary:
         self.special_texts = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
         self.word_pattern = regex.compile(described["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.tails: dict[str, Tail] = {}
-        self.forget()
-
-    def forget(self) -> None:
         self.known: dict[str, tuple[int, ...]] = {}
         self.fitting: dict[int, bool] = {}
         self.spines: dict[str, tuple[list[tuple[str, int]], list[tuple[str, int]]]] = {}
 
+    def forget(self) -> None:
+        """Drop the known words; which tokens fit together also serves new words and stays until it is too much."""
+        self.known = {}
+        if len(self.fitting) > REMEMBERED:
+            self.fitting, self.spines = {}, {}
+
     def close(self) -> None:
         """Untie the tails, which refer to each other, so that their memory is free at once."""
         for tail in self.tails.values():
