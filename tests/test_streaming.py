@@ -93,6 +93,21 @@ def test_streams_survive_a_restart(spark, tables_root, scratch):
     assert_same_rows(breakdown2.collect(), want_breakdown)
 
 
+def test_counts_of_large_extracts_go_on_after_a_restart(spark, scratch):
+    # Rows made up for the test; extracts too large to broadcast are stood in for by a limit that lets nothing through.
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for day in ("one", "two"):
+            rows = [(1, "IT", 9, 5, f"{day}.csv", None), (None, "IT", 9, 5, f"{day}.csv", None)]
+            _deliver(spark, scratch, [(day, spark.createDataFrame(rows, streaming.CALLS_SCHEMA))], [])
+            os.makedirs(f"{scratch}/landing/sales", exist_ok=True)
+            counts = streaming.run_validation_summary(*_streams(spark, scratch), f"{scratch}/summary", f"{scratch}/checkpoint").collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert sorted(map(tuple, counts)) == [("staff_calls", 4, 2, 2), ("staff_sales", 0, 0, 0)]
+
+
 def test_later_rows_push_earlier_top_performers_out(spark, tables_root, scratch):
     tables = {name: spark.read.parquet(f"{tables_root}/sf0.01/{name}_deliveries.parquet") for name in ("calls", "sales")}
 

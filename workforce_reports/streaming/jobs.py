@@ -106,9 +106,11 @@ def run_validation_summary(
     ).withColumn("rejected", F.col("rows") - F.col("valid"))
 
     def replace_result(batch: DataFrame, batch_id: int) -> None:
-        # An extract without rows has no group of its own.
+        # An extract without rows has no group of its own.  Sums read every group of the batch, as the saved
+        # progress needs; a join with the labels would pass over parts of it.
         labels = batch.sparkSession.range(1).select(F.explode(F.array(F.lit(calls_label), F.lit(sales_label))).alias("dataset"))
-        batch = labels.join(batch, "dataset", "left").fillna(0)
+        none = labels.select("dataset", *[F.lit(0).cast("bigint").alias(c) for c in ("rows", "valid", "rejected")])
+        batch = batch.unionByName(none).groupBy("dataset").agg(*[F.sum(c).alias(c) for c in ("rows", "valid", "rejected")])
         batch.coalesce(1).write.mode("overwrite").parquet(output_path)
 
     writer = (
