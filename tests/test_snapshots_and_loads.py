@@ -48,6 +48,23 @@ def test_late_row_does_not_replace_newer(spark, scratch):
     assert [(r["area"], r["calls_made"]) for r in table.current().collect()] == [("IT", 9)]
 
 
+def test_several_tasks_write_a_large_part(spark, scratch):
+    # Made-up employees; a small advised size stands in for a large table.
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "100k")
+    try:
+        table = SnapshotTable(spark, f"{scratch}/snap", "id", ("extracted_at", "name"), parts=2)
+        employees = spark.range(0, 60_000, 1, 8).select("id", F.lit(1).alias("extracted_at"), F.sha2(F.col("id").cast("string"), 256).alias("name"))
+        table.merge(employees)
+        table.merge(employees.withColumn("extracted_at", F.col("id").cast("int") % 3))
+    finally:
+        spark.conf.set(size, before)
+    rows_by_file = table.current().groupBy(F.input_file_name()).count().collect()
+    assert max(r["count"] for r in rows_by_file) < 15_000, "a part holds 30,000 rows"
+    assert table.current().count() == 60_000 and table.current().agg(F.sum("extracted_at")).first()[0] == 80_000
+
+
 def test_incremental_load_takes_each_file_once(spark, tables_root, scratch):
     raw = spark.read.parquet(f"{tables_root}/sf0.1/staff_calls.parquet")
     target = f"{scratch}/load"

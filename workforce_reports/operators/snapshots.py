@@ -127,8 +127,9 @@ class SnapshotTable:
         touched = {r["part"] for r in rows.select(part).distinct().collect()}
         known = self._part_versions()
         rows = rows.unionByName(self._read({p: v for p, v in known.items() if p in touched})) if before is not None else rows
-        # Rows are reduced to one per key before they are dealt out by part.
-        merged = latest_rows(rows, self.keys, self.order).withColumn("part", part).repartition(self.parts, "part")
+        # Rows are reduced to one per key before they are dealt out by part.  Several tasks share a large part, so
+        # that what one of them sorts stays small however large the table grows; small parts share a task.
+        merged = latest_rows(rows, self.keys, self.order).withColumn("part", part).hint("rebalance", "part")
         merged.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("part").parquet(self._version_path(version))
         entry = [(p, self.parts, mark) for p in sorted(touched) or [-1]]
         self.spark.createDataFrame(entry, "part int, parts int, mark bigint").coalesce(1).write.mode("overwrite").parquet(f"{self._log_path}/version={version}")
