@@ -7,6 +7,7 @@ import os
 import shutil
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
@@ -15,6 +16,7 @@ from workforce_reports.operators import reports
 from workforce_reports.operators.contracts import CALLS_CONTRACT, SALES_CONTRACT
 from workforce_reports.operators.snapshots import CALLS_ORDER, CALLS_SNAPSHOT_COLUMNS, latest_rows
 from workforce_reports.operators.validation import validate
+from workforce_reports.streaming.jobs import current_employee_state
 from workforce_reports.streaming.performers import PerformerState
 
 
@@ -108,6 +110,38 @@ def test_counts_of_large_extracts_go_on_after_a_restart(spark, scratch):
     assert sorted(map(tuple, counts)) == [("staff_calls", 4, 2, 2), ("staff_sales", 0, 0, 0)]
 
 
+@pytest.fixture
+def small_tasks(spark):
+    """Small advised sizes, which stand in for large tables."""
+    sizes = ("spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.adaptive.coalescePartitions.minPartitionSize")
+    before = {name: spark.conf.get(name) for name in sizes}
+    for name in sizes:
+        spark.conf.set(name, "20k")
+    yield
+    for name, size in before.items():
+        spark.conf.set(name, size)
+
+
+def _employees(spark, schema):
+    # Made-up valid rows, one per employee; a current table has eight parts of 10,000 each.
+    values = {"id": F.col("id") + 1, "area": F.lit("IT"), "calls_made": F.lit(9), "calls_successful": F.lit(5), "name": F.sha1(F.col("id").cast("string"))}
+    values |= {"address": F.lit("x"), "sales_amount": F.lit(1.0), "source_file": F.sha1(F.col("id").cast("string")), "extracted_at": F.lit("2025-01-01")}
+    return spark.range(0, 80_000, 1, 8).select(*[values[f.name].cast(f.dataType).alias(f.name) for f in schema])
+
+
+def _most_rows_in_a_file(df):
+    return max(r["count"] for r in df.groupBy(F.input_file_name()).count().collect())
+
+
+def test_several_tasks_write_the_sums_of_many_employees(spark, scratch, small_tasks):
+    _deliver(spark, scratch, [("all", _employees(spark, streaming.CALLS_SCHEMA))], [("all", _employees(spark, streaming.SALES_SCHEMA))])
+    report = streaming.run_department_breakdown(*_streams(spark, scratch), f"{scratch}/state", f"{scratch}/checkpoint")
+    assert [tuple(r) for r in report.collect()] == [("IT", 80_000.0, 55.56)]
+    # Each employee has a row of calls sums and one of sales sums.
+    assert _most_rows_in_a_file(current_employee_state(spark, f"{scratch}/state")) < 12_000
+    assert not os.listdir(f"{scratch}/state/arriving")
+
+
 def test_later_rows_push_earlier_top_performers_out(spark, tables_root, scratch):
     tables = {name: spark.read.parquet(f"{tables_root}/sf0.01/{name}_deliveries.parquet") for name in ("calls", "sales")}
 

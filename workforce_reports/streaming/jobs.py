@@ -25,6 +25,8 @@ table read back with Spark.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,6 +37,7 @@ from workforce_reports.operators.contracts import CALLS_CONTRACT, SALES_CONTRACT
 from workforce_reports.operators.employee_sums import breakdown_from_sums
 from workforce_reports.operators.snapshots import CALLS_ORDER, SnapshotTable
 from workforce_reports.operators.validation import any_violation, error_array, validate
+from workforce_reports.sources.storage import delete_own
 
 CALLS_SCHEMA = T.StructType(
     [
@@ -248,7 +251,12 @@ def run_department_breakdown(
     table = employee_state_table(spark, state_path)
 
     def record(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        # A merge reads its rows twice and deals them out by size.  Neither suits a stream with state, which would
+        # work out its sums again and keeps to a fixed number of tasks, so the sums are written first.
+        arriving = f"{state_path.rstrip('/')}/arriving/{uuid.uuid4().hex}"
+        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.parquet(arriving)
+        table.merge(spark.read.parquet(arriving))
+        delete_own(spark, arriving)
         if report_path is not None:
             report = breakdown_from_employee_state(current_employee_state(spark, state_path))
             report.coalesce(1).write.mode("overwrite").parquet(report_path)
