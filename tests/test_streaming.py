@@ -16,6 +16,7 @@ from workforce_reports.operators import reports
 from workforce_reports.operators.contracts import CALLS_CONTRACT, SALES_CONTRACT
 from workforce_reports.operators.snapshots import CALLS_ORDER, CALLS_SNAPSHOT_COLUMNS, latest_rows
 from workforce_reports.operators.validation import validate
+from workforce_reports.plans import queries
 from workforce_reports.streaming.jobs import current_employee_state
 from workforce_reports.streaming.performers import PerformerState
 
@@ -142,6 +143,12 @@ def test_several_tasks_write_the_sums_of_many_employees(spark, scratch, small_ta
     assert not os.listdir(f"{scratch}/state/arriving")
 
 
+def test_several_tasks_write_a_large_calls_snapshot(spark, scratch, small_tasks):
+    _employees(spark, streaming.CALLS_SCHEMA).write.parquet(f"{scratch}/staff_calls.parquet")
+    current = queries.latest_calls_snapshot(spark, scratch)
+    assert current.count() == 80_000 and _most_rows_in_a_file(current) < 6_000
+
+
 def test_later_rows_push_earlier_top_performers_out(spark, tables_root, scratch):
     tables = {name: spark.read.parquet(f"{tables_root}/sf0.01/{name}_deliveries.parquet") for name in ("calls", "sales")}
 
