@@ -149,6 +149,13 @@ def test_several_tasks_write_a_large_calls_snapshot(spark, scratch, small_tasks)
     assert current.count() == 80_000 and _most_rows_in_a_file(current) < 6_000
 
 
+def test_several_tasks_write_a_large_snapshot_of_streamed_calls(spark, scratch, small_tasks):
+    _employees(spark, streaming.CALLS_SCHEMA).write.parquet(f"{scratch}/landing/calls")
+    calls = streaming.read_extract_stream(spark, f"{scratch}/landing/calls", streaming.CALLS_SCHEMA)
+    current = streaming.run_latest_calls(calls, f"{scratch}/current", f"{scratch}/quarantine", f"{scratch}/checkpoint")
+    assert current.count() == 80_000 and _most_rows_in_a_file(current) < 6_000
+
+
 def test_later_rows_push_earlier_top_performers_out(spark, tables_root, scratch):
     tables = {name: spark.read.parquet(f"{tables_root}/sf0.01/{name}_deliveries.parquet") for name in ("calls", "sales")}
 
