@@ -48,6 +48,13 @@ def test_late_row_does_not_replace_newer(spark, scratch):
     assert [(r["area"], r["calls_made"]) for r in table.current().collect()] == [("IT", 9)]
 
 
+def test_rows_are_dealt_out_before_any_task_sorts_them(spark, tables_root):
+    # A large file can fill one task, so the task that reads it must not gather its rows for sorting.
+    latest = latest_rows(_calls(spark, tables_root), "id", CALLS_ORDER)
+    reading = latest._jdf.queryExecution().executedPlan().toString().rpartition("Exchange")[2]
+    assert "FileScan" in reading and "Sort" not in reading
+
+
 def test_several_tasks_write_a_large_part(spark, scratch):
     # Made-up employees; a small advised size stands in for a large table.
     size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"

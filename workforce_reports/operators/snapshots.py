@@ -7,9 +7,10 @@ export time.  Taking a maximum is associative, commutative and idempotent,
 so merging files one at a time in any order, or merging a file twice,
 gives the same table as merging everything at once.
 
-``latest_rows`` is a single grouped ``max`` over a struct: Spark computes
-it as a partial aggregate on the map side, so an id repeated many times is
-reduced before the shuffle.
+``latest_rows`` is a grouped ``max`` over a struct, for which Spark sorts
+each task's rows.  The rows are dealt out into tasks of bounded size first, as
+a large file can fill one task.  Each of those tasks keeps one row per id, so
+an id repeated many times is reduced before its rows meet in one task.
 
 ``SnapshotTable`` keeps the current snapshot in parts, by a hash of the key.  A
 merge writes new versions of the parts that its rows fall into and then
@@ -37,6 +38,9 @@ CALLS_SNAPSHOT_COLUMNS = ("id", "area", "calls_made", "calls_successful", "extra
 SALES_ORDER = ("extracted_at", "source_file", "sales_amount", "name", "address")
 SALES_SNAPSHOT_COLUMNS = ("id", "name", "address", "sales_amount", "extracted_at")
 
+# Up to this number of partitions Spark writes shuffled rows straight to files; with more it gathers them in memory.
+UNSORTED_PARTITIONS = 200
+
 
 def latest_rows(df: DataFrame, key: str | Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per ``key``: the row that is greatest by ``order`` (compared left to right).
@@ -46,7 +50,9 @@ def latest_rows(df: DataFrame, key: str | Sequence[str], order: Sequence[str]) -
     """
     keys = [key] if isinstance(key, str) else list(key)
     best = F.max(F.struct(*[F.col(c) for c in order])).alias("_best")
-    return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in order])
+    # Dealt out by more than the key, so that the rows of a frequent key are spread as well.
+    dealt = df.select(*keys, *order).hint("rebalance", UNSORTED_PARTITIONS, *keys, order[0])
+    return dealt.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in order])
 
 
 class SnapshotTable:
