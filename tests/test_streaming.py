@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from workforce_reports import streaming
-from workforce_reports.operators import reports
+from workforce_reports.operators import reports, snapshots
 from workforce_reports.operators.contracts import CALLS_CONTRACT, SALES_CONTRACT
 from workforce_reports.operators.snapshots import CALLS_ORDER, CALLS_SNAPSHOT_COLUMNS, latest_rows
 from workforce_reports.operators.validation import validate
@@ -156,6 +156,22 @@ def test_several_tasks_write_a_large_snapshot_of_streamed_calls(spark, scratch,
     assert current.count() == 80_000 and _most_rows_in_a_file(current) < 6_000
 
 
+def test_streamed_calls_are_dealt_out_before_any_task_sorts_them(spark, scratch, monkeypatch):
+    plans = []
+
+    def noted(*args):
+        latest = latest_rows(*args)
+        plans.append(latest._jdf.queryExecution().executedPlan().toString())
+        return latest
+
+    monkeypatch.setattr(snapshots, "latest_rows", noted)
+    _employees(spark, streaming.CALLS_SCHEMA).write.parquet(f"{scratch}/landing/calls")
+    calls = streaming.read_extract_stream(spark, f"{scratch}/landing/calls", streaming.CALLS_SCHEMA)
+    current = streaming.run_latest_calls(calls, f"{scratch}/current", f"{scratch}/quarantine", f"{scratch}/checkpoint")
+    assert current.count() == 80_000
+    assert plans and all("Exchange" in plan and "Sort" not in plan.rpartition("Exchange")[2] for plan in plans)
+
+
 def test_later_rows_push_earlier_top_performers_out(spark, tables_root, scratch):
     tables = {name: spark.read.parquet(f"{tables_root}/sf0.01/{name}_deliveries.parquet") for name in ("calls", "sales")}
 
